@@ -47,10 +47,23 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{tables_dir.rstrip('/')}/car_lines.parquet")
 
 
+def parse_car_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> Parsed:
+    """Clustering inputs per car line, and the data lines that do not parse.
+
+    A line equal to its file's first line is a header and is dropped. The
+    first lines come from ``lines`` itself unless ``first_lines`` (rows of
+    ``file_name``, ``line_no`` = 1 and ``line``) is given, as a stream does
+    with the first lines it has seen so far.
+    """
+    narrow = clean_lines(lines.select("file_name", "line_no", "line"))
+    firsts = None if first_lines is None else clean_lines(first_lines.select("file_name", "line_no", "line"))
+    data = drop_file_headers(narrow, first_lines=firsts)
+    return parse_delimited(data, CAR_FIELDS, min_fields=MIN_FIELDS)
+
+
 def parse_cars(lines: DataFrame) -> Parsed:
-    """Clustering inputs per car line, and the data lines that do not parse."""
-    data = drop_file_headers(clean_lines(lines.select("file_name", "line_no", "line")))
-    parsed = parse_delimited(data, CAR_FIELDS, min_fields=MIN_FIELDS)
+    """``parse_car_lines`` with copies of a line counted once."""
+    parsed = parse_car_lines(lines)
     return Parsed(parsed.records.distinct(), parsed.rejects.distinct())
 
 

@@ -52,10 +52,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{tables_dir.rstrip('/')}/flower_lines.parquet")
 
 
-def parse_flowers(lines: DataFrame) -> Parsed:
-    """Flower records and the data lines that do not parse."""
+def parse_flower_lines(lines: DataFrame) -> Parsed:
+    """Flower records and the data lines that do not parse; row by row, so
+    it runs on streams too."""
     narrow = clean_lines(drop_lines_containing(lines.select("file_name", "line_no", "line"), HEADER_TOKEN))
-    parsed = parse_delimited(narrow, FLOWER_FIELDS, min_fields=MIN_FIELDS)
+    return parse_delimited(narrow, FLOWER_FIELDS, min_fields=MIN_FIELDS)
+
+
+def parse_flowers(lines: DataFrame) -> Parsed:
+    """``parse_flower_lines`` with copies of a line counted once."""
+    parsed = parse_flower_lines(lines)
     return Parsed(parsed.records.distinct(), parsed.rejects.distinct())
 
 

@@ -57,14 +57,19 @@ def fuel_data_lines(lines: DataFrame) -> DataFrame:
     return clean_lines(drop_lines_containing(narrow, HEADER_TOKEN))
 
 
+def parse_fuel_lines(lines: DataFrame) -> Parsed:
+    """Numeric fuel records and the data lines that do not parse; row by
+    row, so it runs on streams too."""
+    return parse_delimited(fuel_data_lines(lines), FUEL_FIELDS, min_fields=MIN_FIELDS)
+
+
 def parse_fuel(lines: DataFrame) -> Parsed:
-    """Numeric fuel records and the data lines that do not parse.
+    """``parse_fuel_lines`` with copies of a line counted once.
 
-    Parsing is a narrow projection; copies of a line are removed afterwards
-    on the parsed columns, so the shuffle carries five doubles instead of
-    free-text vehicle names.
+    Copies are removed after parsing, on the parsed columns, so the shuffle
+    carries five doubles instead of free-text vehicle names.
     """
-    parsed = parse_delimited(fuel_data_lines(lines), FUEL_FIELDS, min_fields=MIN_FIELDS)
+    parsed = parse_fuel_lines(lines)
     return Parsed(parsed.records.distinct(), parsed.rejects.distinct())
 
 

@@ -39,15 +39,18 @@ def _table(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def parse_staff(lines: DataFrame) -> Parsed:
+def parse_staff_lines(lines: DataFrame) -> Parsed:
     """Employee rows from landed JSON lines, and the lines that are not a
-    JSON object (blank, truncated, arrays, other text).
-
-    Copies of a line (a file registered twice) count once; a record re-sent
-    on another line stays a separate row.
-    """
+    JSON object (blank, truncated, arrays, other text). Row by row, so it
+    runs on streams too."""
     cleaned = clean_lines(lines.select("file_name", "line_no", "line"))
-    parsed = parse_json_objects(cleaned, "line", STAFF_FIELDS, keep=("file_name", "line_no"))
+    return parse_json_objects(cleaned, "line", STAFF_FIELDS, keep=("file_name", "line_no"))
+
+
+def parse_staff(lines: DataFrame) -> Parsed:
+    """``parse_staff_lines`` with copies of a line (a file registered twice)
+    counted once; a record re-sent on another line stays a separate row."""
+    parsed = parse_staff_lines(lines)
     return Parsed(parsed.records.distinct(), parsed.rejects.distinct())
 
 

@@ -66,6 +66,7 @@ def drop_file_headers(
     lines: DataFrame,
     header_line_no: int = 1,
     max_broadcast_files: int = 200_000,
+    first_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Drops every line equal to its own file's first line.
 
@@ -75,9 +76,11 @@ def drop_file_headers(
     text as well as the file name spreads a very large file over many
     partitions instead of sending it to one task. The header table has one
     row per file; it is broadcast only when a count proves it small.
+    ``first_lines`` supplies the headers from elsewhere (default: ``lines``).
     """
+    source = lines if first_lines is None else first_lines
     headers = (
-        lines.filter(F.col("line_no") == header_line_no)
+        source.filter(F.col("line_no") == header_line_no)
         .select("file_name", F.col("line").alias("header_line"))
         .distinct()
     )
