@@ -1,0 +1,45 @@
+"""Each job that has reference SQL returns what the SQL returns in DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from compare import assert_same_rows, duckdb_rows
+
+from tabulon.plans import cars, flowers, fuel, hr
+from tabulon.plans.sql import oracle_queries, reference_sql
+
+PLANS = (hr, fuel, flowers, cars)
+NAMES = sorted(oracle_queries())
+
+
+def job(name: str):
+    for module in PLANS:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+def test_every_sql_file_names_a_job():
+    assert NAMES, "no reference SQL found"
+    for name in NAMES:
+        job(name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, tables, name):
+    cols, expected = duckdb_rows(tables, reference_sql(name))
+    df = job(name)(spark, tables)
+    assert df.columns == cols
+    assert_same_rows([tuple(r) for r in df.collect()], expected, rel=1e-7)
+
+
+@pytest.mark.parametrize("name", ["department_report", "staff_records", "car_features", "fuel_records"])
+def test_job_matches_reference_sql_on_dirty_copy(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no dirty copy of the tables next to the scales")
+    cols, expected = duckdb_rows(odd, reference_sql(name))
+    df = job(name)(spark, odd)
+    assert_same_rows([tuple(r) for r in df.collect()], expected, rel=1e-7)
