@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.functions.fence import computed_once
 from tabulon.functions.parsing import decimal_number, field, split_fields
 from tabulon.sources.json_records import Parsed
 
@@ -78,8 +79,10 @@ def parse_delimited(
     values = [f.read(field(parts, f.index)).alias(f.name) for f in fields]
     long_enough = F.size(parts) >= need
     all_read = reduce(lambda a, b: a & b, [F.col(f.name).isNotNull() for f in fields])
-    staged = lines.select(*keep, F.col(line_col), *values).withColumn(
-        "_ok", F.coalesce(long_enough & all_read, F.lit(False))
+    staged = computed_once(
+        lines.select(*keep, F.col(line_col), *values).withColumn(
+            "_ok", F.coalesce(long_enough & all_read, F.lit(False))
+        )
     )
     records = staged.filter("_ok").select(*keep, *[f.name for f in fields])
     rejects = staged.filter(~F.col("_ok")).select(*keep, line_col)

@@ -1,65 +1,107 @@
 """Ordinary least squares: fit, score and evaluate.
 
-The fit is MLlib's ``LinearRegression`` with no penalty and an intercept.
-With few features it solves the normal equations from one distributed pass
-that sums the Gram matrix, so the work is a single scan whatever the row
-count. Scoring uses the fitted numbers as literals in a column expression,
-which keeps it inside code generation and works on streams as well.
+The fit needs only the means and the covariance matrix of the features and
+the label, which one aggregation pass computes with map-side partial
+aggregation (Spark's co-moment merging is numerically stable). The slopes
+solve ``Cov(X, X) w = Cov(X, y)`` and the intercept is
+``mean(y) - w . mean(X)``: the least-squares fit with an intercept and no
+penalty, as MLlib's normal-equation solver computes it, without caching the
+input or leaving whole-stage code generation. Only the small moment row
+reaches the driver, where a k-by-k system is solved.
+
+Scoring uses the fitted numbers as literals in a column expression, which
+stays inside code generation and works on streams as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tabulon.operators.features import assemble_features
+TERMS_SCHEMA = T.StructType(
+    [T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())]
+)
 
 
-def linreg_fit(
-    train: DataFrame, features: Sequence[str], label: str, max_iter: int = 10
-) -> LinearRegressionModel:
-    """Least-squares fit of ``label`` on ``features`` with an intercept."""
-    data = assemble_features(train.select(label, *features), features, features="features")
-    lr = LinearRegression(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=max_iter,
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
-    )
-    return lr.fit(data)
+@dataclass(frozen=True)
+class LinearFit:
+    """A fitted linear model: ``intercept + sum(coefficients[i] * features[i])``."""
 
+    features: tuple[str, ...]
+    intercept: float
+    coefficients: tuple[float, ...]
+    rows: int
 
-def coefficient_rows(model: LinearRegressionModel, features: Sequence[str]) -> list[tuple[str, float]]:
+    def terms(self) -> list[tuple[str, float]]:
+        """``[(term, coefficient)]``: the intercept first, then one per feature."""
+        return [("intercept", self.intercept)] + list(zip(self.features, self.coefficients, strict=True))
+
+    @staticmethod
+    def from_terms(terms: Sequence[tuple[str, float]], rows: int = 0) -> LinearFit:
+        """Rebuilds a fit from its ``(term, coefficient)`` rows."""
+        table = dict(terms)
+        features = tuple(t for t, _ in terms if t != "intercept")
+        return LinearFit(features, float(table["intercept"]), tuple(float(table[f]) for f in features), rows)
+
+
+def linreg_fit(train: DataFrame, features: Sequence[str], label: str) -> LinearFit:
+    """Least-squares fit of ``label`` on ``features`` with an intercept.
+
+    Rows with a NULL in the label or any feature are left out. When the
+    features are collinear the minimum-norm solution is returned.
+    """
+    feats = list(features)
+    complete = train.select(label, *feats).dropna()
+    k = len(feats)
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("my")]
+    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(feats)]
+    aggs += [F.covar_pop(feats[i], feats[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.covar_pop(feats[i], label).alias(f"b{i}") for i in range(k)]
+    row = complete.agg(*aggs).first()
+    if not row["n"]:
+        raise ValueError("no complete rows to fit")
+    cov = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+    rhs = np.array([row[f"b{i}"] for i in range(k)])
+    try:
+        w = np.linalg.solve(cov, rhs)
+    except np.linalg.LinAlgError:
+        w = np.linalg.lstsq(cov, rhs, rcond=None)[0]
+    means = np.array([row[f"m{i}"] for i in range(k)])
+    intercept = float(row["my"] - w @ means)
+    return LinearFit(tuple(feats), intercept, tuple(float(v) for v in w), int(row["n"]))
+
+
+def coefficient_rows(model: LinearFit, features: Sequence[str] | None = None) -> list[tuple[str, float]]:
     """``[(term, coefficient)]``: the intercept first, then one per feature."""
-    coefs = [float(w) for w in model.coefficients.toArray()]
-    return [("intercept", float(model.intercept))] + list(zip(features, coefs, strict=True))
+    return model.terms()
 
 
-def coefficient_table(
-    spark: SparkSession, model: LinearRegressionModel, features: Sequence[str]
-) -> DataFrame:
+def coefficient_table(spark: SparkSession, model: LinearFit, features: Sequence[str] | None = None) -> DataFrame:
     """The fitted terms as a ``(term, coefficient)`` table."""
-    return spark.createDataFrame(coefficient_rows(model, features), "term string, coefficient double")
+    return spark.createDataFrame(model.terms(), TERMS_SCHEMA)
 
 
-def prediction_expr(model: LinearRegressionModel, features: Sequence[str]) -> Column:
+def prediction_expr(model: LinearFit, features: Sequence[str] | None = None) -> Column:
     """``intercept + sum(w_i * x_i)`` with the fitted numbers as literals."""
     expr = F.lit(float(model.intercept))
-    for name, w in zip(features, model.coefficients.toArray(), strict=True):
+    for name, w in zip(model.features, model.coefficients, strict=True):
         expr = expr + F.lit(float(w)) * F.col(name)
     return expr
 
 
 def linreg_predict(
-    model: LinearRegressionModel, df: DataFrame, features: Sequence[str], out: str = "prediction"
+    model: LinearFit, df: DataFrame, features: Sequence[str] | None = None, out: str = "prediction"
 ) -> DataFrame:
     """Adds the model's prediction for every row."""
-    return df.withColumn(out, prediction_expr(model, features))
+    return df.withColumn(out, prediction_expr(model))
 
 
 def r2_column(label: str, prediction: str) -> Column:

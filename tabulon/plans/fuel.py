@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.cleaning import Field, parse_delimited, sentinel_or_number
 from tabulon.operators.features import feature_array
 from tabulon.operators.regression import (
+    LinearFit,
     coefficient_rows,
     coefficient_table,
     linreg_fit,
@@ -115,12 +115,12 @@ def fuel_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fit_fuel_model(records: DataFrame) -> LinearRegressionModel:
+def fit_fuel_model(records: DataFrame) -> LinearFit:
     """Least squares of mpg on the four features over ``records``."""
     return linreg_fit(records, FEATURES, LABEL)
 
 
-def _scored(model: LinearRegressionModel, records: DataFrame) -> DataFrame:
+def _scored(model: LinearFit, records: DataFrame) -> DataFrame:
     return linreg_predict(model, records, FEATURES).select(
         "file_name", "line_no", F.col(LABEL).alias("label"), "prediction", *[c for c in records.columns if c == "part"]
     )
@@ -146,7 +146,7 @@ def fuel_linreg_training_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
 class RegressionRun:
     """One run of the regression job: the model and the scored records."""
 
-    model: LinearRegressionModel
+    model: LinearFit
     scored: DataFrame  # every record with label, prediction and part
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions.fence import computed_once
+
 _UNPARSED = "_unparsed_text"
 _WHITESPACE = " \t\n\r\f"
 
@@ -34,25 +36,32 @@ def _text_schema(fields: Sequence[str]) -> T.StructType:
     )
 
 
+def _trimmed(text: Column) -> Column:
+    return F.trim(text, F.lit(_WHITESPACE))
+
+
+def _parse(text: Column, fields: Sequence[str]) -> Column:
+    return F.from_json(
+        _trimmed(text),
+        _text_schema(fields),
+        {"allowSingleQuotes": "true", "columnNameOfCorruptRecord": _UNPARSED, "mode": "PERMISSIVE"},
+    )
+
+
+def _is_object(parsed: Column, text: Column) -> Column:
+    trimmed = _trimmed(text)
+    ok = parsed.isNotNull() & parsed[_UNPARSED].isNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    return F.coalesce(ok, F.lit(False))
+
+
 def json_object_struct(text: Column, fields: Sequence[str]) -> tuple[Column, Column]:
     """Parses ``text`` as one JSON object with all-text ``fields``.
 
     Returns the parsed struct and a boolean column that is true only when the
     whole text, ignoring surrounding white space, is a single JSON object.
     """
-    trimmed = F.trim(text, F.lit(_WHITESPACE))
-    parsed = F.from_json(
-        trimmed,
-        _text_schema(fields),
-        {"allowSingleQuotes": "true", "columnNameOfCorruptRecord": _UNPARSED, "mode": "PERMISSIVE"},
-    )
-    is_object = (
-        parsed.isNotNull()
-        & parsed[_UNPARSED].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
-    return parsed, F.coalesce(is_object, F.lit(False))
+    parsed = _parse(text, fields)
+    return parsed, _is_object(parsed, text)
 
 
 def parse_json_objects(
@@ -65,9 +74,12 @@ def parse_json_objects(
 
     ``records`` has ``keep`` followed by ``fields``; ``rejects`` has ``keep``
     and the text for rows that are not a JSON object.
+
+    Each line is parsed exactly once (see ``computed_once``), however many
+    conditions and output columns use the parsed struct.
     """
-    parsed, ok = json_object_struct(F.col(text_col), fields)
-    staged = df.select(*keep, F.col(text_col), parsed.alias("_j"), ok.alias("_ok"))
+    parsed = computed_once(df.select(*keep, F.col(text_col), _parse(F.col(text_col), fields).alias("_j")))
+    staged = parsed.withColumn("_ok", _is_object(F.col("_j"), F.col(text_col)))
     records = staged.filter("_ok").select(*keep, *[F.col("_j")[f].alias(f) for f in fields])
     rejects = staged.filter(~F.col("_ok")).select(*keep, F.col(text_col))
     return Parsed(records, rejects)

@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulon.functions.parsing import decimal_number
-from tabulon.operators.regression import prediction_expr
+from tabulon.operators.regression import TERMS_SCHEMA, LinearFit, prediction_expr
 from tabulon.operators.relational import join_small
 from tabulon.plans import cars, flowers, fuel, hr
 from tabulon.streaming.runtime import (
@@ -173,13 +172,15 @@ def fuel_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ scoring
 
 
-def fuel_model(spark: SparkSession, tables_dir: str, model_dir: str) -> LinearRegressionModel:
-    """The fuel model saved at ``model_dir``, fitted over all fuel records
-    of ``tables_dir`` the first time."""
+def fuel_model(spark: SparkSession, tables_dir: str, model_dir: str) -> LinearFit:
+    """The fuel model saved at ``model_dir`` as ``(term, coefficient)`` rows,
+    fitted over all fuel records of ``tables_dir`` the first time."""
     if path_exists(spark, model_dir):
-        return LinearRegressionModel.load(model_dir)
+        rows = spark.read.schema(TERMS_SCHEMA).parquet(model_dir).collect()
+        by_term = {r["term"]: r["coefficient"] for r in rows}
+        return LinearFit.from_terms([(t, by_term[t]) for t in ("intercept", *fuel.FEATURES)])
     model = fuel.fit_fuel_model(fuel.fuel_records(spark, tables_dir))
-    model.write().save(model_dir)
+    spark.createDataFrame(model.terms(), TERMS_SCHEMA).coalesce(1).write.parquet(model_dir)
     return model
 
 
@@ -187,7 +188,7 @@ def start_fuel_score(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    model: LinearRegressionModel,
+    model: LinearFit,
     pattern: str = "*.parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
