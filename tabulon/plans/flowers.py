@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -133,10 +134,18 @@ def predict_species(model: DecisionTreeClassificationModel, labels: list[str], d
 
 def run_classification(spark: SparkSession, tables_dir: str) -> TreeRun:
     """Index species over all records, split 70/30, fit on the training
-    part and predict every record."""
-    indexed, indexer = indexed_flowers(spark, tables_dir)
-    tagged = indexed.withColumn("part", part_column(SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED))
-    model = fit_tree(tagged.filter(F.col("part") == "train"))
+    part and predict every record.
+
+    The parsed records are persisted for the passes of the fit (label
+    counts, split candidates, binning) and released afterwards.
+    """
+    records = flower_records(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indexed, indexer = index_labels(records, "species", "indexed")
+        tagged = indexed.withColumn("part", part_column(SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED))
+        model = fit_tree(tagged.filter(F.col("part") == "train"))
+    finally:
+        records.unpersist()
     labels = list(indexer.labels)
     return TreeRun(model, labels, predict_species(model, labels, tagged))
 
@@ -167,9 +176,13 @@ def flower_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flower_tree_predict_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tree fitted on all records, applied to every record: its leaf's
     class shares (in label-index order), the predicted index and species."""
-    indexed, indexer = indexed_flowers(spark, tables_dir)
+    records = flower_records(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indexed, indexer = index_labels(records, "species", "indexed")
+        model = fit_tree(indexed)
+    finally:
+        records.unpersist()
     labels = list(indexer.labels)
-    model = fit_tree(indexed)
     scored = predict_species(model, labels, indexed)
     return scored.select(
         "file_name",
