@@ -97,16 +97,23 @@ def parse_json_strings(
     reach the driver), sorted, and read as text, as schema inference does.
     Rows that are not a JSON object are dropped.
     """
+    others = [c for c in df.columns if c != col]
     if schema is None:
         keys = (
             df.select(F.explode(F.json_object_keys(F.col(col))).alias("k"))
             .distinct()
             .orderBy("k")
         )
-        names = [r["k"] for r in keys.collect()]
-        parsed, ok = json_object_struct(F.col(col), names)
-        others = [c for c in df.columns if c != col]
-        return df.filter(ok).select(*others, *[parsed[n].alias(n) for n in names]) if names else df.filter(ok).select(*others)
-    parsed = F.from_json(F.col(col), schema, {"allowSingleQuotes": "true"})
-    others = [c for c in df.columns if c != col]
-    return df.filter(parsed.isNotNull()).select(*others, parsed.alias("_j")).select(*others, "_j.*")
+        schema = T.StructType([T.StructField(r["k"], T.StringType()) for r in keys.collect()])
+    elif isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    full = T.StructType(list(schema.fields) + [T.StructField(_UNPARSED, T.StringType())])
+    parsed = F.from_json(
+        _trimmed(F.col(col)),
+        full,
+        {"allowSingleQuotes": "true", "columnNameOfCorruptRecord": _UNPARSED, "mode": "PERMISSIVE"},
+    )
+    staged = computed_once(df.select(*others, F.col(col), parsed.alias("_j")))
+    return staged.filter(_is_object(F.col("_j"), F.col(col))).select(
+        *others, *[F.col("_j")[f.name].alias(f.name) for f in schema.fields]
+    )
