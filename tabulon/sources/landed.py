@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.parsing import without_trailing_cr
-from tabulon.operators.relational import join_small
+from tabulon.operators.relational import fits_in_rows, join_small
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -67,28 +67,37 @@ def drop_file_headers(
     header_line_no: int = 1,
     max_broadcast_files: int = 200_000,
     first_lines: DataFrame | None = None,
+    max_header_texts: int = 10_000,
 ) -> DataFrame:
     """Drops every line equal to its own file's first line.
 
     A file's first line is its header; a second copy of it further down (two
-    exports concatenated) is dropped too. The work is a left anti join on
-    ``(file_name, line)`` against one header row per file. Joining on the line
-    text as well as the file name spreads a very large file over many
-    partitions instead of sending it to one task. The header table has one
-    row per file; it is broadcast only when a count proves it small.
-    ``first_lines`` supplies the headers from elsewhere (default: ``lines``).
+    exports concatenated) is dropped too. ``first_lines`` supplies the
+    headers from elsewhere (default: ``lines`` itself).
+
+    Files share a handful of header texts, so the work is split in two. A
+    line whose text is no file's header is kept by a map-side anti join
+    against the broadcast set of header texts; only lines that equal some
+    header text go through the exact per-file check, an anti join on
+    ``(file_name, line)`` against one header row per file. That check sees a
+    few rows per file instead of every line, and keying it on the text as
+    well as the file name spreads a very large file over many partitions.
+    When the header texts are too many to broadcast (files without a
+    header), every line takes the exact check. Each broadcast is behind a
+    row-count check.
     """
     source = lines if first_lines is None else first_lines
     headers = (
         source.filter(F.col("line_no") == header_line_no)
-        .select("file_name", F.col("line").alias("header_line"))
+        .select(F.col("file_name").alias("h_file"), F.col("line").alias("header_line"))
         .distinct()
     )
-    cond = [F.col("file_name") == F.col("h_file"), F.col("line") == F.col("header_line")]
-    return join_small(
-        lines,
-        headers.withColumnRenamed("file_name", "h_file"),
-        cond,
-        "left_anti",
-        max_broadcast_files,
-    )
+    exact = [F.col("file_name") == F.col("h_file"), F.col("line") == F.col("header_line")]
+    texts = headers.select(F.col("header_line").alias("header_text")).distinct()
+    if not fits_in_rows(texts, max_header_texts):
+        return join_small(lines, headers, exact, "left_anti", max_broadcast_files)
+    texts = F.broadcast(texts)
+    same_text = F.col("line") == F.col("header_text")
+    plain = lines.join(texts, same_text, "left_anti")
+    candidates = lines.join(texts, same_text, "left_semi")
+    return plain.unionByName(join_small(candidates, headers, exact, "left_anti", max_broadcast_files))
