@@ -157,14 +157,14 @@ def start_fuel_ingest(
 
 def staff_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``staff_lines`` to completion; returns the written rows."""
-    out = job_folder(spark, "staff_ingest", f"{tables_dir}/staff_lines")
+    out = job_folder(spark, "staff_ingest", f"{tables_dir}/staff_lines.parquet")
     _run(start_staff_ingest(spark, tables_dir, out, "staff_lines.parquet"))
     return read_batches(spark, f"{out}/records", STAFF_SCHEMA)
 
 
 def fuel_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``fuel_lines`` to completion; returns the written records."""
-    out = job_folder(spark, "fuel_ingest", f"{tables_dir}/fuel_lines")
+    out = job_folder(spark, "fuel_ingest", f"{tables_dir}/fuel_lines.parquet")
     _run(start_fuel_ingest(spark, tables_dir, out, "fuel_lines.parquet"))
     return read_batches(spark, f"{out}/records", FUEL_SCHEMA)
 
@@ -211,7 +211,7 @@ def start_fuel_score(
 def fuel_stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the fuel model over ``fuel_lines``, then streams the lines and
     scores them; returns the written predictions."""
-    out = job_folder(spark, "fuel_score", f"{tables_dir}/fuel_lines")
+    out = job_folder(spark, "fuel_score", f"{tables_dir}/fuel_lines.parquet")
     model = fuel_model(spark, tables_dir, f"{out}/model")
     _run(start_fuel_score(spark, tables_dir, out, model, "fuel_lines.parquet"))
     return read_batches(spark, f"{out}/predictions", SCORE_SCHEMA)
@@ -259,7 +259,7 @@ def start_flower_classify(
 def flower_stream_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the species tree, then streams ``flower_lines`` and classifies
     them; returns the written predictions."""
-    out = job_folder(spark, "flower_classify", f"{tables_dir}/flower_lines")
+    out = job_folder(spark, "flower_classify", f"{tables_dir}/flower_lines.parquet")
     model, labels = flower_model(spark, tables_dir, f"{out}/model")
     _run(start_flower_classify(spark, tables_dir, out, model, labels, "flower_lines.parquet"))
     return read_batches(spark, f"{out}/predictions", CLASSIFY_SCHEMA)
@@ -315,7 +315,7 @@ def start_car_assign(
 def car_stream_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the segments, then streams ``car_lines`` and assigns them;
     returns the written assignments."""
-    out = job_folder(spark, "car_assign", f"{tables_dir}/car_lines")
+    out = job_folder(spark, "car_assign", f"{tables_dir}/car_lines.parquet")
     model = segment_model(spark, tables_dir, f"{out}/model")
     _run(start_car_assign(spark, tables_dir, out, model, "car_lines.parquet"))
     return read_batches(spark, f"{out}/assignments", ASSIGN_SCHEMA)
@@ -349,7 +349,7 @@ def start_staff_count_by_sex(
 
 def staff_stream_count_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``staff_lines`` to completion; returns the current counts."""
-    out = job_folder(spark, "staff_count_by_sex", f"{tables_dir}/staff_lines")
+    out = job_folder(spark, "staff_count_by_sex", f"{tables_dir}/staff_lines.parquet")
     _run(start_staff_count_by_sex(spark, tables_dir, out, "staff_lines.parquet"))
     return latest_per_key(spark, f"{out}/changes", SEX_COUNT_SCHEMA, ["sexo"])
 
@@ -390,7 +390,7 @@ def start_department_report(
 def department_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``staff_lines`` against ``dept_json`` to completion; returns
     the current report."""
-    out = job_folder(spark, "department_report", f"{tables_dir}/staff_lines")
+    out = job_folder(spark, "department_report", f"{tables_dir}/staff_lines.parquet", f"{tables_dir}/dept_json.parquet")
     depts = hr.dept_records(spark, tables_dir)
     _run(start_department_report(spark, tables_dir, out, depts, "staff_lines.parquet"))
     return latest_per_key(spark, f"{out}/changes", REPORT_SCHEMA, ["deptid"])

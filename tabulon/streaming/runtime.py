@@ -42,10 +42,23 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source; rerunning the job with
-    the same source resumes from the state kept there."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """Path, total size and latest modification time of ``path``: a source
+    that is replaced in place gets a new fingerprint."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return path
+    size = fs.getContentSummary(p).getLength()
+    return f"{path}|{size}|{fs.getFileStatus(p).getModificationTime()}"
+
+
+def job_folder(spark: SparkSession, job: str, *sources: str) -> str:
+    """A stable folder for one job over its sources; rerunning the job with
+    the same, unchanged sources resumes from the state kept there."""
+    key = "\n".join(source_fingerprint(spark, s) for s in sources)
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{state_root(spark)}/tabulon-streams/v{__version__}/{job}/{digest}"
 
 
