@@ -97,10 +97,8 @@ def flower_index_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def flower_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The part, train (70%) or test (30%), of every record."""
-    records = flower_records(spark, tables_dir)
-    return assign_parts(records, SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED).select(
-        "file_name", "line_no", "part"
-    )
+    keys = parse_flower_lines(_lines(spark, tables_dir)).records.select(*LINE_KEY).distinct()
+    return assign_parts(keys, SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED)
 
 
 def flower_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

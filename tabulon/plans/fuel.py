@@ -102,10 +102,8 @@ def split_column() -> Column:
 
 def fuel_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The part, train or test, of every fuel record."""
-    records = fuel_records(spark, tables_dir)
-    return assign_parts(records, SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED).select(
-        "file_name", "line_no", "part"
-    )
+    keys = parse_fuel_lines(_lines(spark, tables_dir)).records.select(*LINE_KEY).distinct()
+    return assign_parts(keys, SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED)
 
 
 def fuel_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

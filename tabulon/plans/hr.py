@@ -8,6 +8,8 @@ or averages them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,8 @@ from tabulon.sources.landed import clean_lines, read_table
 from tabulon.sources.schema import apply_schema
 
 STAFF_FIELDS = ("deptid", "idade", "nome", "salario", "sexo")
+# The fields the per-department reports read.
+REPORT_FIELDS = ("deptid", "idade", "salario")
 DEPT_FIELDS = ("id", "nome")
 # Department dictionaries are small and fixed; broadcast them up to this size.
 DEPT_BROADCAST_ROWS = 1_000_000
@@ -59,9 +63,20 @@ def parse_departments(dept_json: DataFrame) -> DataFrame:
     return parse_json_objects(dept_json, "json", DEPT_FIELDS, keep=("rec_no",)).records
 
 
+def staff_rows(spark: SparkSession, tables_dir: str, fields: Sequence[str] = STAFF_FIELDS) -> DataFrame:
+    """Employee rows with their line key and only ``fields``, one per line.
+
+    Copies of a line are identical, so removing them after projecting to the
+    key and the fields a report needs gives the same rows as removing them
+    from whole records, and the de-duplication shuffle carries less.
+    """
+    records = parse_staff_lines(read_table(spark, _table(tables_dir, "staff_lines"))).records
+    return records.select("file_name", "line_no", *fields).distinct()
+
+
 def staff_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed employee rows, one per distinct landed line."""
-    return parse_staff(read_table(spark, _table(tables_dir, "staff_lines"))).records
+    return staff_rows(spark, tables_dir)
 
 
 def staff_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +98,7 @@ def products_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staff_name_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name and salary of every employee row."""
-    return select_columns(staff_records(spark, tables_dir), ["file_name", "line_no", "nome", "salario"])
+    return select_columns(staff_rows(spark, tables_dir, ["nome", "salario"]), ["file_name", "line_no", "nome", "salario"])
 
 
 def staff_age_60(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,18 +108,18 @@ def staff_age_60(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staff_count_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per exact ``sexo`` value; NULL is a group of its own."""
-    return group_count(staff_records(spark, tables_dir), ["sexo"])
+    return group_count(staff_rows(spark, tables_dir, ["sexo"]), ["sexo"])
 
 
 def staff_dept_salary_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department id: mean numeric salary and the largest age as text."""
-    return group_avg_max(staff_records(spark, tables_dir), ["deptid"], "salario", "idade")
+    return group_avg_max(staff_rows(spark, tables_dir, REPORT_FIELDS), ["deptid"], "salario", "idade")
 
 
 def staff_dept_max_age_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department id: mean numeric salary and the numerically largest age."""
     return group_avg_max(
-        staff_records(spark, tables_dir), ["deptid"], "salario", "idade", numeric_max=True
+        staff_rows(spark, tables_dir, REPORT_FIELDS), ["deptid"], "salario", "idade", numeric_max=True
     )
 
 
@@ -139,5 +154,5 @@ def department_report_from(staff: DataFrame, depts: DataFrame, older_than: float
 def department_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship HR report (see ``department_report_from``)."""
     return department_report_from(
-        staff_records(spark, tables_dir), dept_records(spark, tables_dir)
+        staff_rows(spark, tables_dir, REPORT_FIELDS), dept_records(spark, tables_dir)
     )
