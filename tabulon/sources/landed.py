@@ -84,7 +84,9 @@ def drop_file_headers(
     well as the file name spreads a very large file over many partitions.
     When the header texts are too many to broadcast (files without a
     header), every line takes the exact check. Each broadcast is behind a
-    row-count check.
+    row-count check. When the exact check is a shuffle join, adaptive
+    execution splits a partition crowded by many copies of one line (a file
+    registered many times) across several tasks.
     """
     source = lines if first_lines is None else first_lines
     headers = (
