@@ -94,9 +94,7 @@ def impute_sentinel(
 ) -> DataFrame:
     """Replaces a text value containing ``sentinel`` with the constant ``fill``
     and reads any other value as a decimal number; NULL stays NULL."""
-    c = F.col(col)
-    return df.withColumn(col, F.when(c.isNull(), F.lit(None).cast("double")).otherwise(
-        sentinel_or_number(sentinel, fill)(c)))
+    return df.withColumn(col, sentinel_or_number(sentinel, fill)(F.col(col)))
 
 
 def encode_binary(df: DataFrame, tokens: Mapping[str, str]) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulon.operators.cleaning import Field, flag_unless_contains, parse_delimited
 from tabulon.operators.clustering import (
@@ -22,7 +23,7 @@ from tabulon.operators.clustering import (
     kmeans_assign,
     kmeans_fit,
 )
-from tabulon.operators.features import standardize
+from tabulon.operators.features import standardize, zscore
 from tabulon.operators.stats import column_means, column_stddevs
 from tabulon.sources.json_records import Parsed
 from tabulon.sources.landed import clean_lines, drop_file_headers, read_table
@@ -134,6 +135,25 @@ def car_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_sizes(run_segmentation(spark, tables_dir))
 
 
+def car_segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each segment in the inputs' own units, to name the segments.
+
+    One row per non-empty segment: ``n`` cars, and the mean of each input
+    as parsed (for the flags, the share of cars that are not two-door and
+    not sedans).
+    """
+    records = car_features(spark, tables_dir)
+    model = fit_segments(records)
+    z_names = [f"z_{c}" for c in INPUTS]
+    scored = records.select(
+        *INPUTS, *[zscore(c, *model.stats[c]).alias(z) for c, z in zip(INPUTS, z_names, strict=True)]
+    )
+    assigned = kmeans_assign(scored, z_names, model.centers, "cluster")
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in INPUTS]
+    )
+
+
 def car_kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean z-score of each input per segment."""
     return cluster_centers(run_segmentation(spark, tables_dir), INPUTS)

@@ -106,6 +106,17 @@ def test_car_segments_are_a_kmeans_fixed_point(spark, tables):
             assert math.isclose(centres_table[(c, f)], centre[i], rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_segment_profile_is_the_centres_in_input_units(spark, tables):
+    records = cars.car_features(spark, tables)
+    model = cars.fit_segments(records)
+    profile = {r["cluster"]: r for r in cars.car_segment_profile(spark, tables).collect()}
+    assert sum(r["n"] for r in profile.values()) == records.count()
+    for c, row in profile.items():
+        for i, f in enumerate(cars.INPUTS):
+            mean, std = model.stats[f]
+            assert math.isclose(row[f], model.centers[c][i] * std + mean, rel_tol=1e-6, abs_tol=1e-6)
+
+
 def test_standardized_columns_have_mean_zero_and_deviation_one(spark, tables):
     z = cars.car_standardized(spark, tables)
     row = z.agg(*[F.avg(c).alias(f"m_{c}") for c in cars.INPUTS], *[F.stddev_samp(c).alias(f"s_{c}") for c in cars.INPUTS]).first()
