@@ -1,4 +1,4 @@
-"""Each job that has reference SQL returns what the SQL returns in DuckDB."""
+"""Each job that has result SQL returns what the SQL returns in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ import pytest
 from compare import assert_same_rows, duckdb_rows
 
 from tabulon.plans import cars, flowers, fuel, hr
-from tabulon.plans.sql import oracle_queries, reference_sql
+from tabulon.plans.sql import result_queries, result_sql
 
 PLANS = (hr, fuel, flowers, cars)
-NAMES = sorted(oracle_queries())
+NAMES = sorted(result_queries())
 
 
 def job(name: str):
@@ -22,24 +22,24 @@ def job(name: str):
 
 
 def test_every_sql_file_names_a_job():
-    assert NAMES, "no reference SQL found"
+    assert NAMES, "no result SQL found"
     for name in NAMES:
         job(name)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, tables, name):
-    cols, expected = duckdb_rows(tables, reference_sql(name))
+def test_job_matches_result_sql(spark, tables, name):
+    cols, expected = duckdb_rows(tables, result_sql(name))
     df = job(name)(spark, tables)
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected, rel=1e-7)
 
 
 @pytest.mark.parametrize("name", ["department_report", "staff_records", "car_features", "fuel_records"])
-def test_job_matches_reference_sql_on_dirty_copy(spark, data_root, name):
+def test_job_matches_result_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no dirty copy of the tables next to the scales")
-    cols, expected = duckdb_rows(odd, reference_sql(name))
+    cols, expected = duckdb_rows(odd, result_sql(name))
     df = job(name)(spark, odd)
     assert_same_rows([tuple(r) for r in df.collect()], expected, rel=1e-7)
