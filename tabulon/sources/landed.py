@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.parsing import without_trailing_cr
-from tabulon.operators.relational import fits_in_rows, join_small
+from tabulon.operators.relational import fits_in_rows
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -75,18 +75,18 @@ def drop_file_headers(
     exports concatenated) is dropped too. ``first_lines`` supplies the
     headers from elsewhere (default: ``lines`` itself).
 
-    Files share a handful of header texts, so the work is split in two. A
-    line whose text is no file's header is kept by a map-side anti join
-    against the broadcast set of header texts; only lines that equal some
-    header text go through the exact per-file check, an anti join on
-    ``(file_name, line)`` against one header row per file. That check sees a
-    few rows per file instead of every line, and keying it on the text as
-    well as the file name spreads a very large file over many partitions.
-    When the header texts are too many to broadcast (files without a
-    header), every line takes the exact check. Each broadcast is behind a
-    row-count check. When the exact check is a shuffle join, adaptive
-    execution splits a partition crowded by many copies of one line (a file
-    registered many times) across several tasks.
+    The check is an anti join on ``(file_name, line)`` against one header
+    row per file. Up to ``max_broadcast_files`` files (proved by a row
+    count) the header table is broadcast and the join is map-side. Beyond
+    that, shuffling every line would be the cost, so the work is split:
+    files share a handful of header texts, which become a literal set (at
+    most ``max_header_texts`` reach the driver); a line whose text is no
+    file's header is kept by a map-side filter, and only lines equal to some
+    header text, a few per file, are shuffled for the exact check. Keying
+    that check on the text as well as the file name spreads a very large
+    file over many partitions, and adaptive execution splits a partition
+    crowded by copies of one line. With too many distinct header texts
+    (files without a header) every line takes the shuffled check.
     """
     source = lines if first_lines is None else first_lines
     headers = (
@@ -95,11 +95,15 @@ def drop_file_headers(
         .distinct()
     )
     exact = [F.col("file_name") == F.col("h_file"), F.col("line") == F.col("header_line")]
-    texts = headers.select(F.col("header_line").alias("header_text")).distinct()
-    if not fits_in_rows(texts, max_header_texts):
-        return join_small(lines, headers, exact, "left_anti", max_broadcast_files)
-    texts = F.broadcast(texts)
-    same_text = F.col("line") == F.col("header_text")
-    plain = lines.join(texts, same_text, "left_anti")
-    candidates = lines.join(texts, same_text, "left_semi")
-    return plain.unionByName(join_small(candidates, headers, exact, "left_anti", max_broadcast_files))
+    if fits_in_rows(headers, max_broadcast_files):
+        return lines.join(F.broadcast(headers), exact, "left_anti")
+    texts = [
+        r["header_line"]
+        for r in headers.select("header_line").distinct().limit(max_header_texts + 1).collect()
+    ]
+    if len(texts) > max_header_texts:
+        return lines.join(headers, exact, "left_anti")
+    is_header_text = F.col("line").isin(texts) if texts else F.lit(False)
+    plain = lines.filter(~F.coalesce(is_header_text, F.lit(False)))
+    candidates = lines.filter(is_header_text)
+    return plain.unionByName(candidates.join(headers, exact, "left_anti"))
