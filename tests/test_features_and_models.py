@@ -76,3 +76,13 @@ def test_nearest_centre_ties_go_to_the_lower_number(spark):
     assert kmeans_assign(df, ["a"], [[1.0], [-1.0]]).first()["cluster"] == 0
     assert kmeans_assign(df, ["a"], [[2.0], [-1.0], [1.0]]).first()["cluster"] == 1
     assert kmeans_assign(df, ["a"], [[2.0], [1.5], [0.5]]).first()["cluster"] == 2
+
+
+def test_kmeans_on_tiny_and_empty_inputs(spark):
+    one = spark.createDataFrame([(1.0, None)], "a double, b double")
+    centers = kmeans_fit(one, ["a", "b"], k=4, seed=1)
+    assert len(centers) >= 1
+    assert kmeans_assign(one, ["a", "b"], centers).first()["cluster"] == 0
+    empty = one.limit(0)
+    assert kmeans_fit(empty, ["a", "b"], k=4, seed=1) == []
+    assert kmeans_assign(empty, ["a", "b"], []).count() == 0
