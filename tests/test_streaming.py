@@ -113,3 +113,16 @@ def test_department_report_stream_equals_batch_report(spark, tables, scratch):
     assert [(a[0], a[2]) for a in got] == [(b[0], b[2]) for b in expected]
     for a, b in zip(got, expected, strict=True):
         assert a[1] == pytest.approx(b[1], rel=1e-9)
+
+
+def test_state_folder_changes_when_the_source_is_replaced(spark, scratch):
+    from tabulon.streaming.runtime import job_folder
+
+    path = os.path.join(scratch, "lines.parquet")
+    pq.write_table(pa.table({"x": [1, 2, 3]}), path)
+    first = job_folder(spark, "job", path)
+    assert job_folder(spark, "job", path) == first
+    pq.write_table(pa.table({"x": [1, 2, 3, 4, 5, 6]}), path)
+    os.utime(path, (1_800_000_000, 1_800_000_000))
+    assert job_folder(spark, "job", path) != first
+    assert job_folder(spark, "other", path) != job_folder(spark, "job", path)
