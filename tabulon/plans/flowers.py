@@ -171,6 +171,24 @@ def flower_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_matrix(flower_tree(spark, tables_dir), "species", "predicted")
 
 
+def flower_tree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary of one run of the classification job, as ``(metric, value)``:
+    training and test row counts, test accuracy, and the tree's node count
+    and depth. Counts and accuracy come from one aggregation."""
+    run = run_classification(spark, tables_dir)
+    is_train = F.col("part") == "train"
+    is_test = F.col("part") == "test"
+    hit = F.when(is_test, F.when(F.col("species") == F.col("predicted"), 1.0).otherwise(0.0))
+    metrics = run.scored.agg(
+        F.count(F.when(is_train, 1)).cast("double").alias("train_rows"),
+        F.count(F.when(is_test, 1)).cast("double").alias("test_rows"),
+        F.avg(hit).alias("accuracy"),
+    ).unpivot([], ["train_rows", "test_rows", "accuracy"], "metric", "value")
+    nodes, depth = tree_size(run.model)
+    size = spark.createDataFrame([("num_nodes", float(nodes)), ("depth", float(depth))], "metric string, value double")
+    return metrics.unionByName(size)
+
+
 def flower_tree_predict_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tree fitted on all records, applied to every record: its leaf's
     class shares (in label-index order), the predicted index and species."""

@@ -78,6 +78,11 @@ def test_flower_tree_laws(spark, tables):
     assert math.isclose(acc, diagonal / len(out), rel_tol=1e-12)
     size = flowers.flower_tree_size(spark, tables).first()
     assert size["depth"] <= 2 and size["num_nodes"] <= 7
+    report = {r["metric"]: r["value"] for r in flowers.flower_tree_report(spark, tables).collect()}
+    assert report["test_rows"] == len(out)
+    assert report["train_rows"] + report["test_rows"] == len(records)
+    assert math.isclose(report["accuracy"], acc, rel_tol=1e-12)
+    assert (report["num_nodes"], report["depth"]) == (size["num_nodes"], size["depth"])
 
 
 def test_flower_species_index_orders_by_count_then_text(spark, tables):
