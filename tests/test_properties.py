@@ -82,3 +82,99 @@ def test_plans_run_no_python_and_no_cartesian_product(spark, tables, job):
     plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{job.__name__} runs {node}"
+
+
+VALUE = st.one_of(
+    st.none(),
+    st.integers(min_value=-5, max_value=200),
+    st.text(alphabet="ab çé'-0123456789 ", max_size=8),
+)
+RECORD = st.dictionaries(st.sampled_from(["deptid", "idade", "nome", "salario", "sexo", "obs"]), VALUE, max_size=6)
+
+
+def _render(record: dict, single: bool, pad: str) -> str:
+    import json
+
+    text = json.dumps(record, ensure_ascii=False)
+    if single and all("'" not in str(v) and '"' not in str(v) for v in record.values()):
+        text = text.replace('"', "'")
+    return pad + text + pad
+
+
+def _expected(line: str):
+    """The employee-record rules, written out directly with Python's json."""
+    import json
+
+    t = line[:-1] if line.endswith("\r") else line
+    t = t.strip(" \t\n\r\f")
+    if t.startswith("{'"):
+        t = t.replace("'", '"')
+    try:
+        obj = json.loads(t)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    return tuple(None if obj.get(f) is None else str(obj[f]) for f in hr.STAFF_FIELDS)
+
+
+JSON_LINE = st.one_of(
+    st.builds(_render, RECORD, st.booleans(), st.sampled_from(["", " ", "  "])),
+    st.sampled_from(["", "[]", "[1,2]", "not json", '{"nome":"Ana', "42", '"x"', "\r"]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(JSON_LINE, st.booleans()), min_size=20, max_size=40))
+def test_staff_parsing_matches_python_json(spark, lines):
+    # Made-up employee lines for the test; some end in a carriage return.
+    texts = [t + ("\r" if cr else "") for t, cr in lines]
+    df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no int, line string")
+    parsed = hr.parse_staff(df)
+    got = {r["line_no"]: tuple(r[f] for f in hr.STAFF_FIELDS) for r in parsed.records.collect()}
+    rejected = {r["line_no"] for r in parsed.rejects.collect()}
+    for i, text in enumerate(texts, start=1):
+        expected = _expected(text)
+        if expected is None:
+            assert i in rejected and i not in got, text
+        else:
+            assert got.get(i) == expected, text
+
+
+CAR_FIELD = st.one_of(
+    st.from_regex(r"\A[0-9]{1,4}\Z"),
+    st.sampled_from(["two", "four", "Two", "two-door", "sedan", "wagon", "?", "", " 5 ", "x"]),
+)
+CAR_LINE = st.lists(CAR_FIELD, min_size=0, max_size=12).map(",".join)
+
+
+def _car_line(line: str):
+    f = line.split(",")
+    if len(f) < 10:
+        return None
+    nums = [_number(f[i]) for i in (7, 8, 9)]
+    if any(v is None for v in nums):
+        return None
+    return (0.0 if "two" in f[3] else 1.0, 0.0 if "sedan" in f[4] else 1.0, *nums)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(CAR_LINE, min_size=20, max_size=40), st.sampled_from(["H,E,A,D", "two,sedan,1,2,3,4,5,6,7,8"]))
+def test_car_parsing_matches_the_rules(spark, lines, header):
+    # Made-up car lines; the first line of each file is its header, and a
+    # copy of it appears again later in the file.
+    texts = [header] + lines + [header]
+    rows = [("f", i + 1, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    parsed = cars.parse_cars(df)
+    got = {r["line_no"]: (r["doors"], r["body"], r["hp"], r["rpm"], r["mpg"]) for r in parsed.records.collect()}
+    rejected = {r["line_no"] for r in parsed.rejects.collect()}
+    for i, text in enumerate(texts, start=1):
+        if text == header:
+            assert i not in got and i not in rejected
+            continue
+        expected = _car_line(text)
+        if expected is None:
+            assert i in rejected and i not in got, text
+        else:
+            assert got.get(i) == expected, text
