@@ -7,8 +7,10 @@ partition, so a batch replayed after a failure replaces its first attempt:
 with the checkpoint, a stop and restart neither loses nor repeats rows.
 
 Each job has a ``start_*`` function for a long-running deployment (explicit
-source, output and trigger) and a ``(spark, tables_dir)`` function that
-processes everything landed so far, stops, and returns the output table.
+source and output; ``available_now=False`` with a ``processing_time`` such
+as ``"1 minute"`` keeps it running) and a ``(spark, tables_dir)`` function
+that processes everything landed so far, stops, and returns the output
+table.
 Models used by the scoring jobs are fitted once over the whole table before
 the stream starts and saved beside the job's state, so a restarted stream
 keeps using the same model.
@@ -115,6 +117,7 @@ def start_staff_ingest(
     out_dir: str,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
@@ -129,7 +132,7 @@ def start_staff_ingest(
         batch.unpersist()
 
     lines = _lines(spark, source_dir, pattern, max_files_per_trigger, lateness)
-    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now)
+    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now, processing_time)
 
 
 def start_fuel_ingest(
@@ -138,6 +141,7 @@ def start_fuel_ingest(
     out_dir: str,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
@@ -152,7 +156,7 @@ def start_fuel_ingest(
         batch.unpersist()
 
     lines = _lines(spark, source_dir, pattern, max_files_per_trigger, lateness)
-    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now)
+    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now, processing_time)
 
 
 def staff_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,6 +195,7 @@ def start_fuel_score(
     model: LinearFit,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
@@ -205,7 +210,7 @@ def start_fuel_score(
         write_batch(scored, f"{out_dir}/predictions", batch_id)
 
     lines = _lines(spark, source_dir, pattern, max_files_per_trigger, lateness)
-    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now)
+    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now, processing_time)
 
 
 def fuel_stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,6 +246,7 @@ def start_flower_classify(
     labels: list[str],
     pattern: str = "*.parquet",
     available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
@@ -253,7 +259,7 @@ def start_flower_classify(
         write_batch(scored.select("file_name", "line_no", "species", "predicted"), f"{out_dir}/predictions", batch_id)
 
     lines = _lines(spark, source_dir, pattern, max_files_per_trigger, lateness)
-    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now)
+    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now, processing_time)
 
 
 def flower_stream_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,6 +294,7 @@ def start_car_assign(
     model: cars.SegmentModel,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
@@ -309,7 +316,7 @@ def start_car_assign(
         batch.unpersist()
 
     lines = _lines(spark, source_dir, pattern, max_files_per_trigger, lateness)
-    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now)
+    return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now, processing_time)
 
 
 def car_stream_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,6 +337,7 @@ def start_staff_count_by_sex(
     out_dir: str,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
@@ -344,7 +352,7 @@ def start_staff_count_by_sex(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/changes", batch_id)
 
-    return start_batches(counts, handle, f"{out_dir}/_checkpoint", available_now, output_mode="update")
+    return start_batches(counts, handle, f"{out_dir}/_checkpoint", available_now, processing_time, output_mode="update")
 
 
 def staff_stream_count_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,6 +369,7 @@ def start_department_report(
     departments: DataFrame,
     pattern: str = "*.parquet",
     available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = DEFAULT_LATENESS,
     older_than: float = 30,
@@ -384,7 +393,7 @@ def start_department_report(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/changes", batch_id)
 
-    return start_batches(report, handle, f"{out_dir}/_checkpoint", available_now, output_mode="update")
+    return start_batches(report, handle, f"{out_dir}/_checkpoint", available_now, processing_time, output_mode="update")
 
 
 def department_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
