@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from tabulon.operators.clustering import (
     kmeans_fit,
 )
 from tabulon.operators.features import standardize, zscore
+from tabulon.operators.staging import fit_input
 from tabulon.operators.stats import column_means, column_stddevs
 from tabulon.sources.json_records import Parsed
 from tabulon.sources.landed import clean_lines, drop_file_headers, read_table
@@ -103,14 +103,14 @@ class SegmentModel:
 
 
 def fit_segments(records: DataFrame, k: int = K, seed: int = SEED) -> SegmentModel:
-    """Means and deviations in one pass, then k-means on the z-scores."""
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        z, stats = standardize(records, INPUTS)
+    """Means and deviations in one pass, then k-means on the z-scores.
+
+    The five inputs are staged once for the many passes of the fit.
+    """
+    with fit_input(records.select(*INPUTS), "car-inputs") as staged:
+        z, stats = standardize(staged, INPUTS)
         centers = kmeans_fit(z, INPUTS, k=k, seed=seed)
-        return SegmentModel(stats, centers)
-    finally:
-        records.unpersist()
+    return SegmentModel(stats, centers)
 
 
 def assign_segments(records: DataFrame, model: SegmentModel) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +27,7 @@ from tabulon.operators.cleaning import Field, non_empty_text, parse_delimited
 from tabulon.operators.features import assemble_features, decode_labels, feature_array, index_labels
 from tabulon.operators.relational import group_count
 from tabulon.operators.sampling import assign_parts, part_column
+from tabulon.operators.staging import fit_input
 from tabulon.operators.stats import target_correlations
 from tabulon.sources.json_records import Parsed
 from tabulon.sources.landed import LINE_KEY, clean_lines, drop_lines_containing, read_table
@@ -134,17 +134,16 @@ def run_classification(spark: SparkSession, tables_dir: str) -> TreeRun:
     """Index species over all records, split 70/30, fit on the training
     part and predict every record.
 
-    The parsed records are persisted for the passes of the fit (label
-    counts, split candidates, binning) and released afterwards.
+    The parsed records are staged for the passes of the fit (label counts,
+    split candidates, binning); scoring reads the records afresh.
     """
-    records = flower_records(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        indexed, indexer = index_labels(records, "species", "indexed")
-        tagged = indexed.withColumn("part", part_column(SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED))
-        model = fit_tree(tagged.filter(F.col("part") == "train"))
-    finally:
-        records.unpersist()
+    records = flower_records(spark, tables_dir)
+    split = part_column(SPLIT_WEIGHTS, SPLIT_NAMES, LINE_KEY, SPLIT_SEED)
+    with fit_input(records, "flower-records") as staged:
+        indexed, indexer = index_labels(staged, "species", "indexed")
+        model = fit_tree(indexed.withColumn("part", split).filter(F.col("part") == "train"))
     labels = list(indexer.labels)
+    tagged = indexer.transform(records).withColumn("part", split)
     return TreeRun(model, labels, predict_species(model, labels, tagged))
 
 
@@ -192,14 +191,12 @@ def flower_tree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flower_tree_predict_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tree fitted on all records, applied to every record: its leaf's
     class shares (in label-index order), the predicted index and species."""
-    records = flower_records(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        indexed, indexer = index_labels(records, "species", "indexed")
+    records = flower_records(spark, tables_dir)
+    with fit_input(records, "flower-records") as staged:
+        indexed, indexer = index_labels(staged, "species", "indexed")
         model = fit_tree(indexed)
-    finally:
-        records.unpersist()
     labels = list(indexer.labels)
-    scored = predict_species(model, labels, indexed)
+    scored = predict_species(model, labels, indexer.transform(records))
     return scored.select(
         "file_name",
         "line_no",

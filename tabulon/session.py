@@ -33,6 +33,7 @@ def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
@@ -41,3 +42,12 @@ def configure(builder: SparkSession.Builder, shuffle_partitions: int = 4000) ->
     for key, value in cluster_settings(shuffle_partitions).items():
         builder = builder.config(key, value)
     return builder
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir``, or the one set
+    with ``SparkContext.setCheckpointDir``; None when neither is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulon import __version__
+from tabulon.session import shared_folder
 from tabulon.sources.landed import LINE_KEY, LINE_SCHEMA
 
 # How far behind the newest ``loaded_at`` a copy of a line may arrive and
@@ -33,13 +34,10 @@ def state_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir`` is used; that one is private to the
     application, so state then survives only within it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = shared_folder(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
-    return root.rstrip("/")
+    return root
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:

@@ -86,3 +86,21 @@ def test_kmeans_on_tiny_and_empty_inputs(spark):
     empty = one.limit(0)
     assert kmeans_fit(empty, ["a", "b"], k=4, seed=1) == []
     assert kmeans_assign(empty, ["a", "b"], []).count() == 0
+
+
+def test_fit_input_is_staged_in_the_shared_folder_and_removed(spark):
+    import os
+
+    from tabulon.operators.staging import fit_input
+    from tabulon.session import shared_folder
+
+    df = spark.range(100).withColumnRenamed("id", "k")
+    root = shared_folder(spark)
+    with fit_input(df, "probe") as staged:
+        assert staged.count() == 100
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+        if root is not None:
+            assert "tabulon-fit/probe-" in plan
+    if root is not None and root.startswith(("/", "file:")):
+        folder = os.path.join(root.replace("file:", ""), "tabulon-fit")
+        assert not any(name.startswith("probe-") for name in os.listdir(folder))
