@@ -35,6 +35,7 @@ def test_trailing_carriage_return_is_removed_once(spark):
 
 
 def test_json_objects_single_quotes_missing_fields_and_rejects(spark):
+    # Made up for the test, with deliberately broken lines among them.
     rows = [
         (1, "{'id':'7','nome':'A'}"),
         (2, ' {"id":"8"} \r'),
@@ -84,6 +85,7 @@ def test_file_headers_drop_only_copies_of_each_files_first_line(spark):
 
 
 def test_parse_delimited_short_extra_and_bad_fields(spark):
+    # Made-up lines, some deliberately malformed.
     lines = spark.createDataFrame(
         [
             ("f", 1, "1.5,2,?,4"),

@@ -45,6 +45,7 @@ LINE = st.lists(FIELD, min_size=0, max_size=9).map(",".join)
 @settings(max_examples=5, deadline=None)
 @given(st.lists(LINE, min_size=30, max_size=60))
 def test_fuel_parsing_matches_the_rules(spark, lines):
+    # Generated lines, many deliberately malformed.
     rows = [("f", i + 1, line) for i, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     parsed = fuel.parse_fuel(df)
