@@ -33,7 +33,6 @@ def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
