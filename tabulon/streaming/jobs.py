@@ -5,6 +5,8 @@ registered twice) are dropped by keyed de-duplication with a watermark on
 ``loaded_at``. Every micro-batch is written into its own ``batch_id``
 partition, so a batch replayed after a failure replaces its first attempt:
 with the checkpoint, a stop and restart neither loses nor repeats rows.
+Running aggregates write a complete snapshot per batch instead, and readers
+take the newest one.
 
 Each job has a ``start_*`` function for a long-running deployment (explicit
 source and output; ``available_now=False`` with a ``processing_time`` such
@@ -32,7 +34,7 @@ from tabulon.plans import cars, flowers, fuel, hr
 from tabulon.streaming.runtime import (
     DEFAULT_LATENESS,
     job_folder,
-    latest_per_key,
+    latest_snapshot,
     line_stream,
     path_exists,
     read_batches,
@@ -344,22 +346,22 @@ def start_staff_count_by_sex(
     """Running count of employees per exact ``sexo`` value.
 
     The counts are streaming aggregation state in the checkpoint; each batch
-    writes the groups it changed to a changelog under ``out_dir``.
+    writes a complete snapshot of the (few) groups under ``out_dir``.
     """
     lines = _lines(spark, source_dir, pattern, max_files_per_trigger, lateness)
     counts = hr.parse_staff_lines(lines).records.groupBy("sexo").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
+        write_batch(batch, f"{out_dir}/snapshots", batch_id)
 
-    return start_batches(counts, handle, f"{out_dir}/_checkpoint", available_now, processing_time, output_mode="update")
+    return start_batches(counts, handle, f"{out_dir}/_checkpoint", available_now, processing_time, output_mode="complete")
 
 
 def staff_stream_count_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``staff_lines`` to completion; returns the current counts."""
     out = job_folder(spark, "staff_count_by_sex", f"{tables_dir}/staff_lines.parquet")
     _run(start_staff_count_by_sex(spark, tables_dir, out, "staff_lines.parquet"))
-    return latest_per_key(spark, f"{out}/changes", SEX_COUNT_SCHEMA, ["sexo"])
+    return latest_snapshot(spark, f"{out}/snapshots", SEX_COUNT_SCHEMA)
 
 
 def start_department_report(
@@ -378,8 +380,8 @@ def start_department_report(
 
     Employees older than ``older_than`` in a known department (a semi join
     with the fixed dictionary, broadcast when proved small) are aggregated
-    per department in streaming state; changed departments go to a
-    changelog under ``out_dir``.
+    per department in streaming state; each batch writes a complete
+    snapshot of the report under ``out_dir``.
     """
     lines = _lines(spark, source_dir, pattern, max_files_per_trigger, lateness)
     staff = hr.parse_staff_lines(lines).records
@@ -391,9 +393,9 @@ def start_department_report(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
+        write_batch(batch, f"{out_dir}/snapshots", batch_id)
 
-    return start_batches(report, handle, f"{out_dir}/_checkpoint", available_now, processing_time, output_mode="update")
+    return start_batches(report, handle, f"{out_dir}/_checkpoint", available_now, processing_time, output_mode="complete")
 
 
 def department_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,4 +404,4 @@ def department_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_folder(spark, "department_report", f"{tables_dir}/staff_lines.parquet", f"{tables_dir}/dept_json.parquet")
     depts = hr.dept_records(spark, tables_dir)
     _run(start_department_report(spark, tables_dir, out, depts, "staff_lines.parquet"))
-    return latest_per_key(spark, f"{out}/changes", REPORT_SCHEMA, ["deptid"])
+    return latest_snapshot(spark, f"{out}/snapshots", REPORT_SCHEMA)

@@ -9,7 +9,6 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,22 +108,26 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     )
 
 
-def latest_per_key(
-    spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str]
-) -> DataFrame:
-    """The newest row per key of a changelog written by ``write_batch``:
-    each batch holds the keys whose value changed in it."""
-    if not path_exists(spark, table_dir):
+def latest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The newest complete snapshot written by ``write_batch`` under
+    ``table_dir``: only that one ``batch_id`` partition is read, found by
+    listing the partition folders, so reading stays as small as one
+    snapshot however many batches ran."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    newest = None
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
+                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                batch = int(name.split("=", 1)[1])
+                if fs.exists(done) and (newest is None or batch > newest):
+                    newest = batch
+    if newest is None:
         return spark.createDataFrame([], schema)
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    log = spark.read.schema(full).option("basePath", table_dir).parquet(table_dir)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return newest.select(*keys, *[F.col("_v")[v].alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )
+    return spark.read.schema(schema).parquet(f"{table_dir}/{BATCH_COLUMN}={newest}")
 
 
 def start_batches(

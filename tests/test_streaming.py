@@ -101,14 +101,14 @@ def test_car_stream_assigns_with_fixed_segments(spark, tables, scratch):
 
 def test_running_counts_survive_a_restart(spark, tables, scratch):
     out = _run_in_two_steps(tables, "staff_lines", scratch, lambda src, o: jobs.start_staff_count_by_sex(spark, src, o, max_files_per_trigger=1))
-    got = jobs.latest_per_key(spark, f"{out}/changes", jobs.SEX_COUNT_SCHEMA, ["sexo"])
+    got = jobs.latest_snapshot(spark, f"{out}/snapshots", jobs.SEX_COUNT_SCHEMA)
     assert _rows(got, ["sexo", "n"]) == _rows(hr.staff_count_by_sex(spark, tables), ["sexo", "n"])
 
 
 def test_department_report_stream_equals_batch_report(spark, tables, scratch):
     depts = hr.dept_records(spark, tables)
     out = _run_in_two_steps(tables, "staff_lines", scratch, lambda src, o: jobs.start_department_report(spark, src, o, depts, max_files_per_trigger=1))
-    got = _rows(jobs.latest_per_key(spark, f"{out}/changes", jobs.REPORT_SCHEMA, ["deptid"]), ["deptid", "avg_salary", "max_age"])
+    got = _rows(jobs.latest_snapshot(spark, f"{out}/snapshots", jobs.REPORT_SCHEMA), ["deptid", "avg_salary", "max_age"])
     expected = _rows(hr.department_report(spark, tables), ["deptid", "avg_salary", "max_age"])
     assert [(a[0], a[2]) for a in got] == [(b[0], b[2]) for b in expected]
     for a, b in zip(got, expected, strict=True):
