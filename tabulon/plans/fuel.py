@@ -22,6 +22,7 @@ from tabulon.operators.regression import (
     coefficient_table,
     linreg_fit,
     linreg_predict,
+    prediction_expr,
     regression_r2,
 )
 from tabulon.operators.relational import count_rows
@@ -140,6 +141,25 @@ def fuel_linreg_training_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_r2(fuel_predict_all(spark, tables_dir))
 
 
+def fuel_residuals_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the linear fit is weakest: per model year, the number of
+    records, the mean residual (mpg minus the fit over all records), the
+    residual's sample deviation and the root mean squared residual."""
+    records = fuel_records(spark, tables_dir)
+    model = fit_fuel_model(records)
+    residual = F.col(LABEL) - prediction_expr(model)
+    return (
+        records.select("model_year", residual.alias("residual"))
+        .groupBy("model_year")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("residual").alias("mean_residual"),
+            F.stddev_samp("residual").alias("residual_stddev"),
+            F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class RegressionRun:
     """One run of the regression job: the model and the scored records."""

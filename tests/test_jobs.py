@@ -59,6 +59,23 @@ def test_fuel_regression_fits_on_exactly_the_records_not_returned(spark, tables,
     assert math.isclose(test_r2, 1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum(), rel_tol=1e-6)
 
 
+def test_fuel_residuals_by_year_match_brute_force(spark, tables, fuel_rows):
+    w = _ols(list(fuel_rows.values()))
+    by_year: dict[float, list[float]] = {}
+    for r in fuel_rows.values():
+        fit = w[0] + sum(w[i + 1] * r[f] for i, f in enumerate(fuel.FEATURES))
+        by_year.setdefault(r["model_year"], []).append(r["mpg"] - fit)
+    got = {r["model_year"]: r for r in fuel.fuel_residuals_by_year(spark, tables).collect()}
+    assert got.keys() == by_year.keys()
+    for year, res in by_year.items():
+        row, arr = got[year], np.array(res)
+        assert row["n"] == len(res)
+        assert math.isclose(row["mean_residual"], arr.mean(), abs_tol=1e-6)
+        assert math.isclose(row["rmse"], math.sqrt((arr ** 2).mean()), rel_tol=1e-6)
+        if len(res) > 1:
+            assert math.isclose(row["residual_stddev"], arr.std(ddof=1), rel_tol=1e-6)
+
+
 def test_flower_tree_laws(spark, tables):
     records = {(r["file_name"], r["line_no"]): r for r in flowers.flower_records(spark, tables).collect()}
     out = flowers.flower_tree(spark, tables).collect()
