@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -84,8 +84,9 @@ ASSIGN_SCHEMA = T.StructType(
 SEX_COUNT_SCHEMA = T.StructType(
     [T.StructField("sexo", T.StringType()), T.StructField("n", T.LongType())]
 )
-# Hash buckets of the first-lines table of the car stream.
-FIRST_LINE_BUCKETS = 1024
+# Largest number of file names a car-stream batch filters its first-line
+# lookup by; beyond it the lookup reads every first line.
+MAX_NAMES_PER_BATCH = 10_000
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -292,10 +293,6 @@ def segment_model(spark: SparkSession, tables_dir: str, model_dir: str) -> cars.
     return model
 
 
-def _file_bucket(col: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(FIRST_LINE_BUCKETS)).cast("int")
-
-
 def start_car_assign(
     spark: SparkSession,
     source_dir: str,
@@ -310,28 +307,21 @@ def start_car_assign(
     """Assigns car lines to fixed segments as they land.
 
     A file's first line is its header. First lines are kept in their own
-    table as they arrive, partitioned by a hash bucket of the file name;
-    each batch reads only the buckets of the files it holds and drops lines
-    equal to the first line of their file.
+    table as they arrive, one small file per batch sorted by file name. A
+    batch reads them filtered to the file names it holds; the filter is
+    pushed into the Parquet scan, whose min/max statistics skip the files of
+    unrelated batches. It then drops lines equal to their file's first line.
     """
     firsts_dir = f"{out_dir}/first_lines"
-    firsts_schema = T.StructType(
-        list(REJECT_SCHEMA.fields)
-        + [T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())]
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        firsts_now = batch.filter(F.col("line_no") == 1).withColumn("bucket", _file_bucket("file_name"))
-        firsts_now.write.mode("overwrite").partitionBy("bucket").parquet(f"{firsts_dir}/batch_id={batch_id}")
-        buckets = [r[0] for r in batch.select(_file_bucket("file_name")).distinct().collect()]
-        firsts = (
-            spark.read.schema(firsts_schema)
-            .option("basePath", firsts_dir)
-            .parquet(firsts_dir)
-            .filter(F.col("bucket").isin(buckets))
-            .select(*[f.name for f in REJECT_SCHEMA.fields])
-        )
+        firsts_now = batch.filter(F.col("line_no") == 1).select("file_name", "line_no", "line")
+        write_batch(firsts_now.repartition(1).sortWithinPartitions("file_name"), firsts_dir, batch_id)
+        names = [r[0] for r in batch.select("file_name").distinct().limit(MAX_NAMES_PER_BATCH + 1).collect()]
+        firsts = read_batches(spark, firsts_dir, REJECT_SCHEMA)
+        if len(names) <= MAX_NAMES_PER_BATCH:
+            firsts = firsts.filter(F.col("file_name").isin(names))
         records = cars.parse_car_lines(batch, firsts).records
         assigned = cars.assign_segments(records, model)
         write_batch(assigned.select("file_name", "line_no", "cluster"), f"{out_dir}/assignments", batch_id)
