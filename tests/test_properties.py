@@ -179,3 +179,10 @@ def test_car_parsing_matches_the_rules(spark, lines, header):
             assert i in rejected and i not in got, text
         else:
             assert got.get(i) == expected, text
+
+
+def test_each_line_is_parsed_once(spark, tables):
+    plan = hr.staff_records(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    report = hr.department_report(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert report.count("from_json(StructField(deptid") == 1
