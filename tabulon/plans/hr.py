@@ -140,10 +140,12 @@ def department_report_from(staff: DataFrame, depts: DataFrame, older_than: float
 
     The join only decides which departments count: repeating a department
     record repeats all its employees, which changes neither a mean nor a
-    maximum. So employees are aggregated first, with map-side partial
+    maximum. So the report is an aggregation with map-side partial
     aggregation (a department holding most employees costs no more than any
-    other), and the small per-department result is semi-joined to the
-    dictionary's ids. No employee row is ever shuffled for the join.
+    other) and a semi join on the dictionary's ids. With the dictionary
+    broadcast (it is proved small first) the semi join is a map-side filter
+    and no employee row is shuffled for it; beyond the bound it is a shuffle
+    join in which adaptive execution splits a crowded department.
     """
     older = filter_greater_than(staff, "idade", older_than)
     per_dept = group_avg_max(older, ["deptid"], "salario", "idade")
