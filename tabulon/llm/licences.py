@@ -64,11 +64,11 @@ def telling_words(sets: Sequence[Sequence[str]], least: float) -> list[str]:
     open_sets = [[set(bigram.split(" ")) for bigram in own] for own in sets]
     spare = [len(own) * least / (2 - least) for own in sets]
     while open_sets:
-        gains = Counter(word for own in open_sets for word in {w for bigram in own for w in bigram if len(w) > 2})
-        reach = Counter(word for own in open_sets for bigram in own for word in bigram if len(word) > 2)
+        gains = Counter(word for own in open_sets for word in {w for bigram in own for w in bigram if len(w) > 4})
+        reach = Counter(word for own in open_sets for bigram in own for word in bigram if len(word) > 4)
         if not gains:
             return []
-        word = max(gains, key=lambda w: (gains[w] * len(w), reach[w], w))
+        word = max(gains, key=lambda w: (gains[w] * len(w) ** 2, reach[w], w))
         chosen.append(word)
         left = [([b for b in own if word not in b], need) for own, need in zip(open_sets, spare, strict=True)]
         left = [(own, need) for own, need in left if len(own) >= need]

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import byte_pairs, exact_dedup, licences, packing, sharding, url_rules, web_archive
+from tabulon.llm import byte_pairs, exact_dedup, licences, near_texts, packing, sharding, url_rules, web_archive
+from tabulon.llm import near_vectors as vectors
 
 SHARDS = 24
 ARCHIVE_DATE = "2026-01-01T00:00:00Z"
@@ -93,3 +94,13 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
         F.size("notices").alias("notices"),
         F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["licence"]))).alias("licences"),
     )
+
+
+def near_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, the group of texts that it is nearly the same as."""
+    return near_texts.find_near_copies(_table(spark, tables, "documents"), size=3, percent=85)
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every embedding, how many are nearly the same and their group."""
+    return vectors.find_near_vectors(_table(spark, tables, "embeddings"), least=0.95)
