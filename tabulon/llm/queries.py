@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import byte_pairs, exact_dedup, licences, near_texts, packing, sharding, url_rules, web_archive
+from tabulon.llm import byte_pairs, exact_dedup, licences, near_texts, packing, sharding, toxicity, url_rules, web_archive
 from tabulon.llm import near_vectors as vectors
 
 SHARDS = 24
@@ -104,3 +104,8 @@ def near_documents(spark: SparkSession, tables: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """For every embedding, how many are nearly the same and their group."""
     return vectors.find_near_vectors(_table(spark, tables, "embeddings"), least=0.95)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic every document is, and which documents tested the scores."""
+    return toxicity.score_documents(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
