@@ -36,16 +36,15 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
     node of ``links`` but those smallest ones. ``links`` has columns ``a`` and
     ``b``; direction, repeats and links of a node with itself don't matter."""
     current = work.stage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = _fingerprint(current)
-    while state[0]:
+    while not _settled(current):
         turned = work.stage(_down(_to_smallest(current)).distinct())
         work.discard(current)
-        current, before, state = turned, state, _fingerprint(turned)
-        if state == before:
-            break
+        current = turned
     return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every larger node has one link, to a node that has none to a smaller one."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    roles = ends.groupBy("end.node").agg(F.sum("end.up").alias("links"), F.min("end.up").alias("least"))
+    return roles.where("links > 1 or (links = 1 and least = 0)").isEmpty()

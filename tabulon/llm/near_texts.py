@@ -3,15 +3,18 @@
 A text is the set of its word shingles. Their hashes are dealt to buckets,
 and a bucket keeps its smallest hash in 16 bits: the count of leading zeros
 and the first bits after them (Yu and Weber, "HyperMinHash: MinHash in
-LogLog Space", 2017). Texts that agree on a band of registers are candidates.
+LogLog Space", 2017). An empty bucket borrows the register of another one, so
+that short texts are told apart as well as long ones. Texts that agree on a band
+of registers are candidates.
 The registers then estimate how alike two candidates are, less the agreement
 that comes from the short registers alone, and pairs that come near the
 threshold are confirmed on their full shingle sets.
 
 Texts with equal sets are one node throughout. In a band that few nodes share
 all pairs are candidates. Where many share it, each is compared with one of
-them; if that leaves them in several groups, the band is split by a second
-band of registers, and so on, so no pair is given up for a band's size.
+them, and after that only pairs from different groups matter. Where these are
+still many, the band is split by a second band of registers, and so on, so no
+pair is given up for a band's size.
 """
 
 from __future__ import annotations
@@ -30,12 +33,15 @@ from tabulon.llm.workspace import Workspace, bounded
 BUCKETS = 128
 #: Bits kept after the leading zeros.
 MANTISSA = 10
-EMPTY = 0xFFFF
+#: For every bucket, the order in which it looks for a register to borrow; its own comes first.
+LENDERS = np.stack([np.append(i, draw[draw != i]) for i in range(BUCKETS) for draw in [np.random.default_rng(i).permutation(BUCKETS)]])
 #: Registers that candidates share in one band.
 BAND = 5
 BANDS = BUCKETS // BAND
-#: Bands with up to so many nodes give all pairs at once.
-CROWD = 8
+#: A band gives all pairs of different groups if up to so many nodes are outside one group.
+CROWD = 24
+#: A crowded band is split by each of so many bands after it.
+REACH = 3
 #: A candidate is dropped if its estimate is so many standard errors too low.
 ERRORS = 5.0
 
@@ -74,12 +80,13 @@ def shingle_hashes(words: list[bytes], size: int, hashes: WordHashes) -> np.ndar
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """The HyperMinHash registers of a set of hashes."""
+    """The HyperMinHash registers of a set of hashes; of an empty set, all the same."""
     least = np.full(BUCKETS, np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(least, (shingles % np.uint64(BUCKETS)).astype(np.intp), shingles >> np.uint64(7))
+    filled = least != np.iinfo(np.uint64).max
+    least = least[LENDERS[np.arange(BUCKETS), filled[LENDERS].argmax(axis=1)]]
     fraction, exponent = np.frexp(least.astype(np.float64))
-    short = ((57 - exponent) << MANTISSA) + ((2 * fraction - 1) * (1 << MANTISSA)).astype(np.int64)
-    return np.where(least == np.iinfo(np.uint64).max, EMPTY, short).astype("<u2")
+    return (((57 - exponent) << MANTISSA) + ((2 * fraction - 1) * (1 << MANTISSA)).astype(np.int64)).astype("<u2")
 
 
 def chance_agreement(n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -99,8 +106,8 @@ def may_be_alike(left: pd.Series, right: pd.Series, n: pd.Series, m: pd.Series,
     """Whether the corrected estimates allow a similarity of ``percent``."""
     a = np.frombuffer(b"".join(left), "<u2").reshape(-1, BUCKETS)
     b = np.frombuffer(b"".join(right), "<u2").reshape(-1, BUCKETS)
-    used = np.maximum(((a != EMPTY) | (b != EMPTY)).sum(axis=1), 1)
-    agree = ((a == b) & (a != EMPTY)).sum(axis=1) / used
+    agree = (a == b).mean(axis=1)
+    used = np.maximum(BUCKETS * (1 - np.exp(-np.minimum(n, m).to_numpy() / BUCKETS)), 1)
     chance = chance_agreement(n.to_numpy(), m.to_numpy())
     estimate = (agree - chance) / (1 - chance)
     least = percent / 100
@@ -142,14 +149,13 @@ def _band(number: int) -> Column:
 
 
 def _split_by_bands(nodes: DataFrame) -> DataFrame:
-    """Rows for every later band that a node has registers in: ``bucket``, ``band`` and ``node``.
+    """Each node in the next ``REACH`` bands after its ``band``: ``bucket``, ``band`` and ``node``.
 
-    ``nodes`` has the ``bucket`` and ``band`` to split, or 0 and -1 at first.
+    ``nodes`` has the ``bucket`` and ``band`` to split, or 0 and -1 at first, which gives all bands.
     """
-    nothing = F.lit(b"\xff" * (2 * BAND))
     bands = F.array(
         *(
-            F.when((_band(i) != nothing) & (F.col("band") < i), F.struct(F.xxhash64("bucket", F.lit(i), _band(i)).alias("bucket"), F.lit(i).alias("band")))
+            F.when((F.col("band") < 0) | F.col("band").between(i - REACH, i - 1), F.struct(F.xxhash64("bucket", F.lit(i), _band(i)).alias("bucket"), F.lit(i).alias("band")))
             for i in range(BANDS)
         )
     )
@@ -196,40 +202,42 @@ class NearTexts:
         self.work.discard(near)
         return links
 
+    def _judged(self, members: DataFrame, found: DataFrame | None) -> DataFrame:
+        """The members of buckets that hold several components. ``pivot`` is a
+        random member, and ``outside`` counts those not in its component."""
+        if found is not None:
+            members = members.join(found, "node", "left")
+        component = F.coalesce("component", "node") if found is not None else F.col("node")
+        members = members.select("bucket", "band", "node", component.alias("component"))
+        drawn = F.min(F.struct(F.xxhash64("node").alias("draw"), "node", "component")).alias("pivot")
+        members = members.join(members.groupBy("bucket").agg(drawn), "bucket")
+        outside = F.count_if(F.col("component") != F.col("pivot.component"))
+        counts = members.groupBy("bucket").agg(outside.alias("outside")).where("outside > 0")
+        return members.join(counts, "bucket")
+
     def groups(self) -> DataFrame:
         """``node`` and ``component`` of all nodes that are linked to a smaller one."""
-        start = self.classes.select("node", "registers", F.lit(0).cast("long").alias("bucket"), F.lit(-1).alias("band"))
-        links = found = None
+        marks = self.classes.select("node", "registers")
+        members, found = _split_by_bands(marks.withColumns({"bucket": F.lit(0).cast("long"), "band": F.lit(-1)})), None
         while True:
-            members = _split_by_bands(start)
+            judged = self.work.stage(self._judged(members, found))
+            few = judged.where(F.col("outside") <= CROWD)
+            outsiders = few.where("component != pivot.component").select("bucket", F.col("node").alias("b"), F.col("component").alias("_other"))
+            pairs = few.join(outsiders, "bucket").where("component != _other").select(F.col("node").alias("a"), "b")
+            crowded = judged.where(F.col("outside") > CROWD)
+            stars = crowded.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).where("a != b")
+            pairs = pairs.unionByName(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            new = self.confirmed(pairs)
             if found is not None:
-                members = members.join(found, "node", "left")
-            else:
-                members = members.withColumn("component", F.col("node"))
-            members = members.select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
-            sizes = members.groupBy("bucket").agg(
-                F.count("*").alias("size"), F.min("node").alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")
-            )
-            open_buckets = sizes.where("low < high").select("bucket", "size", "centre")
-            members = self.work.stage(members.join(open_buckets, "bucket"))
-            small = members.where(F.col("size") <= CROWD)
-            other = small.select("bucket", F.col("node").alias("b"), F.col("component").alias("_other"))
-            pairs = small.join(other, "bucket").where("node < b and component != _other").select(F.col("node").alias("a"), "b")
-            stars = members.where((F.col("size") > CROWD) & (F.col("node") != F.col("centre")))
-            pairs = pairs.unionByName(stars.select(F.col("centre").alias("a"), F.col("node").alias("b")))
-            new = self.confirmed(pairs.distinct())
-            links = new if links is None else links.unionByName(new)
-            found = self.work.stage(components(links, self.work))
-            crowded = members.where(F.col("size") > CROWD).select("bucket", "band", "node", "component")
+                new = new.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            found = components(new, self.work)
             if crowded.isEmpty():
                 return found
-            start = self._still_apart(crowded.drop("component"), found)
-
-    def _still_apart(self, crowded: DataFrame, found: DataFrame) -> DataFrame:
-        """The members, with registers, of crowded buckets that hold several components."""
-        now = crowded.join(found, "node", "left").select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
-        apart = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        return now.join(apart, "bucket", "left_semi").select("bucket", "band", "node").join(self.classes.select("node", "registers"), "node")
+            # What the pivot has brought together is settled as it is; only the rest is split.
+            again = self._judged(crowded.select("bucket", "band", "node"), found)
+            columns = ["node", "bucket", "band"]
+            apart = again.where(F.col("outside") > CROWD).select(columns).join(marks, "node")
+            members = again.where(F.col("outside") <= CROWD).select(columns).unionByName(_split_by_bands(apart))
 
 
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
