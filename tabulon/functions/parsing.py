@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional decimal point
-# ("2646." and ".5" included). No exponent, no NaN or Infinity words.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# ("2646." and ".5" included). No exponent, no NaN or Infinity words. ``\\z`` is
+# the very end of the text; ``$`` would also match before a last line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,7 +34,7 @@ def decimal_number(c: str | Column) -> Column:
     the result can be filtered or averaged under ANSI mode.
     """
     trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.cast("double"))
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
 def split_fields(c: str | Column, sep: str = ",") -> Column:

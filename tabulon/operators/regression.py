@@ -15,6 +15,7 @@ stays inside code generation and works on streams as well.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -53,7 +54,8 @@ def linreg_fit(train: DataFrame, features: Sequence[str], label: str) -> LinearF
     """Least-squares fit of ``label`` on ``features`` with an intercept.
 
     Rows with a NULL in the label or any feature are left out. When the
-    features are collinear the minimum-norm solution is returned.
+    features are collinear the minimum-norm solution is returned. Without any
+    complete row there is nothing to fit: all terms are NaN, and predictions NULL.
     """
     feats = list(features)
     complete = train.select(label, *feats).dropna()
@@ -64,7 +66,7 @@ def linreg_fit(train: DataFrame, features: Sequence[str], label: str) -> LinearF
     aggs += [F.covar_pop(feats[i], label).alias(f"b{i}") for i in range(k)]
     row = complete.agg(*aggs).first()
     if not row["n"]:
-        raise ValueError("no complete rows to fit")
+        return LinearFit(tuple(feats), math.nan, (math.nan,) * k, 0)
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
@@ -91,6 +93,8 @@ def coefficient_table(spark: SparkSession, model: LinearFit, features: Sequence[
 
 def prediction_expr(model: LinearFit, features: Sequence[str] | None = None) -> Column:
     """``intercept + sum(w_i * x_i)`` with the fitted numbers as literals."""
+    if math.isnan(model.intercept):
+        return F.lit(None).cast("double")
     expr = F.lit(float(model.intercept))
     for name, w in zip(model.features, model.coefficients, strict=True):
         expr = expr + F.lit(float(w)) * F.col(name)

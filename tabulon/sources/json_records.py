@@ -17,8 +17,14 @@ from pyspark.sql import types as T
 
 from tabulon.functions.fence import computed_once
 
-_UNPARSED = "_unparsed_text"
 _WHITESPACE = " \t\n\r\f"
+# A value that is a number with a fraction or an exponent, and what stands
+# before it since the last such value; strings are stepped over.
+_FRACTION_HINT = r":\s*-?[0-9]+[.eE]"
+_FRACTION = (
+    r"""\G((?:[^"':]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"""
+    r"""|:(?!\s*-?[0-9]+[.eE]))*+:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"""
+)
 
 
 @dataclass(frozen=True)
@@ -30,38 +36,26 @@ class Parsed:
 
 
 def _text_schema(fields: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField(_UNPARSED, T.StringType())]
-    )
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 def _trimmed(text: Column) -> Column:
     return F.trim(text, F.lit(_WHITESPACE))
 
 
-def _parse(text: Column, fields: Sequence[str]) -> Column:
-    return F.from_json(
-        _trimmed(text),
-        _text_schema(fields),
-        {"allowSingleQuotes": "true", "columnNameOfCorruptRecord": _UNPARSED, "mode": "PERMISSIVE"},
-    )
+def _parse(text: Column, schema: T.StructType) -> Column:
+    """The objects in a text, as an array: one if the text is a single object."""
+    trimmed = _trimmed(text)
+    as_written = F.when(trimmed.rlike(_FRACTION_HINT), F.regexp_replace(trimmed, _FRACTION, '$1"$2"')).otherwise(trimmed)
+    text_only = all(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    listed = F.concat(F.lit("["), as_written if text_only else trimmed, F.lit("]"))
+    return F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "true"})
 
 
 def _is_object(parsed: Column, text: Column) -> Column:
     trimmed = _trimmed(text)
-    ok = parsed.isNotNull() & parsed[_UNPARSED].isNull() & trimmed.startswith("{") & trimmed.endswith("}")
-    return F.coalesce(ok, F.lit(False))
-
-
-def json_object_struct(text: Column, fields: Sequence[str]) -> tuple[Column, Column]:
-    """Parses ``text`` as one JSON object with all-text ``fields``.
-
-    Returns the parsed struct and a boolean column that is true only when the
-    whole text, ignoring surrounding white space, is a single JSON object.
-    """
-    parsed = _parse(text, fields)
-    return parsed, _is_object(parsed, text)
+    single = (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull()
+    return F.coalesce(single & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def parse_json_objects(
@@ -78,9 +72,9 @@ def parse_json_objects(
     Each line is parsed exactly once (see ``computed_once``), however many
     conditions and output columns use the parsed struct.
     """
-    parsed = computed_once(df.select(*keep, F.col(text_col), _parse(F.col(text_col), fields).alias("_j")))
+    parsed = computed_once(df.select(*keep, F.col(text_col), _parse(F.col(text_col), _text_schema(fields)).alias("_j")))
     staged = parsed.withColumn("_ok", _is_object(F.col("_j"), F.col(text_col)))
-    records = staged.filter("_ok").select(*keep, *[F.col("_j")[f].alias(f) for f in fields])
+    records = staged.filter("_ok").select(*keep, *[F.col("_j")[0][f].alias(f) for f in fields])
     rejects = staged.filter(~F.col("_ok")).select(*keep, F.col(text_col))
     return Parsed(records, rejects)
 
@@ -107,13 +101,7 @@ def parse_json_strings(
         schema = T.StructType([T.StructField(r["k"], T.StringType()) for r in keys.collect()])
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    full = T.StructType(list(schema.fields) + [T.StructField(_UNPARSED, T.StringType())])
-    parsed = F.from_json(
-        _trimmed(F.col(col)),
-        full,
-        {"allowSingleQuotes": "true", "columnNameOfCorruptRecord": _UNPARSED, "mode": "PERMISSIVE"},
-    )
-    staged = computed_once(df.select(*others, F.col(col), parsed.alias("_j")))
+    staged = computed_once(df.select(*others, F.col(col), _parse(F.col(col), schema).alias("_j")))
     return staged.filter(_is_object(F.col("_j"), F.col(col))).select(
-        *others, *[F.col("_j")[f.name].alias(f.name) for f in schema.fields]
+        *others, *[F.col("_j")[0][f.name].alias(f.name) for f in schema.fields]
     )

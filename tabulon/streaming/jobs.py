@@ -32,7 +32,7 @@ from tabulon.operators.regression import TERMS_SCHEMA, LinearFit, prediction_exp
 from tabulon.operators.relational import join_small
 from tabulon.plans import cars, flowers, fuel, hr
 from tabulon.streaming.runtime import (
-    DEFAULT_LATENESS,
+    landed_table,
     job_folder,
     latest_snapshot,
     line_stream,
@@ -84,6 +84,8 @@ ASSIGN_SCHEMA = T.StructType(
 SEX_COUNT_SCHEMA = T.StructType(
     [T.StructField("sexo", T.StringType()), T.StructField("n", T.LongType())]
 )
+# Files that a registered job takes into one micro-batch.
+FILES_PER_BATCH = 1000
 # Largest number of file names a car-stream batch filters its first-line
 # lookup by; beyond it the lookup reads every first line.
 MAX_NAMES_PER_BATCH = 10_000
@@ -102,7 +104,7 @@ def _lines(
     source_dir: str,
     pattern: str,
     max_files_per_trigger: int | None,
-    lateness: str,
+    lateness: str | None,
 ) -> DataFrame:
     stream = line_stream(spark, source_dir, pattern, max_files_per_trigger)
     return unique_lines(stream, lateness).select("file_name", "line_no", "line")
@@ -125,7 +127,7 @@ def start_staff_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Employee lines to typed rows (``records``) and bad lines
     (``quarantine``) under ``out_dir``."""
@@ -149,7 +151,7 @@ def start_fuel_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Fuel lines to numeric records (``records``) and unparseable data
     lines (``quarantine``) under ``out_dir``."""
@@ -168,14 +170,16 @@ def start_fuel_ingest(
 def staff_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``staff_lines`` to completion; returns the written rows."""
     out = job_folder(spark, "staff_ingest", f"{tables_dir}/staff_lines.parquet")
-    _run(start_staff_ingest(spark, tables_dir, out, "staff_lines.parquet"))
+    source, pattern = landed_table(spark, tables_dir, "staff_lines")
+    _run(start_staff_ingest(spark, source, out, pattern, max_files_per_trigger=FILES_PER_BATCH))
     return read_batches(spark, f"{out}/records", STAFF_SCHEMA)
 
 
 def fuel_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``fuel_lines`` to completion; returns the written records."""
     out = job_folder(spark, "fuel_ingest", f"{tables_dir}/fuel_lines.parquet")
-    _run(start_fuel_ingest(spark, tables_dir, out, "fuel_lines.parquet"))
+    source, pattern = landed_table(spark, tables_dir, "fuel_lines")
+    _run(start_fuel_ingest(spark, source, out, pattern, max_files_per_trigger=FILES_PER_BATCH))
     return read_batches(spark, f"{out}/records", FUEL_SCHEMA)
 
 
@@ -203,7 +207,7 @@ def start_fuel_score(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Scores fuel records with a fixed model as their lines land."""
     predict = prediction_expr(model, fuel.FEATURES)
@@ -224,7 +228,8 @@ def fuel_stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores them; returns the written predictions."""
     out = job_folder(spark, "fuel_score", f"{tables_dir}/fuel_lines.parquet")
     model = fuel_model(spark, tables_dir, f"{out}/model")
-    _run(start_fuel_score(spark, tables_dir, out, model, "fuel_lines.parquet"))
+    source, pattern = landed_table(spark, tables_dir, "fuel_lines")
+    _run(start_fuel_score(spark, source, out, model, pattern, max_files_per_trigger=FILES_PER_BATCH))
     return read_batches(spark, f"{out}/predictions", SCORE_SCHEMA)
 
 
@@ -254,7 +259,7 @@ def start_flower_classify(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Predicts the species of flower records with a fixed tree as their
     lines land."""
@@ -273,7 +278,8 @@ def flower_stream_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     them; returns the written predictions."""
     out = job_folder(spark, "flower_classify", f"{tables_dir}/flower_lines.parquet")
     model, labels = flower_model(spark, tables_dir, f"{out}/model")
-    _run(start_flower_classify(spark, tables_dir, out, model, labels, "flower_lines.parquet"))
+    source, pattern = landed_table(spark, tables_dir, "flower_lines")
+    _run(start_flower_classify(spark, source, out, model, labels, pattern, max_files_per_trigger=FILES_PER_BATCH))
     return read_batches(spark, f"{out}/predictions", CLASSIFY_SCHEMA)
 
 
@@ -302,7 +308,7 @@ def start_car_assign(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Assigns car lines to fixed segments as they land.
 
@@ -336,7 +342,8 @@ def car_stream_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the written assignments."""
     out = job_folder(spark, "car_assign", f"{tables_dir}/car_lines.parquet")
     model = segment_model(spark, tables_dir, f"{out}/model")
-    _run(start_car_assign(spark, tables_dir, out, model, "car_lines.parquet"))
+    source, pattern = landed_table(spark, tables_dir, "car_lines")
+    _run(start_car_assign(spark, source, out, model, pattern, max_files_per_trigger=FILES_PER_BATCH))
     return read_batches(spark, f"{out}/assignments", ASSIGN_SCHEMA)
 
 
@@ -351,7 +358,7 @@ def start_staff_count_by_sex(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Running count of employees per exact ``sexo`` value.
 
@@ -370,7 +377,8 @@ def start_staff_count_by_sex(
 def staff_stream_count_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams ``staff_lines`` to completion; returns the current counts."""
     out = job_folder(spark, "staff_count_by_sex", f"{tables_dir}/staff_lines.parquet")
-    _run(start_staff_count_by_sex(spark, tables_dir, out, "staff_lines.parquet"))
+    source, pattern = landed_table(spark, tables_dir, "staff_lines")
+    _run(start_staff_count_by_sex(spark, source, out, pattern, max_files_per_trigger=FILES_PER_BATCH))
     return latest_snapshot(spark, f"{out}/snapshots", SEX_COUNT_SCHEMA)
 
 
@@ -383,7 +391,7 @@ def start_department_report(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
     older_than: float = 30,
 ) -> StreamingQuery:
     """The department report kept up to date as employee lines land.
@@ -413,5 +421,6 @@ def department_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     the current report."""
     out = job_folder(spark, "department_report", f"{tables_dir}/staff_lines.parquet", f"{tables_dir}/dept_json.parquet")
     depts = hr.dept_records(spark, tables_dir)
-    _run(start_department_report(spark, tables_dir, out, depts, "staff_lines.parquet"))
+    source, pattern = landed_table(spark, tables_dir, "staff_lines")
+    _run(start_department_report(spark, source, out, depts, pattern, max_files_per_trigger=FILES_PER_BATCH))
     return latest_snapshot(spark, f"{out}/snapshots", REPORT_SCHEMA)

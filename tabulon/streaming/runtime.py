@@ -16,11 +16,6 @@ from tabulon import __version__
 from tabulon.session import shared_folder
 from tabulon.sources.landed import LINE_KEY, LINE_SCHEMA
 
-# How far behind the newest ``loaded_at`` a copy of a line may arrive and
-# still be recognised as a copy. Lines are expected in ``loaded_at`` order;
-# a copy of a file registered twice carries the same ``loaded_at``.
-DEFAULT_LATENESS = "2 days"
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -66,6 +61,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def landed_table(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern by which a stream reads a table, whether it is
+    one Parquet file or a folder of part files. Fails if there is neither."""
+    file = f"{name}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{file}")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (f"{tables_dir}/{file}", "*.parquet") if status.isDirectory() else (tables_dir, file)
+
+
 def line_stream(
     spark: SparkSession,
     source_dir: str,
@@ -80,12 +84,16 @@ def line_stream(
     return reader.parquet(source_dir)
 
 
-def unique_lines(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def unique_lines(lines: DataFrame, lateness: str | None = None) -> DataFrame:
     """Drops copies of a line (same file name and line number).
 
-    State per key is kept until the watermark on ``loaded_at`` passes it by
-    ``lateness``, so the state stays bounded however long the stream runs.
+    Every line is kept, however late its file lands; the state, one key per
+    line, is best held in RocksDB. A caller who knows that nothing lands later
+    than ``lateness`` behind the newest ``loaded_at`` can bound the state by
+    it; lines that are later still are then lost.
     """
+    if lateness is None:
+        return lines.dropDuplicates(list(LINE_KEY))
     return lines.withWatermark("loaded_at", lateness).dropDuplicatesWithinWatermark(list(LINE_KEY))
 
 

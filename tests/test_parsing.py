@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.parsing import decimal_number, without_trailing_cr
@@ -134,3 +135,31 @@ def test_no_python_evaluation_in_parsing_plans(spark):
     plan = parse_delimited(lines, [Field(0, "a"), Field(1, "b")]).records._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "ArrowEval" not in plan
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    """Made-up texts with line breaks of several kinds after a number."""
+    texts = ["60", "60\n", "60\r", "60\u0085", "60\u2028", " 60 "]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    read = [r["n"] for r in df.orderBy("i").select(decimal_number("t").alias("n")).collect()]
+    assert read == [60.0, None, None, None, None, 60.0]
+
+
+def test_a_line_is_one_json_object_with_numbers_as_written(spark):
+    """Made-up lines, some broken on purpose."""
+    lines = {
+        '{"v":60.50}': "60.50",
+        '{"v": 1E3, "o":"a: 2.5, b"}': "1E3",
+        '{"o":"it\'s: 1.5","v":0.00001}': "0.00001",
+        '{"v":7}': "7",
+        "{'v':'x'}": "x",
+        '{"v":"a"} {"v":"b"}': None,
+        '{"v":"a"},{"v":"b"}': None,
+        '{"v":"a"}}': None,
+        '{"v":"a"}]': None,
+        '{"v":"a"': None,
+    }
+    df = spark.createDataFrame([(line,) for line in lines], "line string").select("line", F.col("line").alias("id"))
+    parsed = parse_json_objects(df, "line", ["v"], ["id"])
+    assert {r["id"]: r["v"] for r in parsed.records.collect()} == {k: v for k, v in lines.items() if v}
+    assert {r["id"] for r in parsed.rejects.collect()} == {k for k, v in lines.items() if v is None}

@@ -17,9 +17,9 @@ CHUNKS = 6
 
 
 def _chunks(tables: str, table: str) -> list[pa.Table]:
-    """The table in ``loaded_at`` order, cut into pieces at file borders,
+    """The table with the newest files first, cut into pieces at file borders,
     plus a repeat of one piece (a file registered twice)."""
-    data = pq.read_table(os.path.join(tables, f"{table}.parquet")).sort_by([("loaded_at", "ascending"), ("file_name", "ascending"), ("line_no", "ascending")])
+    data = pq.read_table(os.path.join(tables, f"{table}.parquet")).sort_by([("loaded_at", "descending"), ("file_name", "ascending"), ("line_no", "ascending")])
     files = data.column("file_name").to_pylist()
     cuts, step = [0], max(1, len(files) // CHUNKS)
     for i in range(step, len(files), step):
@@ -126,3 +126,14 @@ def test_state_folder_changes_when_the_source_is_replaced(spark, scratch):
     os.utime(path, (1_800_000_000, 1_800_000_000))
     assert job_folder(spark, "job", path) != first
     assert job_folder(spark, "other", path) != job_folder(spark, "job", path)
+
+
+def test_a_table_in_part_files_is_streamed_whole(spark, tables, scratch):
+    spark.read.parquet(f"{tables}/fuel_lines.parquet").repartition(5).write.parquet(f"{scratch}/fuel_lines.parquet")
+    got, expected = jobs.fuel_stream_ingest(spark, scratch), fuel.fuel_records(spark, tables)
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_a_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="FileNotFound|does not exist"):
+        jobs.staff_stream_ingest(spark, scratch)
