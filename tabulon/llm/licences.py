@@ -48,9 +48,9 @@ def _bigrams(words: Column) -> Column:
 
 def _units(text: Column) -> Column:
     """Lines, and paragraphs of several lines."""
-    lines = F.split(text, "\n")
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.trim(p).contains("\n"))
-    return F.concat(lines, F.when(text.contains("\n\n") | text.contains("\n\r\n"), paragraphs).otherwise(F.array(text)))
+    lines, break_ = F.split(text, "\n"), F.lit("\n")
+    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.trim(p).contains(break_))
+    return F.concat(lines, F.when(text.contains(break_), paragraphs).otherwise(F.array().cast("array<string>")))
 
 
 def telling_words(sets: Sequence[Sequence[str]], least: float) -> list[str]:
