@@ -11,36 +11,6 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.parsing import decimal_number
 
-# Largest dimension side, in rows, that the joins here will broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Each task stops after ``max_rows + 1`` rows, so the check costs at most
-    that many rows per partition however large the table is.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    left: DataFrame,
-    right: DataFrame,
-    on,
-    how: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Joins ``left`` to a side expected to be small.
-
-    The right side is broadcast only after a row count proves it small;
-    otherwise the join is a shuffle join, where adaptive execution splits
-    skewed partitions of the left side.
-    """
-    if fits_in_rows(right, max_broadcast_rows):
-        right = F.broadcast(right)
-    return left.join(right, on, how)
-
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keeps the named columns in the given order; duplicate rows stay."""
@@ -66,25 +36,20 @@ def inner_equi_join(
     left_key: str,
     right_key: str,
     prefix: str = "right_",
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner join on ``left[left_key] == right[right_key]``, keeping all columns.
 
     Keys are compared exactly as stored. Rows with a NULL or unmatched key are
     dropped and repeated keys multiply. A right-hand column whose name is also
     on the left is renamed with ``prefix`` so the result stays selectable.
-    With ``max_broadcast_rows`` the right side is broadcast when it is proved
-    to be at most that many rows.
+    Spark broadcasts a side whose size in bytes allows it.
     """
     clash = set(left.columns)
     renamed = right.select(
         *[F.col(c).alias(prefix + c if c in clash else c) for c in right.columns]
     )
     rk = prefix + right_key if right_key in clash else right_key
-    cond = F.col(left_key) == renamed[rk]
-    if max_broadcast_rows is None:
-        return left.join(renamed, cond, "inner")
-    return join_small(left, renamed, cond, "inner", max_broadcast_rows)
+    return left.join(renamed, F.col(left_key) == renamed[rk], "inner")
 
 
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:

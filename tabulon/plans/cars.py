@@ -26,7 +26,7 @@ from tabulon.operators.features import standardize, zscore
 from tabulon.operators.staging import fit_input
 from tabulon.operators.stats import column_means, column_stddevs
 from tabulon.sources.json_records import Parsed
-from tabulon.sources.landed import clean_lines, drop_file_headers, read_table
+from tabulon.sources.landed import LINE_KEY, clean_lines, drop_file_headers, read_table
 
 INPUTS = ("doors", "body", "hp", "rpm", "mpg")
 # Field positions in a car line, and the words that give a 0.0 flag.
@@ -63,9 +63,13 @@ def parse_car_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> P
 
 
 def parse_cars(lines: DataFrame) -> Parsed:
-    """``parse_car_lines`` with copies of a line counted once."""
-    parsed = parse_car_lines(lines)
-    return Parsed(parsed.records.distinct(), parsed.rejects.distinct())
+    """``parse_car_lines`` with copies of a line counted once.
+
+    Copies go right after the headers and before parsing, so that both steps
+    share one shuffle where the headers are too many to broadcast.
+    """
+    data = drop_file_headers(clean_lines(lines.select("file_name", "line_no", "line"))).distinct()
+    return parse_delimited(data, CAR_FIELDS, min_fields=MIN_FIELDS)
 
 
 def car_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,11 +109,12 @@ class SegmentModel:
 def fit_segments(records: DataFrame, k: int = K, seed: int = SEED) -> SegmentModel:
     """Means and deviations in one pass, then k-means on the z-scores.
 
-    The five inputs are staged once for the many passes of the fit.
+    The five inputs are staged once for the many passes of the fit. They keep
+    their line's key, which fixes the order of the rows and with it the result.
     """
-    with fit_input(records.select(*INPUTS), "car-inputs") as staged:
+    with fit_input(records.select(*LINE_KEY, *INPUTS), "car-inputs", cached=False) as staged:
         z, stats = standardize(staged, INPUTS)
-        centers = kmeans_fit(z, INPUTS, k=k, seed=seed)
+        centers = kmeans_fit(z, INPUTS, k=k, seed=seed, keys=LINE_KEY)
     return SegmentModel(stats, centers)
 
 

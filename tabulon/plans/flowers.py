@@ -11,9 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.operators.classification import (
@@ -76,23 +75,28 @@ def flower_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_flowers(_lines(spark, tables_dir)).rejects
 
 
-def indexed_flowers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, StringIndexerModel]:
+def count_species(records: DataFrame) -> DataFrame:
+    """``species``, its ``n`` rows and its index ``indexed``: the most frequent
+    species is 0.0, and ties go by text. Only the counts are ordered."""
+    counts = group_count(records, ["species"])
+    place = F.row_number().over(Window.orderBy(F.col("n").desc(), "species")) - 1
+    return counts.select("species", place.cast("double").alias("indexed"), "n")
+
+
+def indexed_flowers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with ``indexed``, the species index over all records."""
-    return index_labels(flower_records(spark, tables_dir), "species", "indexed")
+    records = flower_records(spark, tables_dir)
+    return records.join(count_species(records).drop("n"), "species")
 
 
 def flower_species_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per species and its index (most frequent first, ties by text)."""
-    records = flower_records(spark, tables_dir)
-    counts = group_count(records, ["species"])
-    _, indexer = index_labels(records, "species", "indexed")
-    return indexer.transform(counts).select("species", "indexed", "n")
+    return count_species(flower_records(spark, tables_dir))
 
 
 def flower_index_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of the species index with each measurement."""
-    indexed, _ = indexed_flowers(spark, tables_dir)
-    return target_correlations(indexed, "indexed", MEASURES)
+    return target_correlations(indexed_flowers(spark, tables_dir), "indexed", MEASURES)
 
 
 def flower_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +107,7 @@ def flower_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flower_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Species index and ordered measurement list of every record."""
-    indexed, _ = indexed_flowers(spark, tables_dir)
-    return indexed.select(
+    return indexed_flowers(spark, tables_dir).select(
         "file_name", "line_no", F.col("indexed").alias("label"), feature_array(MEASURES).alias("features")
     )
 
@@ -113,20 +116,27 @@ def flower_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 class TreeRun:
     """One run of the classification job."""
 
-    model: DecisionTreeClassificationModel
+    model: DecisionTreeClassificationModel | None  # None without training records
     labels: list[str]
     scored: DataFrame  # every record with part, species and predicted
 
 
-def fit_tree(train: DataFrame) -> DecisionTreeClassificationModel:
-    """The depth-2 species tree over indexed training records."""
+def fit_tree(train: DataFrame) -> DecisionTreeClassificationModel | None:
+    """The depth-2 species tree over indexed training records; None without any."""
+    if train.isEmpty():
+        return None
     vectors = assemble_features(train, MEASURES).withColumnRenamed("indexed", "label")
     return tree_fit(vectors, max_depth=MAX_DEPTH, max_bins=MAX_BINS, seed=SPLIT_SEED)
 
 
-def predict_species(model: DecisionTreeClassificationModel, labels: list[str], df: DataFrame) -> DataFrame:
-    """Adds the tree's prediction, class shares and predicted species text."""
-    scored = tree_predict(model, assemble_features(df, MEASURES)).drop("features")
+def predict_species(model: DecisionTreeClassificationModel | None, labels: list[str], df: DataFrame) -> DataFrame:
+    """Adds the tree's ``prediction``, ``class_shares`` and ``predicted`` species
+    text; NULL where there is no tree."""
+    if model is None:
+        nothing = {"class_shares": "array<double>", "prediction": "double", "predicted": "string"}
+        return df.withColumns({c: F.lit(None).cast(kind) for c, kind in nothing.items()})
+    scored = tree_predict(model, assemble_features(df, MEASURES))
+    scored = scored.withColumn("class_shares", vector_to_array("probability")).drop("features", "rawPrediction", "probability")
     return decode_labels(scored, {"prediction": "predicted"}, labels)
 
 
@@ -154,10 +164,10 @@ def flower_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flower_tree_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of nodes and depth of the job's fitted tree."""
+    """Number of nodes and depth of the job's fitted tree; no row without one."""
     run = run_classification(spark, tables_dir)
-    nodes, depth = tree_size(run.model)
-    return spark.createDataFrame([(nodes, depth)], "num_nodes int, depth int")
+    sizes = [] if run.model is None else [tree_size(run.model)]
+    return spark.createDataFrame(sizes, "num_nodes int, depth int")
 
 
 def flower_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +193,8 @@ def flower_tree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(is_test, 1)).cast("double").alias("test_rows"),
         F.avg(hit).alias("accuracy"),
     ).unpivot([], ["train_rows", "test_rows", "accuracy"], "metric", "value")
-    nodes, depth = tree_size(run.model)
-    size = spark.createDataFrame([("num_nodes", float(nodes)), ("depth", float(depth))], "metric string, value double")
+    nodes, depth = (None, None) if run.model is None else map(float, tree_size(run.model))
+    size = spark.createDataFrame([("num_nodes", nodes), ("depth", depth)], "metric string, value double")
     return metrics.unionByName(size)
 
 
@@ -201,7 +211,7 @@ def flower_tree_predict_all(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name",
         "line_no",
         "species",
-        vector_to_array("probability").alias("class_shares"),
+        "class_shares",
         "prediction",
         "predicted",
     )

@@ -20,7 +20,7 @@ from tabulon.operators.relational import (
     group_avg_max,
     group_count,
     inner_equi_join,
-    join_small,
+    limit_rows,
     select_columns,
 )
 from tabulon.sources.json_records import Parsed, parse_json_objects
@@ -31,8 +31,6 @@ STAFF_FIELDS = ("deptid", "idade", "nome", "salario", "sexo")
 # The fields the per-department reports read.
 REPORT_FIELDS = ("deptid", "idade", "salario")
 DEPT_FIELDS = ("id", "nome")
-# Department dictionaries are small and fixed; broadcast them up to this size.
-DEPT_BROADCAST_ROWS = 1_000_000
 
 PRODUCT_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType(), False), T.StructField("nome", T.StringType(), False)]
@@ -79,6 +77,11 @@ def staff_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff_rows(spark, tables_dir)
 
 
+def staff_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 employee rows by file name and line number."""
+    return limit_rows(staff_records(spark, tables_dir), 20, ["file_name", "line_no"])
+
+
 def staff_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee lines that are not one JSON object, for the quarantine."""
     return parse_staff(read_table(spark, _table(tables_dir, "staff_lines"))).rejects
@@ -126,12 +129,11 @@ def staff_dept_max_age_numeric(spark: SparkSession, tables_dir: str) -> DataFram
 def staff_dept_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees with their department records, matched on exact id text.
 
-    The dictionary side is broadcast when proved small; an id on several
-    records gives one row per match.
+    An id on several records gives one row per match.
     """
     staff = staff_records(spark, tables_dir)
     depts = dept_records(spark, tables_dir)
-    return inner_equi_join(staff, depts, "deptid", "id", "right_", DEPT_BROADCAST_ROWS)
+    return inner_equi_join(staff, depts, "deptid", "id", "right_")
 
 
 def department_report_from(staff: DataFrame, depts: DataFrame, older_than: float = 30) -> DataFrame:
@@ -142,15 +144,12 @@ def department_report_from(staff: DataFrame, depts: DataFrame, older_than: float
     record repeats all its employees, which changes neither a mean nor a
     maximum. So the report is an aggregation with map-side partial
     aggregation (a department holding most employees costs no more than any
-    other) and a semi join on the dictionary's ids. With the dictionary
-    broadcast (it is proved small first) the semi join is a map-side filter
-    and no employee row is shuffled for it; beyond the bound it is a shuffle
-    join in which adaptive execution splits a crowded department.
+    other) and a semi join of one row per department with the dictionary's ids.
     """
     older = filter_greater_than(staff, "idade", older_than)
     per_dept = group_avg_max(older, ["deptid"], "salario", "idade")
     known = depts.select(F.col("id").alias("deptid")).filter(F.col("deptid").isNotNull())
-    return join_small(per_dept, known, "deptid", "left_semi", DEPT_BROADCAST_ROWS)
+    return per_dept.join(known, "deptid", "left_semi")
 
 
 def department_report(spark: SparkSession, tables_dir: str) -> DataFrame:

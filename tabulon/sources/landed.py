@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.parsing import without_trailing_cr
-from tabulon.operators.relational import fits_in_rows
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -63,11 +62,7 @@ def drop_header_lines(lines: DataFrame, header: str, line_col: str = "line") ->
 
 
 def drop_file_headers(
-    lines: DataFrame,
-    header_line_no: int = 1,
-    max_broadcast_files: int = 200_000,
-    first_lines: DataFrame | None = None,
-    max_header_texts: int = 10_000,
+    lines: DataFrame, header_line_no: int = 1, first_lines: DataFrame | None = None
 ) -> DataFrame:
     """Drops every line equal to its own file's first line.
 
@@ -75,18 +70,10 @@ def drop_file_headers(
     exports concatenated) is dropped too. ``first_lines`` supplies the
     headers from elsewhere (default: ``lines`` itself).
 
-    The check is an anti join on ``(file_name, line)`` against one header
-    row per file. Up to ``max_broadcast_files`` files (proved by a row
-    count) the header table is broadcast and the join is map-side. Beyond
-    that, shuffling every line would be the cost, so the work is split:
-    files share a handful of header texts, which become a literal set (at
-    most ``max_header_texts`` reach the driver); a line whose text is no
-    file's header is kept by a map-side filter, and only lines equal to some
-    header text, a few per file, are shuffled for the exact check. Keying
-    that check on the text as well as the file name spreads a very large
-    file over many partitions, and adaptive execution splits a partition
-    crowded by copies of one line. With too many distinct header texts
-    (files without a header) every line takes the shuffled check.
+    The check is an anti join on ``(file_name, line)`` against one header row
+    per file. Spark broadcasts the headers if they are small in bytes. If not,
+    the text in the key spreads a very large file over many partitions, and
+    adaptive execution splits one that is crowded by copies of a line.
     """
     source = lines if first_lines is None else first_lines
     headers = (
@@ -94,16 +81,5 @@ def drop_file_headers(
         .select(F.col("file_name").alias("h_file"), F.col("line").alias("header_line"))
         .distinct()
     )
-    exact = [F.col("file_name") == F.col("h_file"), F.col("line") == F.col("header_line")]
-    if fits_in_rows(headers, max_broadcast_files):
-        return lines.join(F.broadcast(headers), exact, "left_anti")
-    texts = [
-        r["header_line"]
-        for r in headers.select("header_line").distinct().limit(max_header_texts + 1).collect()
-    ]
-    if len(texts) > max_header_texts:
-        return lines.join(headers, exact, "left_anti")
-    is_header_text = F.col("line").isin(texts) if texts else F.lit(False)
-    plain = lines.filter(~F.coalesce(is_header_text, F.lit(False)))
-    candidates = lines.filter(is_header_text)
-    return plain.unionByName(candidates.join(headers, exact, "left_anti"))
+    own = (F.col("file_name") == F.col("h_file")) & (F.col("line") == F.col("header_line"))
+    return lines.join(headers, own, "left_anti")

@@ -1,8 +1,7 @@
 """The HR, fuel, flower and car jobs as Structured Streaming queries.
 
 Landed line files are read as they arrive. Copies of a line (a file
-registered twice) are dropped by keyed de-duplication with a watermark on
-``loaded_at``. Every micro-batch is written into its own ``batch_id``
+registered twice) are dropped by keyed de-duplication. Every micro-batch is written into its own ``batch_id``
 partition, so a batch replayed after a failure replaces its first attempt:
 with the checkpoint, a stop and restart neither loses nor repeats rows.
 Running aggregates write a complete snapshot per batch instead, and readers
@@ -29,14 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabulon.functions.parsing import decimal_number
 from tabulon.operators.regression import TERMS_SCHEMA, LinearFit, prediction_expr
-from tabulon.operators.relational import join_small
 from tabulon.plans import cars, flowers, fuel, hr
 from tabulon.streaming.runtime import (
-    landed_table,
+    finished_save,
     job_folder,
+    landed_table,
     latest_snapshot,
     line_stream,
-    path_exists,
+    new_save,
     read_batches,
     start_batches,
     unique_lines,
@@ -86,9 +85,6 @@ SEX_COUNT_SCHEMA = T.StructType(
 )
 # Files that a registered job takes into one micro-batch.
 FILES_PER_BATCH = 1000
-# Largest number of file names a car-stream batch filters its first-line
-# lookup by; beyond it the lookup reads every first line.
-MAX_NAMES_PER_BATCH = 10_000
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -187,14 +183,14 @@ def fuel_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuel_model(spark: SparkSession, tables_dir: str, model_dir: str) -> LinearFit:
-    """The fuel model saved at ``model_dir`` as ``(term, coefficient)`` rows,
+    """The fuel model saved under ``model_dir`` as ``(term, coefficient)`` rows,
     fitted over all fuel records of ``tables_dir`` the first time."""
-    if path_exists(spark, model_dir):
-        rows = spark.read.schema(TERMS_SCHEMA).parquet(model_dir).collect()
+    if saved := finished_save(spark, model_dir, "terms"):
+        rows = spark.read.schema(TERMS_SCHEMA).parquet(f"{saved}/terms").collect()
         by_term = {r["term"]: r["coefficient"] for r in rows}
         return LinearFit.from_terms([(t, by_term[t]) for t in ("intercept", *fuel.FEATURES)])
     model = fuel.fit_fuel_model(fuel.fuel_records(spark, tables_dir))
-    spark.createDataFrame(model.terms(), TERMS_SCHEMA).coalesce(1).write.parquet(model_dir)
+    spark.createDataFrame(model.terms(), TERMS_SCHEMA).coalesce(1).write.parquet(f"{new_save(model_dir)}/terms")
     return model
 
 
@@ -235,17 +231,19 @@ def fuel_stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flower_model(
     spark: SparkSession, tables_dir: str, model_dir: str
-) -> tuple[DecisionTreeClassificationModel, list[str]]:
-    """The species tree and label list saved at ``model_dir``, fitted as in
+) -> tuple[DecisionTreeClassificationModel | None, list[str]]:
+    """The species tree and label list saved under ``model_dir``, fitted as in
     the classification job (labels over all records, tree on the 70% part)
-    the first time."""
-    tree_dir, labels_dir = f"{model_dir}/tree", f"{model_dir}/labels"
-    if path_exists(spark, tree_dir) and path_exists(spark, labels_dir):
-        labels = [r["label"] for r in spark.read.parquet(labels_dir).orderBy("idx").collect()]
-        return DecisionTreeClassificationModel.load(tree_dir), labels
+    the first time. Without training records there is no tree to save."""
+    if saved := finished_save(spark, model_dir, "labels"):
+        labels = [r["label"] for r in spark.read.parquet(f"{saved}/labels").orderBy("idx").collect()]
+        return DecisionTreeClassificationModel.load(f"{saved}/tree"), labels
     run = flowers.run_classification(spark, tables_dir)
-    spark.createDataFrame(list(enumerate(run.labels)), "idx int, label string").coalesce(1).write.parquet(labels_dir)
-    run.model.write().save(tree_dir)
+    if run.model is not None:
+        saved = new_save(model_dir)
+        run.model.write().save(f"{saved}/tree")
+        labels = spark.createDataFrame(list(enumerate(run.labels)), "idx int, label string")
+        labels.coalesce(1).write.parquet(f"{saved}/labels")
     return run.model, run.labels
 
 
@@ -253,7 +251,7 @@ def start_flower_classify(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    model: DecisionTreeClassificationModel,
+    model: DecisionTreeClassificationModel | None,
     labels: list[str],
     pattern: str = "*.parquet",
     available_now: bool = True,
@@ -284,10 +282,10 @@ def flower_stream_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_model(spark: SparkSession, tables_dir: str, model_dir: str) -> cars.SegmentModel:
-    """Means, deviations and centres saved at ``model_dir``, fitted over all
+    """Means, deviations and centres saved under ``model_dir``, fitted over all
     car records of ``tables_dir`` the first time."""
-    if path_exists(spark, model_dir):
-        row = spark.read.parquet(model_dir).first()
+    if saved := finished_save(spark, model_dir, "segments"):
+        row = spark.read.parquet(f"{saved}/segments").first()
         stats = {s["feature"]: (s["mean"], s["stddev"]) for s in row["stats"]}
         return cars.SegmentModel(stats, [list(c) for c in row["centers"]])
     model = cars.fit_segments(cars.car_features(spark, tables_dir))
@@ -295,7 +293,7 @@ def segment_model(spark: SparkSession, tables_dir: str, model_dir: str) -> cars.
     spark.createDataFrame(
         [(stats, model.centers)],
         "stats array<struct<feature:string, mean:double, stddev:double>>, centers array<array<double>>",
-    ).coalesce(1).write.parquet(model_dir)
+    ).coalesce(1).write.parquet(f"{new_save(model_dir)}/segments")
     return model
 
 
@@ -312,23 +310,22 @@ def start_car_assign(
 ) -> StreamingQuery:
     """Assigns car lines to fixed segments as they land.
 
-    A file's first line is its header. First lines are kept in their own
-    table as they arrive, one small file per batch sorted by file name. A
-    batch reads them filtered to the file names it holds; the filter is
-    pushed into the Parquet scan, whose min/max statistics skip the files of
-    unrelated batches. It then drops lines equal to their file's first line.
+    A file's first line is its header, and lines equal to it are dropped. So
+    a file's lines wait in ``waiting`` until its first line is there. Both the
+    first lines seen so far, one small row per file, and the waiting lines are
+    written as a snapshot per batch, and the next batch starts from these.
     """
-    firsts_dir = f"{out_dir}/first_lines"
+    firsts_dir, waiting_dir = f"{out_dir}/first_lines", f"{out_dir}/waiting"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        firsts_now = batch.filter(F.col("line_no") == 1).select("file_name", "line_no", "line")
-        write_batch(firsts_now.repartition(1).sortWithinPartitions("file_name"), firsts_dir, batch_id)
-        names = [r[0] for r in batch.select("file_name").distinct().limit(MAX_NAMES_PER_BATCH + 1).collect()]
-        firsts = read_batches(spark, firsts_dir, REJECT_SCHEMA)
-        if len(names) <= MAX_NAMES_PER_BATCH:
-            firsts = firsts.filter(F.col("file_name").isin(names))
-        records = cars.parse_car_lines(batch, firsts).records
+        firsts = latest_snapshot(spark, firsts_dir, REJECT_SCHEMA, before=batch_id)
+        write_batch(firsts.unionByName(batch.filter(F.col("line_no") == 1)), firsts_dir, batch_id)
+        firsts = latest_snapshot(spark, firsts_dir, REJECT_SCHEMA)
+        lines = latest_snapshot(spark, waiting_dir, REJECT_SCHEMA, before=batch_id).unionByName(batch)
+        known = firsts.select("file_name")
+        write_batch(lines.join(known, "file_name", "left_anti"), waiting_dir, batch_id)
+        records = cars.parse_car_lines(lines.join(known, "file_name", "left_semi"), firsts).records
         assigned = cars.assign_segments(records, model)
         write_batch(assigned.select("file_name", "line_no", "cluster"), f"{out_dir}/assignments", batch_id)
         batch.unpersist()
@@ -337,6 +334,14 @@ def start_car_assign(
     return start_batches(lines, handle, f"{out_dir}/_checkpoint", available_now, processing_time)
 
 
+def car_assignments(spark: SparkSession, out_dir: str, model: cars.SegmentModel) -> DataFrame:
+    """The segments written by ``start_car_assign``, and those of the lines
+    that still wait: as long as a file has no first line, it has no header."""
+    waiting = cars.parse_car_lines(latest_snapshot(spark, f"{out_dir}/waiting", REJECT_SCHEMA)).records
+    assigned = cars.assign_segments(waiting, model).select("file_name", "line_no", "cluster")
+    return read_batches(spark, f"{out_dir}/assignments", ASSIGN_SCHEMA).unionByName(assigned)
+
+
 def car_stream_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the segments, then streams ``car_lines`` and assigns them;
     returns the written assignments."""
@@ -344,7 +349,7 @@ def car_stream_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = segment_model(spark, tables_dir, f"{out}/model")
     source, pattern = landed_table(spark, tables_dir, "car_lines")
     _run(start_car_assign(spark, source, out, model, pattern, max_files_per_trigger=FILES_PER_BATCH))
-    return read_batches(spark, f"{out}/assignments", ASSIGN_SCHEMA)
+    return car_assignments(spark, out, model)
 
 
 # ------------------------------------------------------- running aggregates
@@ -397,7 +402,7 @@ def start_department_report(
     """The department report kept up to date as employee lines land.
 
     Employees older than ``older_than`` in a known department (a semi join
-    with the fixed dictionary, broadcast when proved small) are aggregated
+    with the fixed dictionary) are aggregated
     per department in streaming state; each batch writes a complete
     snapshot of the report under ``out_dir``.
     """
@@ -405,7 +410,7 @@ def start_department_report(
     staff = hr.parse_staff_lines(lines).records
     older = staff.filter(decimal_number("idade") > F.lit(float(older_than)))
     known = departments.select(F.col("id").alias("deptid")).filter(F.col("deptid").isNotNull()).distinct()
-    matched = join_small(older, known, "deptid", "left_semi", hr.DEPT_BROADCAST_ROWS)
+    matched = older.join(known, "deptid", "left_semi")
     report = matched.groupBy("deptid").agg(
         F.avg(decimal_number("salario")).alias("avg_salary"), F.max("idade").alias("max_age")
     )

@@ -6,6 +6,7 @@ written so that a replayed batch replaces itself instead of adding rows.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,11 +117,30 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     )
 
 
-def latest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+def finished_save(spark: SparkSession, folder: str, last: str) -> str | None:
+    """A subfolder of ``folder`` in which the table ``last`` was written to its
+    end, or None. Each attempt to save a model has a subfolder of its own and
+    writes ``last`` at the end, so one that died halfway is never read."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts = sorted(s.getPath().toString() for s in fs.listStatus(root)) if fs.exists(root) else []
+    return next((a for a in attempts if path_exists(spark, f"{a}/{last}/_SUCCESS")), None)
+
+
+def new_save(folder: str) -> str:
+    """The subfolder of ``folder`` for a new attempt to save a model."""
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+def latest_snapshot(
+    spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
     """The newest complete snapshot written by ``write_batch`` under
     ``table_dir``: only that one ``batch_id`` partition is read, found by
     listing the partition folders, so reading stays as small as one
-    snapshot however many batches ran."""
+    snapshot however many batches ran. With ``before``, only snapshots of
+    earlier batches count, so a replayed batch starts from what it saw first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -131,7 +151,7 @@ def latest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -
             if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
                 done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 batch = int(name.split("=", 1)[1])
-                if fs.exists(done) and (newest is None or batch > newest):
+                if fs.exists(done) and (newest is None or batch > newest) and (before is None or batch < before):
                     newest = batch
     if newest is None:
         return spark.createDataFrame([], schema)

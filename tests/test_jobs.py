@@ -163,3 +163,34 @@ def test_products_checked_fails_on_a_null_name(spark, data_root):
         pytest.skip("the dirty copy has no NULL product name")
     with pytest.raises(Exception, match="nome"):
         hr.products_checked(spark, odd).collect()
+
+
+def test_tables_without_records_give_empty_results(spark, scratch):
+    header = [("a.csv", 1, "SepalLength,SepalWidth,PetalLength,PetalWidth,Species")]
+    lines = spark.createDataFrame(header, "file_name string, line_no int, line string")
+    lines.write.parquet(f"{scratch}/flower_lines.parquet")
+    for job in (flowers.flower_tree, flowers.flower_tree_predict_all, flowers.flower_confusion_matrix, flowers.flower_tree_size, flowers.flower_species_counts):
+        assert job(spark, scratch).collect() == []
+    assert flowers.flower_accuracy(spark, scratch).collect() == [(None,)]
+
+
+def test_segments_do_not_depend_on_partitions(spark, tables):
+    records = cars.car_features(spark, tables).persist()
+    fits = [cars.fit_segments(records.repartition(n)).centers for n in (3, 16)]
+    for a, b in zip(*fits, strict=True):
+        assert a == pytest.approx(b, rel=1e-9)
+
+
+def test_every_flower_gets_the_largest_share_of_its_leaf(spark, tables):
+    labels = {r["indexed"]: r["species"] for r in flowers.flower_species_counts(spark, tables).collect()}
+    rows = flowers.flower_tree_predict_all(spark, tables).collect()
+    assert len(rows) == flowers.flower_records(spark, tables).count()
+    for r in rows:
+        assert sum(r["class_shares"]) == pytest.approx(1)
+        assert r["prediction"] == r["class_shares"].index(max(r["class_shares"]))
+        assert r["predicted"] == labels[r["prediction"]]
+
+
+def test_the_staff_preview_is_the_head_of_the_records(spark, tables):
+    records = sorted(hr.staff_records(spark, tables).collect(), key=lambda r: (r["file_name"], r["line_no"]))
+    assert hr.staff_preview(spark, tables).collect() == records[:20]

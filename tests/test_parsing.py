@@ -80,9 +80,8 @@ def test_file_headers_drop_only_copies_of_each_files_first_line(spark):
         "file_name string, line_no int, line string",
     )
     expected = [("a", 2), ("a", 4), ("b", 2), ("c", 2)]
-    for bound, texts in ((100, 100), (1, 100), (1, 1)):
-        out = drop_file_headers(lines, max_broadcast_files=bound, max_header_texts=texts)
-        assert sorted((r["file_name"], r["line_no"]) for r in out.collect()) == expected
+    out = drop_file_headers(lines)
+    assert sorted((r["file_name"], r["line_no"]) for r in out.collect()) == expected
 
 
 def test_parse_delimited_short_extra_and_bad_fields(spark):

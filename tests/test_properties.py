@@ -185,4 +185,4 @@ def test_each_line_is_parsed_once(spark, tables):
     plan = hr.staff_records(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     report = hr.department_report(spark, tables)._jdf.queryExecution().executedPlan().toString()
-    assert report.count("from_json(StructField(deptid") == 1
+    assert report.count("from_json(ArrayType(StructType(StructField(deptid") == 1

@@ -6,7 +6,6 @@ from tabulon.operators.relational import (
     count_rows,
     filter_equals,
     filter_greater_than,
-    fits_in_rows,
     group_avg_max,
     group_count,
     inner_equi_join,
@@ -42,10 +41,9 @@ def test_group_count_keeps_null_and_case(spark):
 def test_join_drops_unmatched_and_null_keys_and_repeats_matches(spark):
     staff = spark.createDataFrame([(1, "a", "10"), (2, "b", "20"), (3, "c", None), (4, "d", " 10")], "k int, name string, dept string")
     depts = spark.createDataFrame([("10", "X"), ("10", "Y"), ("30", "Z")], "id string, name string")
-    for bound in (None, 10, 1):
-        out = inner_equi_join(staff, depts, "dept", "id", max_broadcast_rows=bound)
-        assert out.columns == ["k", "name", "dept", "id", "right_name"]
-        assert sorted((r["k"], r["right_name"]) for r in out.collect()) == [(1, "X"), (1, "Y")]
+    out = inner_equi_join(staff, depts, "dept", "id")
+    assert out.columns == ["k", "name", "dept", "id", "right_name"]
+    assert sorted((r["k"], r["right_name"]) for r in out.collect()) == [(1, "X"), (1, "Y")]
 
 
 def test_report_counts_a_repeated_department_record_without_changing_results(spark):
@@ -66,7 +64,6 @@ def test_small_helpers(spark):
     assert count_rows(df).first()["n"] == 10
     assert select_columns(df, ["v", "k"]).columns == ["v", "k"]
     assert [r["k"] for r in limit_rows(df, 3, ["k"]).collect()] == [0, 1, 2]
-    assert fits_in_rows(df, 10) and not fits_in_rows(df, 9)
 
 
 def test_department_report_plan_has_no_cartesian_product(spark, tables):

@@ -137,3 +137,24 @@ def test_a_table_in_part_files_is_streamed_whole(spark, tables, scratch):
 def test_a_missing_table_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="FileNotFound|does not exist"):
         jobs.staff_stream_ingest(spark, scratch)
+
+
+def test_car_lines_wait_for_the_first_line_of_their_file(spark, tables, scratch):
+    data = pq.read_table(os.path.join(tables, "car_lines.parquet")).sort_by([("line_no", "descending")])
+    os.makedirs(f"{scratch}/landing")
+    third = len(data) // 3 + 1
+    _land(f"{scratch}/landing", [data.slice(i * third, third) for i in range(3)], 0)
+    records = cars.car_features(spark, tables)
+    model = cars.fit_segments(records)
+    jobs._run(jobs.start_car_assign(spark, f"{scratch}/landing", f"{scratch}/out", model, max_files_per_trigger=1))
+    got = _rows(jobs.car_assignments(spark, f"{scratch}/out", model), ["file_name", "line_no", "cluster"])
+    assert got == _rows(cars.assign_segments(records, model), ["file_name", "line_no", "cluster"])
+
+
+def test_a_half_written_model_is_not_used(spark, tables, scratch):
+    # A made-up leftover: the tree's folder is there, the labels never came.
+    os.makedirs(f"{scratch}/model/attempt/tree/metadata")
+    os.makedirs(f"{scratch}/model/attempt/labels")
+    first, labels = jobs.flower_model(spark, tables, f"{scratch}/model")
+    again, same = jobs.flower_model(spark, tables, f"{scratch}/model")
+    assert labels == same and first.toDebugString.split("\n")[1:] == again.toDebugString.split("\n")[1:]
