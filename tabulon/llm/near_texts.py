@@ -13,8 +13,10 @@ threshold are confirmed on their full shingle sets.
 Texts with equal sets are one node throughout. In a band that few nodes share
 all pairs are candidates. Where many share it, each is compared with one of
 them, and after that only pairs from different groups matter. Where these are
-still many, the band is split by a second band of registers, and so on, so no
-pair is given up for a band's size.
+still many, their texts are joined exactly, on the rarest shingles of each set:
+two sets above the threshold have one of these in common (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). So no pair is
+given up for a band's size.
 """
 
 from __future__ import annotations
@@ -40,8 +42,10 @@ BAND = 5
 BANDS = BUCKETS // BAND
 #: A band gives all pairs of different groups if up to so many nodes are outside one group.
 CROWD = 24
-#: A crowded band is split by each of so many bands after it.
-REACH = 3
+#: About so many texts show which shingles are common, and so many shingles are remembered as such.
+SAMPLE, COMMON = 20_000, 1 << 18
+#: Nodes that share a rare shingle are compared in tiles of about so many.
+TILE = 2_000
 #: A candidate is dropped if its estimate is so many standard errors too low.
 ERRORS = 5.0
 
@@ -148,18 +152,24 @@ def _band(number: int) -> Column:
     return F.substring("registers", 2 * BAND * number + 1, 2 * BAND)
 
 
-def _split_by_bands(nodes: DataFrame) -> DataFrame:
-    """Each node in the next ``REACH`` bands after its ``band``: ``bucket``, ``band`` and ``node``.
+def _in_bands(nodes: DataFrame) -> DataFrame:
+    """Each node in all bands: ``bucket`` and ``node``."""
+    return nodes.select(F.explode(F.array(*(F.xxhash64(F.lit(i), _band(i)) for i in range(BANDS)))).alias("bucket"), "node")
 
-    ``nodes`` has the ``bucket`` and ``band`` to split, or 0 and -1 at first, which gives all bands.
-    """
-    bands = F.array(
-        *(
-            F.when((F.col("band") < 0) | F.col("band").between(i - REACH, i - 1), F.struct(F.xxhash64("bucket", F.lit(i), _band(i)).alias("bucket"), F.lit(i).alias("band")))
-            for i in range(BANDS)
-        )
-    )
-    return nodes.select("node", F.explode(F.array_compact(bands)).alias("_in")).select("node", "_in.bucket", "_in.band")
+
+def rarest_first(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``shingles`` by their count, then by value; ``common`` is sorted, and what it lacks counts as 0."""
+    if not len(common):
+        return np.sort(shingles)
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    return shingles[np.lexsort((shingles, np.where(common[at] == shingles, counts[at], 0)))]
+
+
+def prefix_lengths(count: int, percent: int) -> tuple[int, int]:
+    """Of a set of ``count`` shingles in a common order, how many of the first
+    can be the first one shared with a set alike: one of any size, and one at
+    least as large."""
+    return count - -(-percent * count // 100) + 1, count - -(-2 * percent * count // (100 + percent)) + 1
 
 
 class NearTexts:
@@ -205,39 +215,106 @@ class NearTexts:
     def _judged(self, members: DataFrame, found: DataFrame | None) -> DataFrame:
         """The members of buckets that hold several components. ``pivot`` is a
         random member, and ``outside`` counts those not in its component."""
-        if found is not None:
-            members = members.join(found, "node", "left")
-        component = F.coalesce("component", "node") if found is not None else F.col("node")
-        members = members.select("bucket", "band", "node", component.alias("component"))
+        members = self._with_components(members.select("bucket", "node"), found)
         drawn = F.min(F.struct(F.xxhash64("node").alias("draw"), "node", "component")).alias("pivot")
         members = members.join(members.groupBy("bucket").agg(drawn), "bucket")
         outside = F.count_if(F.col("component") != F.col("pivot.component"))
         counts = members.groupBy("bucket").agg(outside.alias("outside")).where("outside > 0")
         return members.join(counts, "bucket")
 
+    def _with_components(self, members: DataFrame, found: DataFrame | None) -> DataFrame:
+        if found is None:
+            return members.withColumn("component", F.col("node"))
+        return members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def _joined(self, pairs: DataFrame, found: DataFrame | None) -> DataFrame:
+        """The components after the links among ``pairs`` are added to ``found``."""
+        new = self.confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        if found is not None:
+            new = new.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return components(new, self.work)
+
+    def _rare_shingles(self, nodes: DataFrame) -> DataFrame:
+        """The shingles that ``nodes`` may share first with a set alike, where several do.
+
+        ``bucket`` is the shingle, ``node`` has ``size`` shingles, and ``left``
+        of them from this one on. ``leads`` tells whether a set at least as
+        large may share it first; of two sets alike, the smaller one's does.
+        """
+        size, percent = self.size, self.percent
+        texts = self.work.stage(self.texts.join(bounded(nodes), "node", "left_semi").dropDuplicates(["node"]))
+
+        def all_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            hashes = WordHashes()
+            for batch in batches:
+                for text in batch["text"]:
+                    yield pd.DataFrame({"shingle": shingle_hashes(words_of(text), size, hashes).view(np.int64)})
+
+        # Any common order is exact; a sample only has to tell the common shingles from the rest.
+        drawn = texts.where(F.pmod(F.xxhash64("node"), F.lit(1 + texts.count() // SAMPLE)) == 0)
+        counted = drawn.select("text").mapInPandas(all_shingles, "shingle long").groupBy("shingle").count().where("count > 1")
+        table = counted.orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
+        common, counts = table["shingle"].to_numpy().view(np.uint64), table["count"].to_numpy()
+        order = np.argsort(common)
+        shared = texts.sparkSession.sparkContext.broadcast((common[order], counts[order]))
+
+        def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            hashes = WordHashes()
+            for batch in batches:
+                for node, text in zip(batch["node"], batch["text"], strict=True):
+                    found = rarest_first(shingle_hashes(words_of(text), size, hashes), *shared.value)
+                    reach, lead = prefix_lengths(len(found), percent)
+                    place = np.arange(reach)
+                    yield pd.DataFrame({"bucket": found[:reach].view(np.int64), "node": node, "size": len(found), "left": len(found) - place, "leads": place < lead})
+
+        kind = texts.schema["node"].dataType.simpleString()
+        rows = self.work.stage(texts.select("node", "text").mapInPandas(first_shingles, f"bucket long, node {kind}, size long, left long, leads boolean"))
+        self.work.discard(texts)
+        pivot = F.min(F.struct(F.xxhash64("node").alias("draw"), "node")).alias("pivot")
+        several = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.max("leads").alias("_led"), pivot).where("members > 1 and _led")
+        shared_rows = self.work.stage(rows.join(several.drop("_led"), "bucket"))
+        self.work.discard(rows)
+        return shared_rows
+
+    def _across(self, members: DataFrame, found: DataFrame) -> DataFrame:
+        """All pairs from different components that can be alike and share the bucket's shingle first."""
+        members = self.work.stage(self._with_components(members.drop("pivot"), found))
+        mixed = members.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+        members = members.join(mixed.select("bucket"), "bucket", "left_semi")
+        tiles = F.ceil(F.col("members") / TILE).cast("int")
+        left = members.select("bucket", F.pmod(F.xxhash64("node"), tiles).cast("int").alias("tile"), *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "left", "component")))
+        right = members.where("leads").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        right = right.select("bucket", "tile", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "left", "component")))
+        # The sets share at most what is left of either, and must share this part of their sizes.
+        enough = F.least("left_a", "left_b") * (100 + self.percent) >= (F.col("size_a") + F.col("size_b")) * self.percent
+        apart = (F.col("component_a") != F.col("component_b")) & (F.col("size_a") >= F.col("size_b"))
+        pairs = left.alias("l").join(right.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.tile") == F.col("r.tile")) & apart & enough)
+        return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
     def groups(self) -> DataFrame:
         """``node`` and ``component`` of all nodes that are linked to a smaller one."""
-        marks = self.classes.select("node", "registers")
-        members, found = _split_by_bands(marks.withColumns({"bucket": F.lit(0).cast("long"), "band": F.lit(-1)})), None
-        while True:
-            judged = self.work.stage(self._judged(members, found))
+
+        def pairs_of_few(judged: DataFrame) -> DataFrame:
             few = judged.where(F.col("outside") <= CROWD)
             outsiders = few.where("component != pivot.component").select("bucket", F.col("node").alias("b"), F.col("component").alias("_other"))
-            pairs = few.join(outsiders, "bucket").where("component != _other").select(F.col("node").alias("a"), "b")
-            crowded = judged.where(F.col("outside") > CROWD)
-            stars = crowded.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).where("a != b")
-            pairs = pairs.unionByName(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            new = self.confirmed(pairs)
-            if found is not None:
-                new = new.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-            found = components(new, self.work)
-            if crowded.isEmpty():
-                return found
-            # What the pivot has brought together is settled as it is; only the rest is split.
-            again = self._judged(crowded.select("bucket", "band", "node"), found)
-            columns = ["node", "bucket", "band"]
-            apart = again.where(F.col("outside") > CROWD).select(columns).join(marks, "node")
-            members = again.where(F.col("outside") <= CROWD).select(columns).unionByName(_split_by_bands(apart))
+            return few.join(outsiders, "bucket").where("component != _other").select(F.col("node").alias("a"), "b")
+
+        def stars(members: DataFrame) -> DataFrame:
+            return members.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).where("a != b")
+
+        judged = self.work.stage(self._judged(_in_bands(self.classes), None))
+        crowded = judged.where(F.col("outside") > CROWD)
+        found = self._joined(pairs_of_few(judged).unionByName(stars(crowded)), None)
+        if crowded.isEmpty():
+            return found
+        # What the pivot has brought together is settled as it is; only the rest is compared further.
+        judged = self.work.stage(self._judged(crowded, found))
+        apart = self.work.stage(judged.where(F.col("outside") > CROWD).select("node").distinct())
+        if apart.isEmpty():
+            return self._joined(pairs_of_few(judged), found)
+        members = self._rare_shingles(apart)
+        found = self._joined(pairs_of_few(judged).unionByName(stars(members)), found)
+        return self._joined(self._across(members, found), found)
 
 
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -98,6 +98,14 @@ def test_crowded_bands_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_pairs_just_above_the_threshold_among_many_just_below(spark):
+    """All texts share a passage and are 82 % alike; those of a pair are 86 % alike."""
+    passage = " ".join(f"p{n}" for n in range(300))
+    rows = [(i, " ".join([passage, *(f"both{i // 2}x{n}" for n in range(8)), *(f"own{i}x{n}" for n in range(24))])) for i in range(400)]
+    found = near_texts.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL", 8)
     monkeypatch.setattr(near_vectors, "TILE", 16)
