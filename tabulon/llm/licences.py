@@ -1,17 +1,20 @@
 """Licence notices in texts, by word bigrams, in SQL expressions alone.
 
-Every line and every paragraph of a text is normalised to lower-case words
-and compared with licence templates by the Dice coefficient of their sets of
-word bigrams. Two sets can only be alike if they are of similar size, so most
-templates are ruled out by size, before any comparison. Lines without any word
-that a notice must have are not compared at all; such a word is recognised in
-lower case, with a capital first letter, or in capitals.
+A text is normalised to lower-case words, and parts of it are compared with
+licence templates by the Dice coefficient of their sets of word bigrams. The
+parts are its paragraphs, lines and sentences, and, as a notice may stand
+anywhere in a longer line, windows of each template's length. A text like a
+template shares one of a few telling words with it, so windows are laid only
+where such a word comes to lie in its place. Of parts that overlap, the one
+most like a template counts. Paragraphs without any telling word are not
+compared at all; such a word is recognised in lower case, with a capital first
+letter, or in capitals.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,10 +37,25 @@ TEMPLATES = (
 )
 
 
+#: Stand between the words of a text where a line and where a sentence ends.
+LINE_END, SENTENCE_END = "\n", "\f"
+
+
 def _words(text: Column) -> Column:
-    """The words of a text, A-Z in lower case."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.split(F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")), " ")
+    """The words of a text, A-Z in lower case, with the marks of its line and sentence ends."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ\f", "abcdefghijklmnopqrstuvwxyz ")
+    marked = F.regexp_replace(lower, r"[.!?]+(?=[^\S\n])", SENTENCE_END)
+    spaced = F.regexp_replace(F.regexp_replace(marked, r"[^\p{L}\p{N}\n\f]+", " "), r"([\n\f])", " $1 ")
+    return F.filter(F.split(spaced, " "), lambda w: w != "")
+
+
+def _is_mark(word: Column) -> Column:
+    return word.isin(LINE_END, SENTENCE_END)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _bigrams(words: Column) -> Column:
@@ -46,11 +64,29 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.when(F.size(words) > 1, F.filter(pairs, lambda p: p.isNotNull())).otherwise(words))
 
 
-def _units(text: Column) -> Column:
-    """Lines, and paragraphs of several lines."""
-    lines, break_ = F.split(text, "\n"), F.lit("\n")
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.trim(p).contains(break_))
-    return F.concat(lines, F.when(text.contains(break_), paragraphs).otherwise(F.array().cast("array<string>")))
+def _parts(marked: Column, words: Column) -> Column:
+    """``start`` and ``size`` of the whole, its lines and its sentences in ``words``, which are ``marked`` without its marks."""
+    marks = F.filter(F.transform(marked, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda m: _is_mark(m["word"]))
+    cuts = F.transform(marks, lambda m, i: F.struct(m["word"].alias("word"), (m["at"] - i).alias("at")))
+
+    def between(ends: Column) -> Column:
+        bounds = F.concat(F.array(F.lit(0)), F.transform(ends, lambda c: c["at"]), F.array(F.size(words)))
+        return _with(bounds, lambda b: F.zip_with(F.slice(b, 1, F.size(b) - 1), F.slice(b, 2, F.size(b)), lambda i, j: F.struct(i.alias("start"), (j - i).alias("size"))))
+
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.size(words).alias("size")))
+    return _with(cuts, lambda c: F.array_distinct(F.concat(whole, between(F.filter(c, lambda x: x["word"] == LINE_END)), between(c))))
+
+
+def _apart(found: Column) -> Column:
+    """Of notices that overlap, the best one; in the order of the text."""
+
+    def add(kept: Column, new: Column) -> Column:
+        overlaps = F.exists(kept, lambda k: (k["start"] < new["start"] + new["size"]) & (new["start"] < k["start"] + k["size"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(new)))
+
+    best_first = _with(F.sort_array(found, asc=False), lambda f: F.aggregate(f, F.slice(f, 1, 0), add))
+    in_order = F.array_sort(F.transform(best_first, lambda n: F.struct(n["start"].alias("start"), n["score"].alias("score"), n["licence"].alias("licence"))))
+    return F.transform(in_order, lambda n: F.struct(n["score"].alias("score"), n["licence"].alias("licence")))
 
 
 def telling_words(sets: Sequence[Sequence[str]], least: float) -> list[str]:
@@ -77,42 +113,57 @@ def telling_words(sets: Sequence[Sequence[str]], least: float) -> list[str]:
 
 
 def find_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key`` and ``notices``, the lines and paragraphs
+    """One row per document: ``key`` and ``notices``, the parts of the text
     that are alike a template to ``least`` or more, in order, each with the
     ``score`` and ``licence`` of the template that it is most like.
 
     A null or empty text has no notices. Repeated rows are each reported.
     """
     notices = F.array(*(F.lit(notice) for _, notice in templates)).cast("array<string>")
-    sets = docs.sparkSession.range(1).select(F.transform(F.transform(notices, _words), _bigrams)).first()[0]
-    known = [(name, own) for (name, _), own in zip(templates, sets, strict=True)]
-    if not known:
+    plain = F.transform(notices, lambda n: F.filter(_words(n), lambda w: ~_is_mark(w)))
+    worded, sets = docs.sparkSession.range(1).select(plain, F.transform(plain, _bigrams)).first()
+    if not sets:
         return docs.select(key, F.expr("cast(array() as array<struct<score: double, licence: string>>)").alias("notices"))
-    fewest = min(len(own) for _, own in known) * least / (2 - least)
-    most = max(len(own) for _, own in known) * (2 - least) / least
-
-    def nearest(bigrams: Column) -> Column:
-        """The best template of similar size; null if there is none."""
-        size = F.size(bigrams)
-        scores = (
-            F.when(
-                size.between(len(own) * least / (2 - least), len(own) * (2 - least) / least),
-                F.struct(
-                    (2.0 * F.size(F.array_intersect(bigrams, F.lit(own))) / (size + len(own))).alias("score"),
-                    F.lit(name).alias("licence"),
-                ),
-            )
-            for name, own in known
+    known = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(len(words)).alias("size"), F.lit(own).alias("bigrams")) for (name, _), words, own in zip(templates, worded, sets, strict=True)))
+
+    places: dict[str, list[Column]] = {}
+    for number, (words, own) in enumerate(zip(worded, sets, strict=True)):
+        chosen = telling_words([own], least)
+        for offset, word in enumerate(words):
+            if not chosen or any(w in word for w in chosen):
+                places.setdefault(word, []).append(F.struct(F.lit(number).alias("template"), F.lit(offset).alias("offset")))
+    places_of = F.create_map(*(x for word, at in places.items() for x in (F.lit(word), F.array(*at))))
+
+    def scored(bigrams: Column, template: Column, part: Column, size: Column) -> Column:
+        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+        score = 2.0 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+        return F.struct(score.alias("score"), size.alias("size"), (-part["start"]).alias("_earlier"), template["licence"].alias("licence"), part["start"].alias("start"))
+
+    def of_similar_size(bigrams: Column) -> Column:
+        return F.filter(known, lambda t: F.size(bigrams).between(F.size(t["bigrams"]) * (least / (2 - least)), F.size(t["bigrams"]) * ((2 - least) / least)))
+
+    def of_parts(marked: Column, words: Column) -> Column:
+        told = F.filter(_parts(marked, words), lambda p: F.exists(F.slice(words, p["start"] + 1, p["size"]), lambda w: w.isin(*places)))
+        return F.flatten(F.transform(told, lambda p: _with(_bigrams(F.slice(words, p["start"] + 1, p["size"])), lambda b: F.transform(of_similar_size(b), lambda t: scored(b, t, p, p["size"])))))
+
+    def of_windows(words: Column) -> Column:
+        telling = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: x["word"].isin(*places))
+        laid = F.transform(telling, lambda x: F.transform(places_of[x["word"]], lambda a: F.struct(F.greatest(x["at"] - a["offset"], F.lit(0)).alias("start"), a["template"].alias("template"))))
+        return F.transform(
+            F.array_distinct(F.flatten(laid)),
+            lambda p: _with(known[p["template"]], lambda t: _with(_bigrams(F.slice(words, p["start"] + 1, t["size"])), lambda b: scored(b, t, p, t["size"]))),
         )
-        return F.array_max(F.array(*scores))
 
-    telling = telling_words([own for _, own in known], least)
+    def notices_in(paragraph: Column) -> Column:
+        def among(marked: Column) -> Column:
+            return _with(F.filter(marked, lambda w: ~_is_mark(w)), lambda words: _apart(F.filter(F.concat(of_parts(marked, words), of_windows(words)), lambda n: n["score"] >= least)))
+
+        return _with(_words(paragraph), among)
+
+    telling = telling_words(sets, least)
 
     def may_match(content: Column) -> Column:
         return reduce(Column.__or__, (content.contains(x) for w in telling for x in (w, w.capitalize(), w.upper())), F.lit(not telling))
 
-    units = F.when(may_match(F.col(text)), F.filter(_units(F.col(text)), may_match))
-    words = F.transform(F.coalesce(units, F.array().cast("array<string>")), _words)
-    sized = F.filter(F.transform(words, _bigrams), lambda b: F.size(b).between(fewest, most))
-    alike = F.filter(F.transform("_sets", nearest), lambda n: n["score"] >= least)
-    return docs.select(F.col(key), sized.alias("_sets")).select(key, alike.alias("notices"))
+    paragraphs = F.when(may_match(F.col(text)), F.filter(F.split(text, r"\n\s*\n"), may_match))
+    return docs.select(key, F.flatten(F.transform(F.coalesce(paragraphs, F.array().cast("array<string>")), notices_in)).alias("notices"))

@@ -209,6 +209,20 @@ def test_licence_notices_are_found_in_any_line(spark):
     assert [[n.licence for n in r.notices] for r in rows] == list(notices.values())
 
 
+def test_licence_notices_are_found_within_longer_lines(spark):
+    filler = "river stone cloud " * 200
+    notices = {
+        "Copyright 2020 Ann Example. Released under the MIT License.": ["MIT"],
+        f"{filler}this text is released under the MIT License and {filler}": ["MIT"],
+        f"{filler}Licensed under CC BY 4.0. {filler}Released under the MIT License. {filler}": ["CC-BY-4.0", "MIT"],
+        f"{filler}\nThis work is licensed under the GNU\nGeneral Public License, version 3.\n{filler}": ["GPL-3.0"],
+        f"{filler}He has a license to drive. {filler}": [],
+    }
+    df = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    rows = licences.find_licences(df).orderBy("doc_id").collect()
+    assert [[n.licence for n in r.notices] for r in rows] == list(notices.values())
+
+
 def test_gradients_equal_differences():
     model = recurrent.Classifier(3)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
