@@ -223,6 +223,18 @@ def test_licence_notices_are_found_within_longer_lines(spark):
     assert [[n.licence for n in r.notices] for r in rows] == list(notices.values())
 
 
+def test_similar_licences_are_told_apart(spark):
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        header.format("General", "2"): ["GPL-2.0"], header.format("General", "3"): ["GPL-3.0"], header.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        header.format("Lesser General", "3"): ["LGPL-3.0"], header.format("Affero General", "3"): ["AGPL-3.0"],
+        "(c) 2020 Ann Example. All rights reserved.": ["All rights reserved"], "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+    }
+    df = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    rows = licences.find_licences(df).orderBy("doc_id").collect()
+    assert [[n.licence for n in r.notices] for r in rows] == list(notices.values())
+
+
 def test_gradients_equal_differences():
     model = recurrent.Classifier(3)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
