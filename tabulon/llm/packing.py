@@ -95,11 +95,14 @@ def pack_pieces(pieces: DataFrame, room: int, group_pieces: int = GROUP_PIECES)
 def pack_documents(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int = 1, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Where every id of every document lies, one row per piece: ``key``,
     ``start`` and ``length`` of the piece in its document, ``ids_crc32``,
-    ``doc_tokens``, ``sequence_id`` and ``offset``.
+    ``doc_tokens``, ``sequence_id``, ``offset``, and the ``ids`` themselves,
+    little-endian 32-bit.
 
     A null text counts as empty and is packed as its end id alone. Repeated
     rows are packed each; an empty table gives no pieces.
     """
     work = Workspace(docs.sparkSession, "packing")
-    pieces = token_pieces(docs, ranks, length, end_id, key, text).drop("ids")
-    return pack_pieces(work.stage(pieces), length)
+    pieces = token_pieces(docs, ranks, length, end_id, key, text).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = work.stage(pieces)
+    # A group is packed by its lengths alone, so that it fits in memory.
+    return pack_pieces(pieces.drop("ids"), length).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

@@ -75,7 +75,7 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences of 2048."""
-    return packing.pack_documents(_table(spark, tables, "documents"), _ranks("byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(_table(spark, tables, "documents"), _ranks("byte_bpe_50k.tiktoken")).drop("ids")
 
 
 def judged_urls(spark: SparkSession, tables: str) -> DataFrame:

@@ -146,6 +146,7 @@ def test_packing_places_every_token_once(docs, texts, ranks):
     pieces, sequences = defaultdict(set), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].add((r.start, r.length, r.ids_crc32))
+        assert (len(r.ids), zlib.crc32(r.ids)) == (4 * r.length, r.ids_crc32)
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in texts:
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
