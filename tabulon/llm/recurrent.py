@@ -19,6 +19,8 @@ from collections.abc import Sequence
 import numpy as np
 
 WORD = re.compile(r"\w+")
+#: Longer runs of word characters are read as words of so many, which overlap by so many.
+LONGEST, OVERLAP = 40, 20
 WINDOW, STRIDE = 32, 24
 WORD_ROWS, PART_ROWS, WIDTH, STATES = 1 << 14, 1 << 14, 8, 8
 #: Pull of the tables' rows towards zero.
@@ -27,9 +29,20 @@ DECAY = 1e-6
 MEMORY = 200_000
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; long runs, as in scripts without spaces, give several."""
+    words = []
+    for run in WORD.findall(text.lower()):
+        if len(run) <= LONGEST:
+            words.append(run)
+        else:
+            words += (run[i : i + LONGEST] for i in range(0, len(run) - OVERLAP, LONGEST - OVERLAP))
+    return words
+
+
 def parts_of(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Table rows of the words' byte 3- to 5-grams, their ends marked, word after word; and how many each word has."""
-    marked = [f"<{word[:40]}>".encode() for word in words]
+    marked = [f"<{word}>".encode() for word in words]
     data = np.frombuffer(b"".join(marked) + bytes(5), np.uint8).astype(np.int64)
     word = np.repeat(np.arange(len(words)), [len(m) for m in marked])
     owner = np.append(word, np.full(5, -1))
@@ -169,7 +182,7 @@ class Classifier:
     def fit(self, texts: Sequence[str], labels: Sequence[int], passes: int = 8, batch: int = 128, rate: float = 0.015, seed: int = 2) -> Classifier:
         """Trains on texts with labels 0 and 1, by Adam."""
         draw, number = np.random.default_rng(seed), {}
-        found = [np.array([number.setdefault(w, len(number)) for w in WORD.findall(t.lower())], np.int64) for t in texts]
+        found = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], np.int64) for t in texts]
         if not number:
             return self
         _, own, rows, sizes = self.vectors(list(number))
@@ -221,7 +234,7 @@ class Classifier:
                 self._known, self._inputs = Numbering(), self._inputs[:1]
             spans = []
             for text in texts[start : start + 256]:
-                words = WORD.findall((text or "").lower())
+                words = words_of(text or "")
                 spans.append(np.array([*map(self._known.__getitem__, words), -1])[windows_of(len(words))])
             if self._known.new:
                 self._inputs = np.concatenate([self._inputs, self._project(self.vectors(self._known.new)[0])])

@@ -259,6 +259,14 @@ def test_gradients_equal_differences():
             assert abs((up - down) / 2e-2 - grad.flat[place]) < 2e-3
 
 
+def test_long_runs_are_read_to_their_end():
+    for length in (40, 41, 60, 61, 105):
+        run = "".join(chr(0x4E00 + i) for i in range(length))
+        found = recurrent.words_of(f"one {run}")
+        assert found[0] == "one" and max(map(len, found)) <= 40
+        assert all(any(run[i : i + 20] in word for word in found) for i in range(length - 19))
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(1)
     rows = [(i, " ".join(draw.choices(WORDS, k=80) + ["grobian"] * (i % 3 == 0) + draw.choices(WORDS, k=20)), int(i % 3 == 0)) for i in range(300)]
