@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.llm import byte_pairs, exact_dedup, licences, near_texts, packing, sharding, toxicity, url_rules, web_archive
+from tabulon.llm import byte_pairs, exact_dedup, licences, mixing, near_texts, packing, sharding, toxicity, url_rules, web_archive
 from tabulon.llm import near_vectors as vectors
 
 SHARDS = 24
@@ -27,6 +27,10 @@ CRAWL_RULES = (
 )
 
 
+#: Weights of the sources in a mix, over and over in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
@@ -109,3 +113,12 @@ def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How toxic every document is, and which documents tested the scores."""
     return toxicity.score_documents(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document a mix takes, half as many again in all."""
+    docs = _table(spark, tables, "documents")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
+    weights = docs.select("source").distinct().withColumn("weight", weight)
+    return mixing.mix_sources(docs, weights, share=1.5, repeats=2).documents
