@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from tabulon.functions.fence import computed_once
 
 _WHITESPACE = " \t\n\r\f"
-# A value that is a number with a fraction or an exponent, and what stands
-# before it since the last such value; strings are stepped over.
-_FRACTION_HINT = r":\s*-?[0-9]+[.eE]"
-_FRACTION = (
+# A value that is a number which would not keep its text (it has a fraction or an
+# exponent, or is -0), and what stands before it since the last such value;
+# strings are stepped over.
+_REWRITTEN_HINT = r":\s*(?:-0|-?[0-9]+[.eE])"
+_REWRITTEN = (
     r"""\G((?:[^"':]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'"""
-    r"""|:(?!\s*-?[0-9]+[.eE]))*+:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"""
+    r"""|:(?!\s*(?:-0|-?[0-9]+[.eE])))*+:\s*)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"""
 )
 
 
@@ -43,18 +44,34 @@ def _trimmed(text: Column) -> Column:
     return F.trim(text, F.lit(_WHITESPACE))
 
 
+def _end_mark(text: Column) -> Column:
+    """A text of its own for every input, which the input can't hold itself."""
+    return F.xxhash64(text).cast("string")
+
+
+def _end_field(schema: T.StructType) -> str:
+    return max(["_end", *schema.fieldNames()], key=len) + "_"
+
+
 def _parse(text: Column, schema: T.StructType) -> Column:
-    """The objects in a text, as an array: one if the text is a single object."""
+    """What a text holds, as an array: its object and an end mark, if it is one object.
+
+    The parser reads an array up to the first bracket that closes it, whatever
+    follows. So the text goes into an array before a mark, and only a text that
+    is complete in itself leaves the mark in second place.
+    """
     trimmed = _trimmed(text)
-    as_written = F.when(trimmed.rlike(_FRACTION_HINT), F.regexp_replace(trimmed, _FRACTION, '$1"$2"')).otherwise(trimmed)
+    as_written = F.when(trimmed.rlike(_REWRITTEN_HINT), F.regexp_replace(trimmed, _REWRITTEN, '$1"$2"')).otherwise(trimmed)
     text_only = all(isinstance(f.dataType, T.StringType) for f in schema.fields)
-    listed = F.concat(F.lit("["), as_written if text_only else trimmed, F.lit("]"))
-    return F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "true"})
+    end = _end_field(schema)
+    listed = F.concat(F.lit("["), as_written if text_only else trimmed, F.lit(f',{{"{end}":"'), _end_mark(text), F.lit('"}]'))
+    marked = T.StructType([*schema.fields, T.StructField(end, T.StringType())])
+    return F.from_json(listed, T.ArrayType(marked), {"allowSingleQuotes": "true"})
 
 
-def _is_object(parsed: Column, text: Column) -> Column:
+def _is_object(parsed: Column, text: Column, schema: T.StructType) -> Column:
     trimmed = _trimmed(text)
-    single = (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull()
+    single = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)[_end_field(schema)] == _end_mark(text))
     return F.coalesce(single & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
@@ -72,8 +89,9 @@ def parse_json_objects(
     Each line is parsed exactly once (see ``computed_once``), however many
     conditions and output columns use the parsed struct.
     """
-    parsed = computed_once(df.select(*keep, F.col(text_col), _parse(F.col(text_col), _text_schema(fields)).alias("_j")))
-    staged = parsed.withColumn("_ok", _is_object(F.col("_j"), F.col(text_col)))
+    schema = _text_schema(fields)
+    parsed = computed_once(df.select(*keep, F.col(text_col), _parse(F.col(text_col), schema).alias("_j")))
+    staged = parsed.withColumn("_ok", _is_object(F.col("_j"), F.col(text_col), schema))
     records = staged.filter("_ok").select(*keep, *[F.col("_j")[0][f].alias(f) for f in fields])
     rejects = staged.filter(~F.col("_ok")).select(*keep, F.col(text_col))
     return Parsed(records, rejects)
@@ -102,6 +120,6 @@ def parse_json_strings(
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     staged = computed_once(df.select(*others, F.col(col), _parse(F.col(col), schema).alias("_j")))
-    return staged.filter(_is_object(F.col("_j"), F.col(col))).select(
+    return staged.filter(_is_object(F.col("_j"), F.col(col), schema)).select(
         *others, *[F.col("_j")[0][f.name].alias(f.name) for f in schema.fields]
     )

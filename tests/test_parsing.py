@@ -56,10 +56,10 @@ def test_json_objects_single_quotes_missing_fields_and_rejects(spark):
 
 
 def test_json_strings_without_schema_read_sorted_keys_as_text(spark):
-    df = spark.createDataFrame([(1, "{'nome': 'Vendas', 'id': '1000'}"), (2, "{ 'nome':'X','id':'2000' }")], "k int, j string")
+    df = spark.createDataFrame([(1, "{'nome': 'Jardim', 'id': 'b7'}"), (2, "{ 'nome':'Doca','id':'c9' }")], "k int, j string")
     out = parse_json_strings(df, "j")
     assert out.columns == ["k", "id", "nome"]
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "1000", "Vendas"), (2, "2000", "X")]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "b7", "Jardim"), (2, "c9", "Doca")]
 
 
 def test_headers_by_token_drop_data_lines_that_contain_it(spark):
@@ -155,7 +155,14 @@ def test_a_line_is_one_json_object_with_numbers_as_written(spark):
         '{"v":"a"} {"v":"b"}': None,
         '{"v":"a"},{"v":"b"}': None,
         '{"v":"a"}}': None,
+        '{"v":-0}': "-0",
+        '{"v": -0.0, "o":-0}': "-0.0",
+        '{"v":-01}': None,
+        '{"v":01.5}': None,
         '{"v":"a"}]': None,
+        '{"v":"a"}] x }': None,
+        '{"v":"a"}],"x":{}': None,
+        '{"v":"a"},{"_end_":"1"}] {}': None,
         '{"v":"a"': None,
     }
     df = spark.createDataFrame([(line,) for line in lines], "line string").select("line", F.col("line").alias("id"))
