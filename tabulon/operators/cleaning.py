@@ -59,7 +59,7 @@ class Field:
     read: Reader = number
 
 
-def parse_delimited(
+def read_delimited(
     lines: DataFrame,
     fields: Sequence[Field],
     *,
@@ -67,25 +67,35 @@ def parse_delimited(
     min_fields: int | None = None,
     keep: Sequence[str] = ("file_name", "line_no"),
     line_col: str = "line",
-) -> Parsed:
-    """Splits ``line_col`` and reads the chosen ``fields``.
+) -> DataFrame:
+    """Splits ``line_col`` and reads the chosen ``fields``: ``keep``, the line,
+    the fields and ``is_record``.
 
-    A line is kept when it has at least ``min_fields`` fields (by default one
-    more than the largest chosen position) and every chosen field reads to a
-    non-NULL value. Extra fields are ignored.
+    A line is a record when it has at least ``min_fields`` fields (by default
+    one more than the largest chosen position) and every chosen field reads to
+    a non-NULL value. Extra fields are ignored. Each line is split once.
     """
     need = min_fields if min_fields is not None else max(f.index for f in fields) + 1
     parts = split_fields(F.col(line_col), sep)
     values = [f.read(field(parts, f.index)).alias(f.name) for f in fields]
-    long_enough = F.size(parts) >= need
     all_read = reduce(lambda a, b: a & b, [F.col(f.name).isNotNull() for f in fields])
-    staged = computed_once(
-        lines.select(*keep, F.col(line_col), *values).withColumn(
-            "_ok", F.coalesce(long_enough & all_read, F.lit(False))
-        )
-    )
-    records = staged.filter("_ok").select(*keep, *[f.name for f in fields])
-    rejects = staged.filter(~F.col("_ok")).select(*keep, line_col)
+    read = lines.select(*keep, F.col(line_col), *values)
+    return computed_once(read.withColumn("is_record", F.coalesce((F.size(parts) >= need) & all_read, F.lit(False))))
+
+
+def parse_delimited(
+    lines: DataFrame,
+    fields: Sequence[Field],
+    *,
+    sep: str = ",",
+    min_fields: int | None = None,
+    keep: Sequence[str] = ("file_name", "line_no"),
+    line_col: str = "line",
+) -> Parsed:
+    """The records of ``read_delimited``, and the lines that are none."""
+    read = read_delimited(lines, fields, sep=sep, min_fields=min_fields, keep=keep, line_col=line_col)
+    records = read.filter("is_record").select(*keep, *[f.name for f in fields])
+    rejects = read.filter("not is_record").select(*keep, line_col)
     return Parsed(records, rejects)
 
 

@@ -75,26 +75,29 @@ def _is_object(parsed: Column, text: Column, schema: T.StructType) -> Column:
     return F.coalesce(single & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
-def parse_json_objects(
-    df: DataFrame,
-    text_col: str,
-    fields: Sequence[str],
-    keep: Sequence[str],
-) -> Parsed:
-    """Reads ``text_col`` as JSON objects into all-text ``fields``.
-
-    ``records`` has ``keep`` followed by ``fields``; ``rejects`` has ``keep``
-    and the text for rows that are not a JSON object.
+def read_json_objects(df: DataFrame, text_col: str, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Reads ``text_col`` as JSON objects into all-text ``fields``: ``keep``,
+    the text, the fields and ``is_record``, whether it is one object.
 
     Each line is parsed exactly once (see ``computed_once``), however many
     conditions and output columns use the parsed struct.
     """
     schema = _text_schema(fields)
     parsed = computed_once(df.select(*keep, F.col(text_col), _parse(F.col(text_col), schema).alias("_j")))
-    staged = parsed.withColumn("_ok", _is_object(F.col("_j"), F.col(text_col), schema))
-    records = staged.filter("_ok").select(*keep, *[F.col("_j")[0][f].alias(f) for f in fields])
-    rejects = staged.filter(~F.col("_ok")).select(*keep, F.col(text_col))
-    return Parsed(records, rejects)
+    return parsed.select(
+        *keep, text_col, *[F.get("_j", F.lit(0))[f].alias(f) for f in fields], _is_object(F.col("_j"), F.col(text_col), schema).alias("is_record")
+    )
+
+
+def parse_json_objects(
+    df: DataFrame,
+    text_col: str,
+    fields: Sequence[str],
+    keep: Sequence[str],
+) -> Parsed:
+    """The objects of ``read_json_objects``, and the rows that hold none."""
+    read = read_json_objects(df, text_col, fields, keep)
+    return Parsed(read.filter("is_record").select(*keep, *fields), read.filter("not is_record").select(*keep, text_col))
 
 
 def parse_json_strings(

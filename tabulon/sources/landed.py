@@ -61,6 +61,14 @@ def drop_header_lines(lines: DataFrame, header: str, line_col: str = "line") ->
     return lines.filter(F.col(line_col) != F.lit(header))
 
 
+def _file_headers(lines: DataFrame, header_line_no: int) -> DataFrame:
+    headers = lines.filter(F.col("line_no") == header_line_no)
+    return headers.select(F.col("file_name").alias("h_file"), F.col("line").alias("header_line")).distinct()
+
+
+_IS_HEADER = "file_name = h_file and line = header_line"
+
+
 def drop_file_headers(
     lines: DataFrame, header_line_no: int = 1, first_lines: DataFrame | None = None
 ) -> DataFrame:
@@ -75,11 +83,11 @@ def drop_file_headers(
     the text in the key spreads a very large file over many partitions, and
     adaptive execution splits one that is crowded by copies of a line.
     """
-    source = lines if first_lines is None else first_lines
-    headers = (
-        source.filter(F.col("line_no") == header_line_no)
-        .select(F.col("file_name").alias("h_file"), F.col("line").alias("header_line"))
-        .distinct()
-    )
-    own = (F.col("file_name") == F.col("h_file")) & (F.col("line") == F.col("header_line"))
-    return lines.join(headers, own, "left_anti")
+    headers = _file_headers(lines if first_lines is None else first_lines, header_line_no)
+    return lines.join(headers, F.expr(_IS_HEADER), "left_anti")
+
+
+def mark_file_headers(lines: DataFrame, name: str = "header", header_line_no: int = 1) -> DataFrame:
+    """Adds whether a line is one that ``drop_file_headers`` drops."""
+    marked = lines.join(_file_headers(lines, header_line_no), F.expr(_IS_HEADER), "left")
+    return marked.withColumn(name, F.col("h_file").isNotNull()).drop("h_file", "header_line")
