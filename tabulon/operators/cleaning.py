@@ -27,6 +27,11 @@ def number(text: Column) -> Column:
     return decimal_number(text)
 
 
+def as_written(text: Column) -> Column:
+    """The field as it is."""
+    return text
+
+
 def non_empty_text(text: Column) -> Column:
     """The field as written, or NULL when it is empty."""
     return F.when(text != "", text)
@@ -52,11 +57,13 @@ def flag_unless_contains(token: str) -> Reader:
 
 @dataclass(frozen=True)
 class Field:
-    """A field to pick: its position, output name and how to read it."""
+    """A field to pick: its position, output name and how to read it. A line
+    is no record without its ``required`` fields."""
 
     index: int
     name: str
     read: Reader = number
+    required: bool = True
 
 
 def read_delimited(
@@ -72,13 +79,13 @@ def read_delimited(
     the fields and ``is_record``.
 
     A line is a record when it has at least ``min_fields`` fields (by default
-    one more than the largest chosen position) and every chosen field reads to
-    a non-NULL value. Extra fields are ignored. Each line is split once.
+    one more than the largest required position) and every required field reads
+    to a non-NULL value. Extra fields are ignored. Each line is split once.
     """
-    need = min_fields if min_fields is not None else max(f.index for f in fields) + 1
+    need = min_fields if min_fields is not None else max(f.index for f in fields if f.required) + 1
     parts = split_fields(F.col(line_col), sep)
     values = [f.read(field(parts, f.index)).alias(f.name) for f in fields]
-    all_read = reduce(lambda a, b: a & b, [F.col(f.name).isNotNull() for f in fields])
+    all_read = reduce(lambda a, b: a & b, [F.col(f.name).isNotNull() for f in fields if f.required])
     read = lines.select(*keep, F.col(line_col), *values)
     return computed_once(read.withColumn("is_record", F.coalesce((F.size(parts) >= need) & all_read, F.lit(False))))
 

@@ -18,9 +18,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +51,28 @@ class LinearFit:
         return LinearFit(features, float(table["intercept"]), tuple(float(table[f]) for f in features), rows)
 
 
+def _moment_columns(cols: Sequence[str]) -> list[Column]:
+    """Row count ``n``, means ``m<i>`` and population covariances ``c<i>_<j>``."""
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    return [
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs],
+    ]
+
+
+def _matrix(row: Row, k: int) -> np.ndarray:
+    return np.array([[row[f"c{min(i, j)}_{max(i, j)}"] for j in range(k)] for i in range(k)], float)
+
+
+def _solved(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The solution of a system, of least norm where there are many."""
+    try:
+        return np.linalg.solve(matrix, right)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(matrix, right, rcond=None)[0]
+
+
 def linreg_fit(train: DataFrame, features: Sequence[str], label: str) -> LinearFit:
     """Least-squares fit of ``label`` on ``features`` with an intercept.
 
@@ -57,28 +80,106 @@ def linreg_fit(train: DataFrame, features: Sequence[str], label: str) -> LinearF
     features are collinear the minimum-norm solution is returned. Without any
     complete row there is nothing to fit: all terms are NaN, and predictions NULL.
     """
-    feats = list(features)
-    complete = train.select(label, *feats).dropna()
-    k = len(feats)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("my")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(feats)]
-    aggs += [F.covar_pop(feats[i], feats[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.covar_pop(feats[i], label).alias(f"b{i}") for i in range(k)]
-    row = complete.agg(*aggs).first()
+    cols, k = [*features, label], len(features)
+    row = train.select(*cols).dropna().agg(*_moment_columns(cols)).first()
     if not row["n"]:
-        return LinearFit(tuple(feats), math.nan, (math.nan,) * k, 0)
-    cov = np.zeros((k, k))
+        return LinearFit(tuple(features), math.nan, (math.nan,) * k, 0)
+    covariances = _matrix(row, k + 1)
+    w = _solved(covariances[:k, :k], covariances[:k, k])
+    intercept = row[f"m{k}"] - float(w @ np.array([row[f"m{i}"] for i in range(k)]))
+    return LinearFit(tuple(features), intercept, tuple(float(v) for v in w), int(row["n"]))
+
+
+@dataclass(frozen=True)
+class SubsetFit:
+    """How well a linear model on some of the features fits: ``r2`` and the
+    Bayesian information criterion, where lower is better. Both are None if
+    the label is constant or there are no rows."""
+
+    features: tuple[str, ...]
+    r2: float | None
+    bic: float | None
+
+
+#: A column whose variance is explained by others up to this share adds nothing.
+COLLINEAR = 1e-9
+
+
+def subset_fits(train: DataFrame, features: Sequence[str], label: str) -> list[SubsetFit]:
+    """Least-squares fits of ``label`` on every non-empty choice of ``features``.
+
+    One pass over the rows gives all covariances, and every fit follows from
+    them: sweeping a column out of the correlation matrix leaves, in the
+    label's own place, the share of its variance that no linear model on the
+    swept columns explains. Each choice sweeps one column more than a smaller
+    one. A column that the swept ones determine is skipped, as it adds nothing.
+    """
+    cols, k = [*features, label], len(features)
+    row = train.select(*cols).dropna().agg(*_moment_columns(cols)).first()
+    n = row["n"]
+    choices = sorted((c for size in range(1, k + 1) for c in combinations(range(k), size)))
+    if not n or not row[f"c{k}_{k}"]:
+        return [SubsetFit(tuple(features[i] for i in c), None, None) for c in choices]
+    covariances = _matrix(row, k + 1)
+    deviations = np.sqrt(np.diag(covariances))
+    scale = np.divide(1, deviations, out=np.zeros(k + 1), where=deviations > 0)
+    swept = {(): covariances * np.outer(scale, scale)}
+    fits = []
+    for choice in choices:  # a choice comes after the one without its last column
+        left, new = swept[choice[:-1]], choice[-1]
+        if left[new, new] > COLLINEAR:
+            left = left - np.outer(left[:, new], left[new]) / left[new, new]
+        swept[choice] = left
+        unexplained = max(float(left[k, k]), 0.0)
+        error = n * covariances[k, k] * unexplained
+        bic = n * math.log(error / n) + (len(choice) + 1) * math.log(n) if error > 0 else -math.inf
+        fits.append(SubsetFit(tuple(features[i] for i in choice), 1 - unexplained, bic))
+    return fits
+
+
+@dataclass(frozen=True)
+class GroupedFit:
+    """A linear model in which every group has a constant of its own.
+
+    ``offsets`` has one row per group: the group columns and ``offset``.
+    """
+
+    features: tuple[str, ...]
+    coefficients: tuple[float, ...]
+    group: str
+    offsets: DataFrame
+
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """Adds the model's value; NULL for groups that it doesn't know."""
+        known = self.offsets.select(F.col(self.group).alias("_group"), F.col("offset").alias("_offset"))
+        value = F.col("_offset")
+        for name, w in zip(self.features, self.coefficients, strict=True):
+            value = value + F.lit(w) * F.col(name)
+        joined = df.join(known, F.col(self.group).eqNullSafe(F.col("_group")), "left")
+        return joined.withColumn(out, value).drop("_group", "_offset")
+
+
+def grouped_linreg_fit(train: DataFrame, features: Sequence[str], label: str, group: str) -> GroupedFit:
+    """Least squares of ``label`` on ``features`` with one constant per ``group``.
+
+    The result is that of a column of zeros and ones for every group, without
+    these columns: the slopes follow from how rows differ from the mean of
+    their own group, whose covariances are aggregated per group and then added
+    up. So a million groups cost one row each, and only the sums reach the
+    driver. Rows with a NULL in the label or a feature are left out.
+    """
+    cols, k = [*features, label], len(features)
+    groups = train.select(group, *cols).dropna(subset=cols).groupBy(group).agg(*_moment_columns(cols))
+    sums = [F.sum(F.col("n") * F.col(f"c{i}_{j}")).alias(f"c{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
+    row = groups.agg(F.sum("n").alias("n"), *sums).first()
+    w = np.full(k, math.nan)
+    if row["n"]:
+        within = _matrix(row, k + 1)
+        w = _solved(within[:k, :k], within[:k, k])
+    offset = F.col(f"m{k}")
     for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
-    rhs = np.array([row[f"b{i}"] for i in range(k)])
-    try:
-        w = np.linalg.solve(cov, rhs)
-    except np.linalg.LinAlgError:
-        w = np.linalg.lstsq(cov, rhs, rcond=None)[0]
-    means = np.array([row[f"m{i}"] for i in range(k)])
-    intercept = float(row["my"] - w @ means)
-    return LinearFit(tuple(feats), intercept, tuple(float(v) for v in w), int(row["n"]))
+        offset = offset - F.lit(float(w[i])) * F.col(f"m{i}")
+    return GroupedFit(tuple(features), tuple(map(float, w)), group, groups.select(group, offset.alias("offset")))
 
 
 def coefficient_rows(model: LinearFit, features: Sequence[str] | None = None) -> list[tuple[str, float]]:

@@ -9,12 +9,13 @@ city MPG are read as numbers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.cleaning import Field, flag_unless_contains, parse_delimited
+from tabulon.operators.cleaning import Field, as_written, flag_unless_contains, parse_delimited
 from tabulon.operators.clustering import (
     Centers,
     cluster_centers,
@@ -23,6 +24,7 @@ from tabulon.operators.clustering import (
     kmeans_fit,
 )
 from tabulon.operators.features import standardize, zscore
+from tabulon.operators.regression import grouped_linreg_fit
 from tabulon.operators.staging import fit_input
 from tabulon.operators.stats import column_means, column_stddevs
 from tabulon.sources.json_records import Parsed
@@ -38,6 +40,8 @@ CAR_FIELDS = (
     Field(9, "mpg"),
 )
 MIN_FIELDS = 10
+MAKE = Field(0, "make", as_written)
+PRICE = Field(11, "price", required=False)  # often unknown
 K = 4
 SEED = 1
 
@@ -62,14 +66,15 @@ def parse_car_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> P
     return parse_delimited(data, CAR_FIELDS, min_fields=MIN_FIELDS)
 
 
-def parse_cars(lines: DataFrame) -> Parsed:
-    """``parse_car_lines`` with copies of a line counted once.
+def parse_cars(lines: DataFrame, more: Sequence[Field] = ()) -> Parsed:
+    """``parse_car_lines`` with copies of a line counted once, and with ``more``
+    fields if wanted.
 
     Copies go right after the headers and before parsing, so that both steps
     share one shuffle where the headers are too many to broadcast.
     """
     data = drop_file_headers(clean_lines(lines.select("file_name", "line_no", "line"))).distinct()
-    return parse_delimited(data, CAR_FIELDS, min_fields=MIN_FIELDS)
+    return parse_delimited(data, [*CAR_FIELDS, *more], min_fields=MIN_FIELDS)
 
 
 def car_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,3 +167,16 @@ def car_segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def car_kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean z-score of each input per segment."""
     return cluster_centers(run_segmentation(spark, tables_dir), INPUTS)
+
+
+def car_price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimate for every car listed without a price.
+
+    Prices are a linear function of the five inputs, with a constant for each
+    make, fitted to all cars with a price. The estimate is NULL for a make
+    that has none.
+    """
+    records = parse_cars(_lines(spark, tables_dir), (MAKE, PRICE)).records
+    model = grouped_linreg_fit(records, INPUTS, "price", "make")
+    unpriced = records.where("price is null").drop("price")
+    return model.predict(unpriced, "price").select(*LINE_KEY, "make", "price")

@@ -9,6 +9,7 @@ acceleration and model year.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tabulon.operators.regression import (
     linreg_predict,
     prediction_expr,
     regression_r2,
+    subset_fits,
 )
 from tabulon.operators.relational import count_rows
 from tabulon.operators.sampling import assign_parts, part_column
@@ -43,6 +45,9 @@ FUEL_FIELDS = (
     Field(6, "model_year"),
 )
 MIN_FIELDS = 7
+# All six numeric columns, in the order of the file, and where the other two stand.
+CANDIDATES = ("cylinders", "displacement", "hp", "weight", "acceleration", "model_year")
+MORE_FIELDS = (Field(2, "displacement"), Field(4, "weight"))
 SPLIT_WEIGHTS = (0.9, 0.1)
 SPLIT_NAMES = ("train", "test")
 SPLIT_SEED = 1
@@ -58,10 +63,10 @@ def fuel_data_lines(lines: DataFrame) -> DataFrame:
     return clean_lines(drop_lines_containing(narrow, HEADER_TOKEN))
 
 
-def parse_fuel_lines(lines: DataFrame) -> Parsed:
-    """Numeric fuel records and the data lines that do not parse; row by
-    row, so it runs on streams too."""
-    return parse_delimited(fuel_data_lines(lines), FUEL_FIELDS, min_fields=MIN_FIELDS)
+def parse_fuel_lines(lines: DataFrame, more: Sequence[Field] = ()) -> Parsed:
+    """Numeric fuel records, with ``more`` fields if wanted, and the data lines
+    that do not parse; row by row, so it runs on streams too."""
+    return parse_delimited(fuel_data_lines(lines), [*FUEL_FIELDS, *more], min_fields=MIN_FIELDS)
 
 
 def parse_fuel(lines: DataFrame) -> Parsed:
@@ -209,3 +214,17 @@ def fuel_regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fuel_test_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R2 of the regression job's model on its test records."""
     return regression_r2(fuel_regression(spark, tables_dir))
+
+
+def fuel_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns the regression should keep: R2 and BIC of the fit on every
+    choice of the six numeric columns, and the ``best`` choice by BIC.
+
+    Records without a numeric displacement or weight are left out of all fits,
+    so that they can be compared.
+    """
+    records = parse_fuel_lines(_lines(spark, tables_dir), MORE_FIELDS).records.distinct()
+    fits = subset_fits(records, CANDIDATES, LABEL)
+    best = min((f for f in fits if f.bic is not None), key=lambda f: (f.bic, len(f.features)), default=None)
+    rows = [("+".join(f.features), f.r2, f.bic, f is best) for f in fits]
+    return spark.createDataFrame(rows, "features string, r2 double, bic double, best boolean")
