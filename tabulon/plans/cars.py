@@ -20,13 +20,14 @@ from tabulon.operators.clustering import (
     Centers,
     cluster_centers,
     cluster_sizes,
+    compare_segmentations,
     kmeans_assign,
     kmeans_fit,
 )
 from tabulon.operators.features import standardize, zscore
 from tabulon.operators.regression import grouped_linreg_fit
 from tabulon.operators.staging import fit_input
-from tabulon.operators.stats import column_means, column_stddevs
+from tabulon.operators.stats import column_means, column_stddevs, counted_moments
 from tabulon.sources.json_records import Parsed
 from tabulon.sources.landed import LINE_KEY, clean_lines, drop_file_headers, read_table
 
@@ -111,16 +112,29 @@ class SegmentModel:
     centers: Centers  # k centres in z-score units, in INPUTS order
 
 
-def fit_segments(records: DataFrame, k: int = K, seed: int = SEED) -> SegmentModel:
-    """Means and deviations in one pass, then k-means on the z-scores.
+def _counted_inputs(records: DataFrame) -> DataFrame:
+    """The distinct inputs and how many cars have them. Inputs take few values, so
+    whatever a fit does next costs little; the records are read once."""
+    return records.groupBy(*INPUTS).agg(F.count("*").alias("cars"))
 
-    The five inputs are staged once for the many passes of the fit. They keep
-    their line's key, which fixes the order of the rows and with it the result.
-    """
-    with fit_input(records.select(*LINE_KEY, *INPUTS), "car-inputs", cached=False) as staged:
-        z, stats = standardize(staged, INPUTS)
-        centers = kmeans_fit(z, INPUTS, k=k, seed=seed, keys=LINE_KEY)
-    return SegmentModel(stats, centers)
+
+def fit_segments(records: DataFrame, k: int = K, seed: int = SEED) -> SegmentModel:
+    """Means and deviations, then k-means on the z-scores, both over the
+    distinct inputs weighted by their number of cars."""
+    with fit_input(_counted_inputs(records), "car-inputs", cached=False) as counted:
+        stats = counted_moments(counted, INPUTS, "cars")
+        z, _ = standardize(counted, INPUTS, stats)
+        return SegmentModel(stats, kmeans_fit(z, INPUTS, k=k, seed=seed, weight="cars"))
+
+
+def car_segment_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many segments to use: for two to eight, the centres in z-scores, the
+    cost and the silhouette of a k-means result."""
+    with fit_input(_counted_inputs(car_features(spark, tables_dir)), "car-inputs", cached=False) as counted:
+        z, _ = standardize(counted, INPUTS, counted_moments(counted, INPUTS, "cars"))
+        found = compare_segmentations(z, INPUTS, range(2, 9), weight="cars")
+    rows = [(s.k, s.centers, s.cost, s.silhouette) for s in found]
+    return spark.createDataFrame(rows, "k int, centers array<array<double>>, cost double, silhouette double")
 
 
 def assign_segments(records: DataFrame, model: SegmentModel) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabulon.operators.classification import classification_accuracy, confusion_matrix, tree_fit, tree_size
-from tabulon.operators.clustering import cluster_centers, cluster_sizes, kmeans_assign, kmeans_fit
+from tabulon.operators.clustering import cluster_centers, cluster_sizes, compare_segmentations, kmeans_assign, kmeans_fit
 from tabulon.operators.features import assemble_features, decode_labels, index_labels, standardize
 from tabulon.operators.regression import coefficient_rows, linreg_fit, linreg_predict, regression_r2
 
@@ -104,3 +106,42 @@ def test_fit_input_is_staged_in_the_shared_folder_and_removed(spark):
     if root is not None and root.startswith(("/", "file:")):
         folder = os.path.join(root.replace("file:", ""), "tabulon-fit")
         assert not any(name.startswith("probe-") for name in os.listdir(folder))
+
+
+def plain_silhouette(x, cluster):
+    """By comparing all pairs."""
+    scores = []
+    squares = ((x[:, None] - x[None]) ** 2).sum(-1)
+    for i, own in enumerate(cluster):
+        others = [squares[i, cluster == c].mean() for c in set(cluster) - {own}]
+        mates = (cluster == own).sum() - 1
+        a, b = squares[i, cluster == own].sum() / max(mates, 1), min(others)
+        scores.append((b - a) / max(a, b) if mates and max(a, b) else 0.0)
+    return float(np.mean(scores))
+
+
+def test_segmentations_equal_plain_figures(spark):
+    draw = np.random.default_rng(5)
+    x = np.round(np.concatenate([draw.normal(m, 0.6, (60, 2)) for m in (0, 3, 9)] + [[[40.0, 40.0]]]), 1)
+    df = spark.createDataFrame([(*map(float, row),) for row in x], "a double, b double").repartition(5)
+    found = compare_segmentations(df, ["a", "b"], range(2, 9))
+    assert [s.k for s in found] == list(range(2, 9))
+    for s in found:
+        squares = ((x[:, None] - np.array(s.centers)[None]) ** 2).sum(-1)
+        cluster = squares.argmin(1)
+        assert len(set(cluster)) == len(s.centers) == s.k
+        for i, center in enumerate(s.centers):
+            assert np.linalg.norm(x[cluster == i].mean(0) - center) < 0.01
+        assert s.cost == pytest.approx(squares.min(1).sum(), rel=1e-9)
+        assert s.silhouette == pytest.approx(plain_silhouette(x, cluster), abs=1e-9)
+    assert all(more.cost <= less.cost for less, more in zip(found, found[1:], strict=False))
+
+
+def test_segmentations_of_few_points(spark):
+    points = spark.createDataFrame([(1.0, 3), (5.0, 1)], "a double, n int")
+    two, three = compare_segmentations(points, ["a"], [2, 3], weight="n")
+    assert sorted(two.centers) == sorted(three.centers) == [[1.0], [5.0]] and two.cost == three.cost == 0
+    assert two.silhouette == three.silhouette == pytest.approx(0.75)  # the lone row counts 0
+    (one,) = compare_segmentations(points.where("n = 3"), ["a"], [2], weight="n")
+    assert (one.centers, one.silhouette) == ([[1.0]], None)
+    assert compare_segmentations(points.limit(0), ["a"], [2]) == []
