@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,6 +43,26 @@ def tree_predict(model: DecisionTreeClassificationModel, df: DataFrame) -> DataF
     return model.transform(df)
 
 
+def predictions_by_depth(model: DecisionTreeClassificationModel, cols: Sequence[str], depths: int) -> Column:
+    """What the tree predicts when it is cut off at depth 1, 2, ... ``depths``,
+    as an array of label indices. ``cols`` are the features in order.
+
+    A tree is grown from the top, and how a node splits doesn't depend on the
+    depth limit. So the upper levels of a deep tree are the shallower trees.
+    """
+
+    def below(node, depth: int) -> Column:
+        own = F.lit(float(node.prediction()))
+        if depth == depths or node.numDescendants() == 0:
+            return F.array(*[own] * (depths - depth + (depth > 0)))
+        split = node.split()
+        sides = [below(child, depth + 1) for child in (node.leftChild(), node.rightChild())]
+        deeper = F.when(F.col(cols[split.featureIndex()]) <= F.lit(split.threshold()), sides[0]).otherwise(sides[1])
+        return F.concat(F.array(own), deeper) if depth else deeper
+
+    return below(model._java_obj.rootNode(), 0)
+
+
 def classification_accuracy(
     scored: DataFrame, label: str = "label", prediction: str = "prediction"
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabulon.operators.classification import (
     classification_accuracy,
     confusion_matrix,
+    predictions_by_depth,
     tree_fit,
     tree_predict,
     tree_size,
@@ -46,6 +47,8 @@ SPLIT_NAMES = ("train", "test")
 SPLIT_SEED = 1
 MAX_DEPTH = 2
 MAX_BINS = 32
+FOLDS = 5
+DEPTHS = 5
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +124,12 @@ class TreeRun:
     scored: DataFrame  # every record with part, species and predicted
 
 
-def fit_tree(train: DataFrame) -> DecisionTreeClassificationModel | None:
-    """The depth-2 species tree over indexed training records; None without any."""
+def fit_tree(train: DataFrame, max_depth: int = MAX_DEPTH) -> DecisionTreeClassificationModel | None:
+    """The species tree over indexed training records; None without any."""
     if train.isEmpty():
         return None
     vectors = assemble_features(train, MEASURES).withColumnRenamed("indexed", "label")
-    return tree_fit(vectors, max_depth=MAX_DEPTH, max_bins=MAX_BINS, seed=SPLIT_SEED)
+    return tree_fit(vectors, max_depth=max_depth, max_bins=MAX_BINS, seed=SPLIT_SEED)
 
 
 def predict_species(model: DecisionTreeClassificationModel | None, labels: list[str], df: DataFrame) -> DataFrame:
@@ -215,3 +218,29 @@ def flower_tree_predict_all(spark: SparkSession, tables_dir: str) -> DataFrame:
         "prediction",
         "predicted",
     )
+
+
+def flower_depth_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep the species tree should be: for each depth limit from 1 to 5 the
+    number of records predicted and the share of them predicted right, by
+    five-fold cross-validation. The best limit is ``chosen``, the lowest of equals.
+
+    A record's fold follows from its line key and is the same for all depths.
+    One deep tree per fold answers for all depths at once. A record that no tree
+    can predict, since there are none outside its fold, counts as wrong.
+    """
+    names = [str(fold) for fold in range(FOLDS)]
+    fold = part_column([1] * FOLDS, names, LINE_KEY, SPLIT_SEED)
+    with fit_input(flower_records(spark, tables_dir), "flower-records") as staged:
+        indexed, _ = index_labels(staged, "species", "indexed")
+        folded = indexed.withColumn("fold", fold)
+        predicted = F.lit(None).cast("array<double>")
+        for name in names:
+            model = fit_tree(folded.where(F.col("fold") != name), DEPTHS)
+            if model is not None:
+                predicted = F.when(F.col("fold") == name, predictions_by_depth(model, MEASURES, DEPTHS)).otherwise(predicted)
+        right = [F.avg(F.when(F.get("predicted", F.lit(d)) == F.col("indexed"), 1.0).otherwise(0.0)).alias(str(d)) for d in range(DEPTHS)]
+        found = folded.select("indexed", predicted.alias("predicted")).agg(F.count("*").alias("n"), *right).first()
+    best = max(range(DEPTHS), key=lambda d: (found[str(d)] or 0, -d))
+    rows = [(d + 1, found["n"], found[str(d)], d == best) for d in range(DEPTHS)] if found["n"] else []
+    return spark.createDataFrame(rows, "depth int, n bigint, accuracy double, chosen boolean")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.operators.classification import classification_accuracy, confusion_matrix, tree_fit, tree_size
+from tabulon.operators.classification import classification_accuracy, confusion_matrix, predictions_by_depth, tree_fit, tree_predict, tree_size
 from tabulon.operators.clustering import cluster_centers, cluster_sizes, compare_segmentations, kmeans_assign, kmeans_fit
 from tabulon.operators.features import assemble_features, decode_labels, index_labels, standardize
 from tabulon.operators.regression import coefficient_rows, linreg_fit, linreg_predict, regression_r2
@@ -145,3 +145,19 @@ def test_segmentations_of_few_points(spark):
     (one,) = compare_segmentations(points.where("n = 3"), ["a"], [2], weight="n")
     assert (one.centers, one.silhouette) == ([[1.0]], None)
     assert compare_segmentations(points.limit(0), ["a"], [2]) == []
+
+
+def test_upper_levels_of_a_deep_tree_are_the_shallower_trees(spark):
+    draw = np.random.default_rng(8)
+    x = draw.normal(0, 1, (600, 2))
+    label = (x[:, 0] > 0) + (x[:, 1] > 0.3) * (x[:, 0] > -0.5) + (draw.random(600) > 0.9)
+    df = spark.createDataFrame([(float(a), float(b), float(y)) for (a, b), y in zip(x, label, strict=True)], "a double, b double, label double")
+    vectors = assemble_features(df, ["a", "b"])
+    deep = tree_fit(vectors, max_depth=4)
+    found = vectors.withColumn("levels", predictions_by_depth(deep, ["a", "b"], 5))
+    for depth in range(1, 6):
+        tree = tree_fit(vectors, max_depth=min(depth, 4))
+        differ = tree_predict(tree, found).where(F.get("levels", F.lit(depth - 1)) != F.col("prediction"))
+        assert differ.isEmpty()
+    only = tree_fit(vectors.where("label = 1"), max_depth=3)
+    assert df.select(predictions_by_depth(only, ["a", "b"], 3).alias("p")).distinct().collect() == [([1.0] * 3,)]

@@ -194,3 +194,13 @@ def test_every_flower_gets_the_largest_share_of_its_leaf(spark, tables):
 def test_the_staff_preview_is_the_head_of_the_records(spark, tables):
     records = sorted(hr.staff_records(spark, tables).collect(), key=lambda r: (r["file_name"], r["line_no"]))
     assert hr.staff_preview(spark, tables).collect() == records[:20]
+
+
+def test_depth_choice_predicts_every_record_once_and_takes_the_lowest_best(spark, tables):
+    n = flowers.flower_records(spark, tables).count()
+    rows = sorted(flowers.flower_depth_choice(spark, tables).collect())
+    assert [(r.depth, r.n) for r in rows] == [(d, n) for d in range(1, 6)]
+    best = max(r.accuracy for r in rows)
+    assert [r.depth for r in rows if r.chosen] == [min(r.depth for r in rows if r.accuracy == best)]
+    one_run = flowers.flower_accuracy(spark, tables).first()["accuracy"]
+    assert abs(rows[1].accuracy - one_run) < 0.05 + 2 / math.sqrt(n)
