@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions.parsing import decimal_number
 from tabulon.operators.relational import (
     filter_equals,
     filter_greater_than,
@@ -23,6 +24,7 @@ from tabulon.operators.relational import (
     limit_rows,
     select_columns,
 )
+from tabulon.operators.stats import grouped_medians
 from tabulon.sources.json_records import Parsed, parse_json_objects
 from tabulon.sources.landed import clean_lines, read_table
 from tabulon.sources.schema import apply_schema
@@ -157,3 +159,29 @@ def department_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return department_report_from(
         staff_rows(spark, tables_dir, REPORT_FIELDS), dept_records(spark, tables_dir)
     )
+
+
+def pay_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department id, the numbers and median salaries of women and men, and
+    ``gap``, the share by which the women's median is lower.
+
+    Only employees with a numeric salary and a known sex count, however its
+    letters are written.
+    """
+    sex = F.lower(F.trim("sexo"))
+    staff = staff_rows(spark, tables_dir, ["deptid", "salario", "sexo"]).where(sex.isin("female", "male"))
+    medians = grouped_medians(staff.select("deptid", sex.alias("sex"), decimal_number("salario").alias("salary")), ["deptid", "sex"], "salary")
+
+    def of(who: str, column: str) -> Column:
+        return F.max(F.when(F.col("sex") == who, F.col(column)))
+
+    return (
+        medians.groupBy("deptid")
+        .agg(
+            F.coalesce(of("female", "n"), F.lit(0)).alias("women"),
+            F.coalesce(of("male", "n"), F.lit(0)).alias("men"),
+            of("female", "median").alias("median_women"),
+            of("male", "median").alias("median_men"),
+        )
+        .withColumn("gap", 1 - F.try_divide("median_women", "median_men"))
+    )

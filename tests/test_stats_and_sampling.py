@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
+import statistics
 
 from pyspark.sql import functions as F
 
 from tabulon.operators.sampling import assign_parts, train_test_split
-from tabulon.operators.stats import column_means, column_stddevs, moments, target_correlations
+from tabulon.operators.stats import column_means, column_stddevs, grouped_medians, moments, target_correlations
 
 
 def test_correlation_uses_complete_pairs_and_nulls_constants(spark):
@@ -60,3 +62,12 @@ def test_split_parts_are_disjoint_and_complete(spark):
     assert not ka & kb and len(ka | kb) == 1000
     r1, r2 = train_test_split(base, [0.5, 0.5], seed=3)
     assert r1.count() + r2.count() == 1000
+
+
+def test_medians_equal_sorted_lists_even_if_one_group_holds_most_rows(spark):
+    draw = random.Random(6)
+    values = {"all": [draw.choice([-3.5, 0.0, 1e-9, 7.25, 7.5, 1e12]) + draw.randint(0, 900) / 8 for _ in range(5001)], None: [1.0, 2.0], "a": [4.0], "b": [-1.0] * 4 + [1.0] * 4}
+    rows = [(g, v) for g, vs in values.items() for v in vs] + [("a", None), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    found = {r.g: (r.n, r.median) for r in grouped_medians(df, ["g"], "v").collect()}
+    assert found == {g: (len(vs), statistics.median(vs)) for g, vs in values.items()}
