@@ -25,7 +25,7 @@ from tabulon.operators.relational import (
     select_columns,
 )
 from tabulon.operators.stats import grouped_medians
-from tabulon.sources.json_records import Parsed, parse_json_objects
+from tabulon.sources.json_records import Parsed, found_fields, parse_json_objects, read_found_fields
 from tabulon.sources.landed import clean_lines, read_table
 from tabulon.sources.schema import apply_schema
 
@@ -185,3 +185,20 @@ def pay_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .withColumn("gap", 1 - F.try_divide("median_women", "median_men"))
     )
+
+
+def staff_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns and types of the employee records as the data has them, with
+    ``n``, the number of records in which a column is filled.
+
+    One pass finds names and types, and a second reads the records with them.
+    """
+    lines = clean_lines(read_table(spark, _table(tables_dir, "staff_lines")).select("file_name", "line_no", "line"))
+    fields = sorted((r["field"], r["type"]) for r in found_fields(lines, "line").collect())
+    if not fields:
+        return spark.createDataFrame([], "field string, type string, n bigint")
+    names = [f"_{i}" for i in range(len(fields))]
+    records = read_found_fields(lines, "line", fields, ["file_name", "line_no"]).toDF("file_name", "line_no", *names)
+    filled = records.select("file_name", "line_no", *[F.col(c).isNotNull().alias(c) for c in names]).distinct()
+    counts = filled.agg(*[F.count_if(c).alias(c) for c in names]).first()
+    return spark.createDataFrame([(*field, counts[c]) for field, c in zip(fields, names, strict=True)], "field string, type string, n bigint")

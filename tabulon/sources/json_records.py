@@ -53,19 +53,23 @@ def _end_field(schema: T.StructType) -> str:
     return max(["_end", *schema.fieldNames()], key=len) + "_"
 
 
-def _parse(text: Column, schema: T.StructType) -> Column:
-    """What a text holds, as an array: its object and an end mark, if it is one object.
+def _in_list(text: Column, end: str, mark: Column) -> Column:
+    """The text as an element of a JSON array, before an end mark.
 
     The parser reads an array up to the first bracket that closes it, whatever
-    follows. So the text goes into an array before a mark, and only a text that
-    is complete in itself leaves the mark in second place.
+    follows. So only a text that is complete in itself leaves the mark in
+    second place.
     """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{end}":"'), mark, F.lit('"}]'))
+
+
+def _parse(text: Column, schema: T.StructType) -> Column:
+    """What a text holds, as an array: its object and an end mark, if it is one object."""
     trimmed = _trimmed(text)
     as_written = F.when(trimmed.rlike(_REWRITTEN_HINT), F.regexp_replace(trimmed, _REWRITTEN, '$1"$2"')).otherwise(trimmed)
     text_only = all(isinstance(f.dataType, T.StringType) for f in schema.fields)
-    end = _end_field(schema)
-    listed = F.concat(F.lit("["), as_written if text_only else trimmed, F.lit(f',{{"{end}":"'), _end_mark(text), F.lit('"}]'))
-    marked = T.StructType([*schema.fields, T.StructField(end, T.StringType())])
+    listed = _in_list(as_written if text_only else trimmed, _end_field(schema), _end_mark(text))
+    marked = T.StructType([*schema.fields, T.StructField(_end_field(schema), T.StringType())])
     return F.from_json(listed, T.ArrayType(marked), {"allowSingleQuotes": "true"})
 
 
@@ -126,3 +130,48 @@ def parse_json_strings(
     return staged.filter(_is_object(F.col("_j"), F.col(col), schema)).select(
         *others, *[F.col("_j")[0][f.name].alias(f.name) for f in schema.fields]
     )
+
+
+def _with_fields(df: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``_fields``, the top-level fields of each row that is one object."""
+    text = F.col(text_col)
+    trimmed = _trimmed(text)
+    listed = F.from_json(_in_list(trimmed, "_end_", _end_mark(text)), "array<variant>", {"allowSingleQuotes": "true"})
+    read = computed_once(df.select(*keep, trimmed.startswith("{").alias("_ok"), _end_mark(text).alias("_mark"), listed.alias("_j")))
+    complete = (F.size("_j") == 2) & (F.try_variant_get(F.get("_j", F.lit(1)), "$._end_", "string") == F.col("_mark"))
+    return read.where(F.col("_ok") & complete).select(*keep, F.get("_j", F.lit(0)).cast("map<string, variant>").alias("_fields"))
+
+
+def found_fields(df: DataFrame, text_col: str) -> DataFrame:
+    """The top-level ``field`` names of all JSON objects in ``text_col``, and the
+    ``type`` that fits all values of each.
+
+    It is ``bigint`` for whole numbers of up to 64 bits, ``double`` for other
+    numbers, ``boolean``, ``array`` or ``struct``, and ``string`` for text, for
+    values of several kinds and where all are null. Names are compared exactly.
+    Neither the order of rows nor of fields matters, and copies change nothing.
+    """
+    each = _with_fields(df, text_col, []).select(F.explode("_fields").alias("field", "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    seen = each.select("field", kind.alias("kind")).groupBy("field", "kind").agg(F.count("*").alias("_n"))
+
+    def only(*kinds: str) -> Column:
+        values = F.when(F.col("kind") != "VOID", F.col("kind").isin(*kinds))
+        return F.coalesce(F.bool_and(values), F.lit(False))
+
+    found = F.when(only("BIGINT"), "bigint").when(only("BIGINT", "DECIMAL", "DOUBLE", "FLOAT"), "double").when(only("BOOLEAN"), "boolean")
+    return seen.groupBy("field").agg(found.when(only("ARRAY"), "array").when(only("OBJECT"), "struct").otherwise("string").alias("type"))
+
+
+def read_found_fields(df: DataFrame, text_col: str, fields: Sequence[tuple[str, str]], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and one column for each of ``fields``, as ``found_fields`` names
+    and types them, for every row that is one JSON object. Elements of arrays and
+    whole structs stay variants."""
+
+    def column(name: str, kind: str) -> Column:
+        value = F.try_element_at("_fields", F.lit(name))
+        if kind == "struct":
+            return F.when(~F.is_variant_null(value), value).alias(name)
+        return value.try_cast("array<variant>" if kind == "array" else kind).alias(name)
+
+    return _with_fields(df, text_col, keep).select(*keep, *[column(name, kind) for name, kind in fields])

@@ -204,3 +204,11 @@ def test_depth_choice_predicts_every_record_once_and_takes_the_lowest_best(spark
     assert [r.depth for r in rows if r.chosen] == [min(r.depth for r in rows if r.accuracy == best)]
     one_run = flowers.flower_accuracy(spark, tables).first()["accuracy"]
     assert abs(rows[1].accuracy - one_run) < 0.05 + 2 / math.sqrt(n)
+
+
+def test_staff_schema_counts_each_line_once(spark, tables):
+    found = {r.field: (r.type, r.n) for r in hr.staff_schema(spark, tables).collect()}
+    records = hr.staff_records(spark, tables).collect()
+    assert set(hr.STAFF_FIELDS) <= set(found)
+    for field in hr.STAFF_FIELDS:
+        assert found[field] == ("string", sum(r[field] is not None for r in records))

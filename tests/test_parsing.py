@@ -14,7 +14,7 @@ from tabulon.operators.cleaning import (
     parse_delimited,
     sentinel_or_number,
 )
-from tabulon.sources.json_records import parse_json_objects, parse_json_strings
+from tabulon.sources.json_records import found_fields, parse_json_objects, parse_json_strings, read_found_fields
 from tabulon.sources.landed import drop_file_headers, drop_lines_containing
 from tabulon.sources.schema import apply_schema
 
@@ -169,3 +169,26 @@ def test_a_line_is_one_json_object_with_numbers_as_written(spark):
     parsed = parse_json_objects(df, "line", ["v"], ["id"])
     assert {r["id"]: r["v"] for r in parsed.records.collect()} == {k: v for k, v in lines.items() if v}
     assert {r["id"] for r in parsed.rejects.collect()} == {k for k, v in lines.items() if v is None}
+
+
+def test_fields_and_types_are_found_in_the_data(spark):
+    """Made-up lines, some broken on purpose."""
+    lines = [
+        """{'a': 1, "b": 2.50, "c": "7", "d": [1], "e": {"x": 1}, "f": true, "g": null, "h": 3, "it's": 1e3}""",
+        '{"h": "three", "A": false, "b": 12345678901234567890123, "a": -0, "d": [], "e": null, "f": null}',
+        '{"h": 4, "late": 9223372036854775807, "big": 9223372036854775808}',
+        '{"broken": 1',
+        '{"broken": 1}] x }',
+        '{"broken": 1},{"broken": 1}',
+        "[1]",
+        "",
+    ]
+    expected = {
+        "a": "bigint", "A": "boolean", "b": "double", "c": "string", "d": "array", "e": "struct", "f": "boolean", "g": "string",
+        "h": "string", "it's": "double", "late": "bigint", "big": "double",
+    }
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    for order in (df, df.repartition(5), df.unionByName(df)):
+        assert {r.field: r.type for r in found_fields(order, "line").collect()} == expected
+    rows = {r[0]: r[1:] for r in read_found_fields(df, "line", [("a", "bigint"), ("h", "string"), ("b", "double"), ("A", "boolean")], ["i"]).collect()}
+    assert rows == {0: (1, "3", 2.5, None), 1: (0, "three", 12345678901234567890123.0, False), 2: (None, "4", None, None)}
