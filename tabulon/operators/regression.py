@@ -137,6 +137,50 @@ def subset_fits(train: DataFrame, features: Sequence[str], label: str) -> list[S
     return fits
 
 
+@dataclass(frozen=True)
+class Score:
+    """How a model fitted to all earlier periods does on the ``test_rows`` of one:
+    root mean squared error, mean of prediction minus label, and R2. They are
+    None without earlier rows, and R2 also if the period's label is constant."""
+
+    period: object
+    train_rows: int
+    test_rows: int
+    rmse: float | None
+    bias: float | None
+    r2: float | None
+
+
+def backtest(df: DataFrame, features: Sequence[str], label: str, period: str) -> list[Score]:
+    """For each ``period``, a least-squares fit to the rows of all earlier ones,
+    scored on its own rows.
+
+    One aggregation gives every period's means and covariances. Those of all
+    earlier rows follow by adding periods up, and so do the errors of a linear
+    model: they need no look at the rows. Rows with a NULL don't count.
+    """
+    cols, k = [*features, label], len(features)
+    rows = df.select(period, *cols).dropna().groupBy(period).agg(*_moment_columns(cols)).collect()
+    seen, mean, spread = 0, np.zeros(k + 1), np.zeros((k + 1, k + 1))
+    scores = []
+    for row in sorted(rows, key=lambda r: r[period]):
+        n, here, covariances = row["n"], np.array([row[f"m{i}"] for i in range(k + 1)]), _matrix(row, k + 1)
+        rmse = bias = r2 = None
+        if seen:
+            # The error is a sum of the columns with these weights, less the intercept.
+            weights = np.append(-_solved(spread[:k, :k], spread[:k, k]), 1.0)
+            bias = float(weights @ (mean - here))
+            square = max(float(weights @ covariances @ weights), 0.0) + bias * bias
+            rmse = math.sqrt(square)
+            r2 = 1 - square / float(covariances[k, k]) if covariances[k, k] else None
+        scores.append(Score(row[period], seen, n, rmse, bias, r2))
+        step = here - mean
+        spread = spread + n * covariances + np.outer(step, step) * seen * n / (seen + n)
+        mean = mean + step * n / (seen + n)
+        seen += n
+    return scores
+
+
 @dataclass(frozen=True)
 class GroupedFit:
     """A linear model in which every group has a constant of its own.

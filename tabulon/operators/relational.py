@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.parsing import decimal_number
@@ -97,6 +97,35 @@ def group_avg_max(
     )
 
 
+def unbeaten(df: DataFrame, keys: Sequence[str], low: str, high: str, high_too: str) -> DataFrame:
+    """The rows that no other row with equal ``keys`` beats.
+
+    A row beats another if its ``low`` is no higher, its ``high`` and
+    ``high_too`` are no lower, and one of the three differs. Rows equal in all
+    three don't beat each other. None of these values may be NULL.
+
+    Only the lowest ``low`` for each pair of the other two values matters. It is
+    passed down to all lesser values of ``high_too`` that occur, and a running
+    minimum passes it down to lesser values of ``high``. So rows are never
+    compared in pairs; the work grows with the distinct values.
+    """
+    best = df.groupBy(*keys, high, high_too).agg(F.min(low).alias("_low"))
+    levels = df.groupBy(*keys).agg(F.collect_set(high_too).alias("_levels"))
+    reached = best.join(levels, list(keys)).withColumn("_level", F.explode(F.filter("_levels", lambda level: level <= F.col(high_too))))
+    cells = reached.groupBy(*keys, high, "_level").agg(F.min("_low").alias("_same"), F.min(F.when(F.col("_level") < F.col(high_too), F.col("_low"))).alias("_more"))
+    down = Window.partitionBy(*keys, "_level").orderBy(F.desc(high))
+    upto, above = down.rowsBetween(Window.unboundedPreceding, 0), down.rowsBetween(Window.unboundedPreceding, -1)
+    rivals = cells.select(
+        *keys,
+        high,
+        F.col("_level").alias(high_too),
+        F.min("_same").over(upto).alias("_any"),
+        F.least(F.min("_same").over(above), F.min("_more").over(upto)).alias("_better"),
+    )
+    beaten = (F.col("_any") < F.col(low)) | F.coalesce(F.col("_better") <= F.col(low), F.lit(False))
+    return df.join(rivals, [*keys, high, high_too]).where(~beaten).select(df.columns)
+
+
 def limit_rows(
     df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None
 ) -> DataFrame:

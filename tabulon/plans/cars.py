@@ -26,6 +26,7 @@ from tabulon.operators.clustering import (
 )
 from tabulon.operators.features import standardize, zscore
 from tabulon.operators.regression import grouped_linreg_fit
+from tabulon.operators.relational import unbeaten
 from tabulon.operators.staging import fit_input
 from tabulon.operators.stats import column_means, column_stddevs, counted_moments
 from tabulon.sources.json_records import Parsed
@@ -194,3 +195,11 @@ def car_price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = grouped_linreg_fit(records, INPUTS, "price", "make")
     unpriced = records.where("price is null").drop("price")
     return model.predict(unpriced, "price").select(*LINE_KEY, "make", "price")
+
+
+def car_best_buys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cars with a price that no other of their kind beats on price, power and
+    city fuel economy together. Cars are of one kind if both flags agree."""
+    priced = parse_cars(_lines(spark, tables_dir), (MAKE, PRICE)).records.where("price is not null")
+    best = unbeaten(priced, ["doors", "body"], "price", "hp", "mpg")
+    return best.select(*LINE_KEY, "make", "doors", "body", "hp", "mpg", "price")

@@ -19,6 +19,7 @@ from tabulon.operators.cleaning import Field, parse_delimited, sentinel_or_numbe
 from tabulon.operators.features import feature_array
 from tabulon.operators.regression import (
     LinearFit,
+    backtest,
     coefficient_rows,
     coefficient_table,
     linreg_fit,
@@ -228,3 +229,17 @@ def fuel_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = min((f for f in fits if f.bic is not None), key=lambda f: (f.bic, len(f.features)), default=None)
     rows = [("+".join(f.features), f.r2, f.bic, f is best) for f in fits]
     return spark.createDataFrame(rows, "features string, r2 double, bic double, best boolean")
+
+
+def fuel_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the regression holds on new data: for each month, the error of the
+    model that was fitted to everything landed before it.
+
+    Months are those in which files were registered, in UTC.
+    """
+    lines = drop_lines_containing(_lines(spark, tables_dir).select(*LINE_KEY, "line", "loaded_at"), HEADER_TOKEN)
+    records = parse_delimited(clean_lines(lines), FUEL_FIELDS, min_fields=MIN_FIELDS, keep=[*LINE_KEY, "loaded_at"]).records.distinct()
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    scores = backtest(records.withColumn("month", F.trunc(day, "month")), FEATURES, LABEL, "month")
+    rows = [(s.period, s.train_rows, s.test_rows, s.rmse, s.bias, s.r2) for s in scores]
+    return spark.createDataFrame(rows, "month date, train_rows bigint, test_rows bigint, rmse double, bias double, r2 double")

@@ -154,6 +154,27 @@ def department_report_from(staff: DataFrame, depts: DataFrame, older_than: float
     return per_dept.join(known, "deptid", "left_semi")
 
 
+def department_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the department report does with every employee record, and why.
+
+    Per department id and ``outcome``: the number of ``employees`` and how many
+    of them are ``with_salary``. A record has the first outcome that fits:
+    ``no_age``, ``not_over_30``, ``no_department``, ``unknown_department``,
+    ``repeated`` (several department records have the id) or ``counted``.
+
+    Employees are counted before departments are looked up, so a department that
+    holds most of them costs no more than any other.
+    """
+    age = decimal_number("idade")
+    by_age = F.when(age.isNull(), "no_age").when(age <= 30, "not_over_30").when(F.col("deptid").isNull(), "no_department")
+    staff = staff_rows(spark, tables_dir, REPORT_FIELDS).select("deptid", by_age.alias("outcome"), decimal_number("salario").alias("salary"))
+    counts = staff.groupBy("deptid", "outcome").agg(F.count("*").alias("employees"), F.count("salary").alias("with_salary"))
+    known = dept_records(spark, tables_dir).groupBy(F.col("id").alias("deptid")).agg(F.count("*").alias("_records"))
+    by_department = F.when(F.col("_records").isNull(), "unknown_department").when(F.col("_records") > 1, "repeated").otherwise("counted")
+    joined = counts.join(known, "deptid", "left").withColumn("outcome", F.coalesce("outcome", by_department))
+    return joined.select("deptid", "outcome", "employees", "with_salary")
+
+
 def department_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship HR report (see ``department_report_from``)."""
     return department_report_from(

@@ -78,3 +78,20 @@ def test_very_many_groups_and_unknown_ones(spark):
     found = {r.g: r.prediction for r in model.predict(asked).collect()}
     assert found == {13: pytest.approx(9), -1: None, None: None}
     assert grouped_linreg_fit(rows.limit(0), ["x"], "y", "g").predict(asked).where("prediction is not null").isEmpty()
+
+
+def test_backtest_equals_a_fit_for_every_month(spark, tables):
+    lines = fuel.drop_lines_containing(fuel._lines(spark, tables), fuel.HEADER_TOKEN)
+    loaded = {(r.file_name, r.line_no): r.loaded_at for r in lines.selectExpr("file_name", "line_no", "date_format(loaded_at, 'yyyy-MM-01') as loaded_at").collect()}
+    records = fuel.fuel_records(spark, tables).collect()
+    month = np.array([loaded[r.file_name, r.line_no] for r in records])
+    x, y = np.array([[1.0, *(r[c] for c in fuel.FEATURES)] for r in records]), np.array([r.mpg for r in records])
+    found = fuel.fuel_backtest(spark, tables).collect()
+    assert [str(r.month) for r in found] == sorted(set(month)) and len(found) > 2
+    assert found[0][1:] == (0, int((month == str(found[0].month)).sum()), None, None, None)
+    for r in found[1:]:
+        before, now = month < str(r.month), month == str(r.month)
+        error = x[now] @ np.linalg.lstsq(x[before], y[before], rcond=None)[0] - y[now]
+        assert (r.train_rows, r.test_rows) == (before.sum(), now.sum())
+        assert (r.rmse, r.bias) == (pytest.approx(np.sqrt((error**2).mean()), rel=1e-6), pytest.approx(error.mean(), abs=1e-6))
+        assert r.r2 == pytest.approx(1 - (error**2).sum() / ((y[now] - y[now].mean()) ** 2).sum(), rel=1e-6) if now.sum() > 1 else r.r2 is None

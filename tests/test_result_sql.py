@@ -35,7 +35,7 @@ def test_job_matches_result_sql(spark, tables, name):
     assert_same_rows([tuple(r) for r in df.collect()], expected, rel=1e-7)
 
 
-@pytest.mark.parametrize("name", ["department_report", "staff_records", "car_features", "fuel_records", "landing_load", "pay_gap_report", "make_economy"])
+@pytest.mark.parametrize("name", ["department_report", "staff_records", "car_features", "fuel_records", "landing_load", "pay_gap_report", "make_economy", "department_report_audit", "car_best_buys"])
 def test_job_matches_result_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
