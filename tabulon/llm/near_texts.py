@@ -13,10 +13,20 @@ threshold are confirmed on their full shingle sets.
 Texts with equal sets are one node throughout. In a band that few nodes share
 all pairs are candidates. Where many share it, each is compared with one of
 them, and after that only pairs from different groups matter. Where these are
-still many, their texts are joined exactly, on the rarest shingles of each set:
-two sets above the threshold have one of these in common (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). So no pair is
-given up for a band's size.
+still many, as among texts that share most of a passage and are all just below
+the threshold, their texts are joined exactly by how they differ from the core,
+the shingles that most of them have:
+
+* A set X lacks some shingles of the core and adds others. Two sets share the
+  core less what either lacks, plus the differences that they have in common.
+* If the sizes alone put a pair above the threshold, they do so, too, for either
+  text and the one nearest to the core. So links to that one are enough.
+* Any other pair above the threshold has differences in common, and one of them
+  is among the rarest of each set (Xiao et al., "Efficient Similarity Joins for
+  Near Duplicate Detection", 2008). Only on these are texts joined.
+
+Any core gives the same links, so a sample of the texts may choose it, and no
+pair is given up for a band's size.
 """
 
 from __future__ import annotations
@@ -26,7 +36,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import components
@@ -42,9 +52,9 @@ BAND = 5
 BANDS = BUCKETS // BAND
 #: A band gives all pairs of different groups if up to so many nodes are outside one group.
 CROWD = 24
-#: About so many texts show which shingles are common, and so many shingles are remembered as such.
-SAMPLE, COMMON = 20_000, 1 << 18
-#: Nodes that share a rare shingle are compared in tiles of about so many.
+#: So many texts of a family show what its core is, and which shingles are common.
+SAMPLE = 64
+#: Nodes that share a difference are compared in tiles of about so many.
 TILE = 2_000
 #: A candidate is dropped if its estimate is so many standard errors too low.
 ERRORS = 5.0
@@ -54,7 +64,7 @@ class WordHashes(dict):
     """Hashes of words, kept for the next texts."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -157,19 +167,25 @@ def _in_bands(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.explode(F.array(*(F.xxhash64(F.lit(i), _band(i)) for i in range(BANDS)))).alias("bucket"), "node")
 
 
-def rarest_first(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``shingles`` by their count, then by value; ``common`` is sorted, and what it lacks counts as 0."""
-    if not len(common):
-        return np.sort(shingles)
-    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-    return shingles[np.lexsort((shingles, np.where(common[at] == shingles, counts[at], 0)))]
+def differences(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, drawn: int, percent: int) -> tuple[np.ndarray, int]:
+    """How a set differs from the core of its family, rarest differences first,
+    and its score.
 
-
-def prefix_lengths(count: int, percent: int) -> tuple[int, int]:
-    """Of a set of ``count`` shingles in a common order, how many of the first
-    can be the first one shared with a set alike: one of any size, and one at
-    least as large."""
-    return count - -(-percent * count // 100) + 1, count - -(-2 * percent * count // (100 + percent)) + 1
+    ``known`` has shingles in order that several of ``drawn`` texts of the family
+    have, and ``counts`` how many; the core is what more than half have. Of two
+    sets with ``shared`` common differences, the similarity is ``percent`` or
+    more if their scores and ``2 * (100 + percent) * shared`` add up to 0 or more.
+    """
+    in_core = 2 * counts > drawn
+    core = known[in_core]
+    lacking = np.isin(core, shingles, invert=True)
+    added = np.setdiff1d(shingles, core, assume_unique=True)
+    at = np.minimum(np.searchsorted(known, added), max(len(known) - 1, 0))
+    seen = np.where(known[at] == added, counts[at], 0) if len(known) else np.zeros(len(added), np.int64)
+    found = np.concatenate([added, ~core[lacking]])
+    often = np.concatenate([seen, drawn - counts[in_core][lacking]])
+    score = (100 + percent) * (len(core) - 2 * int(lacking.sum())) - 2 * percent * len(shingles)
+    return found[np.lexsort((found, often))], score
 
 
 class NearTexts:
@@ -234,60 +250,76 @@ class NearTexts:
             new = new.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         return components(new, self.work)
 
-    def _rare_shingles(self, nodes: DataFrame) -> DataFrame:
-        """The shingles that ``nodes`` may share first with a set alike, where several do.
-
-        ``bucket`` is the shingle, ``node`` has ``size`` shingles, and ``left``
-        of them from this one on. ``leads`` tells whether a set at least as
-        large may share it first; of two sets alike, the smaller one's does.
-        """
+    def _families(self, crowded: DataFrame) -> DataFrame:
+        """The texts in crowded buckets, and a ``family`` that all texts of a bucket share."""
+        nodes = self.work.stage(crowded.select("node", F.col("pivot.node").alias("pivot")).distinct())
+        joined = components(nodes.select(F.col("node").alias("a"), F.col("pivot").alias("b")), self.work)
+        nodes = nodes.select("node").distinct().join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("family"))
+        texts = self.texts.join(bounded(self.work.stage(nodes)), "node").dropDuplicates(["node"])
+        return self.work.stage(texts)
+
+    def _differing(self, crowded: DataFrame) -> DataFrame:
+        """Every text in a crowded bucket: its ``family``, ``score`` and ``parts``,
+        what differs from the family's core (see ``differences``)."""
         size, percent = self.size, self.percent
-        texts = self.work.stage(self.texts.join(bounded(nodes), "node", "left_semi").dropDuplicates(["node"]))
+        texts = self._families(crowded)
 
         def all_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = WordHashes()
             for batch in batches:
-                for text in batch["text"]:
-                    yield pd.DataFrame({"shingle": shingle_hashes(words_of(text), size, hashes).view(np.int64)})
-
-        # Any common order is exact; a sample only has to tell the common shingles from the rest.
-        drawn = texts.where(F.pmod(F.xxhash64("node"), F.lit(1 + texts.count() // SAMPLE)) == 0)
-        counted = drawn.select("text").mapInPandas(all_shingles, "shingle long").groupBy("shingle").count().where("count > 1")
-        table = counted.orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
-        common, counts = table["shingle"].to_numpy().view(np.uint64), table["count"].to_numpy()
-        order = np.argsort(common)
-        shared = texts.sparkSession.sparkContext.broadcast((common[order], counts[order]))
-
-        def first_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            hashes = WordHashes()
-            for batch in batches:
-                for node, text in zip(batch["node"], batch["text"], strict=True):
-                    found = rarest_first(shingle_hashes(words_of(text), size, hashes), *shared.value)
-                    reach, lead = prefix_lengths(len(found), percent)
-                    place = np.arange(reach)
-                    yield pd.DataFrame({"bucket": found[:reach].view(np.int64), "node": node, "size": len(found), "left": len(found) - place, "leads": place < lead})
+                for family, text in zip(batch["family"], batch["text"], strict=True):
+                    yield pd.DataFrame({"shingle": shingle_hashes(words_of(text), size, hashes).view(np.int64)}).assign(family=family)
 
         kind = texts.schema["node"].dataType.simpleString()
-        rows = self.work.stage(texts.select("node", "text").mapInPandas(first_shingles, f"bucket long, node {kind}, size long, left long, leads boolean"))
+        place = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
+        drawn = self.work.stage(texts.withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place"))
+        counted = drawn.select("family", "text").mapInPandas(all_shingles, f"shingle long, family {kind}").groupBy("family", "shingle").count().where("count > 1")
+        # A null stands for the sample's size, so that a family without common shingles has a row as well.
+        counted = counted.unionByName(drawn.groupBy("family").count().withColumn("shingle", F.lit(None).cast("long")))
+        known = counted.groupBy("family").agg(F.collect_list(F.when(F.col("shingle").isNotNull(), F.struct("shingle", "count"))).alias("known"), F.max(F.when(F.col("shingle").isNull(), F.col("count"))).alias("drawn"))
+        known = self.work.stage(known.select("family", "drawn", F.col("known.shingle").alias("known"), F.col("known.count").alias("counts")))
+
+        def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            hashes, last, common = WordHashes(), None, ()
+            for batch in batches:
+                for row in batch.itertuples(index=False):
+                    if row.family != last:
+                        shingles = np.asarray(row.known, np.int64).view(np.uint64)
+                        order = np.argsort(shingles)
+                        last, common = row.family, (shingles[order], np.asarray(row.counts, np.int64)[order], row.drawn)
+                    parts, score = differences(shingle_hashes(words_of(row.text), size, hashes), *common, percent)
+                    yield pd.DataFrame({"node": [row.node], "family": [row.family], "score": [score], "parts": [parts.view(np.int64)]})
+
+        compared = texts.join(known, "family").select("node", "family", "text", "known", "counts", "drawn")
+        found = self.work.stage(compared.mapInPandas(compare, f"node {kind}, family {kind}, score long, parts array<long>"))
+        nearest = self.work.stage(found.groupBy("family").agg(F.max(F.struct("score", "node")).alias("nearest")))
         self.work.discard(texts)
-        pivot = F.min(F.struct(F.xxhash64("node").alias("draw"), "node")).alias("pivot")
-        several = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.max("leads").alias("_led"), pivot).where("members > 1 and _led")
-        shared_rows = self.work.stage(rows.join(several.drop("_led"), "bucket"))
-        self.work.discard(rows)
-        return shared_rows
+        return found.join(bounded(nearest), "family")
+
+    def _differences(self, texts: DataFrame) -> DataFrame:
+        """The differences that a text may share first with one above the threshold,
+        where several texts have them: ``bucket``, its ``members``, ``node``, ``score``
+        and how many differences are ``left`` from this one on."""
+        each = 2 * (100 + self.percent)
+        need = F.greatest(F.lit(1), F.ceil(-(F.col("score") + F.col("nearest.score")) / each)).cast("int")
+        first = F.slice("parts", F.lit(1), F.greatest(F.size("parts") - need + 1, F.lit(0)))
+        rows = texts.select("node", "family", "score", F.size("parts").alias("size"), F.posexplode(first).alias("place", "part"))
+        rows = self.work.stage(rows.select(F.xxhash64("family", "part").alias("bucket"), "node", "score", (F.col("size") - F.col("place")).alias("left")))
+        several = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+        return rows.join(several, "bucket")
 
     def _across(self, members: DataFrame, found: DataFrame) -> DataFrame:
-        """All pairs from different components that can be alike and share the bucket's shingle first."""
-        members = self.work.stage(self._with_components(members.drop("pivot"), found))
+        """All pairs from different components that can be alike and share the bucket's difference first."""
+        members = self.work.stage(self._with_components(members, found))
         mixed = members.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
         members = members.join(mixed.select("bucket"), "bucket", "left_semi")
         tiles = F.ceil(F.col("members") / TILE).cast("int")
-        left = members.select("bucket", F.pmod(F.xxhash64("node"), tiles).cast("int").alias("tile"), *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "left", "component")))
-        right = members.where("leads").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        right = right.select("bucket", "tile", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "left", "component")))
-        # The sets share at most what is left of either, and must share this part of their sizes.
-        enough = F.least("left_a", "left_b") * (100 + self.percent) >= (F.col("size_a") + F.col("size_b")) * self.percent
-        apart = (F.col("component_a") != F.col("component_b")) & (F.col("size_a") >= F.col("size_b"))
+        left = members.select("bucket", F.pmod(F.xxhash64("node"), tiles).cast("int").alias("tile"), *(F.col(c).alias(f"{c}_a") for c in ("node", "score", "left", "component")))
+        right = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        right = right.select("bucket", "tile", *(F.col(c).alias(f"{c}_b") for c in ("node", "score", "left", "component")))
+        # The texts share at most what is left of either.
+        enough = F.col("score_a") + F.col("score_b") + 2 * (100 + self.percent) * F.least("left_a", "left_b") >= 0
+        apart = (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b"))
         pairs = left.alias("l").join(right.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.tile") == F.col("r.tile")) & apart & enough)
         return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
@@ -309,12 +341,13 @@ class NearTexts:
             return found
         # What the pivot has brought together is settled as it is; only the rest is compared further.
         judged = self.work.stage(self._judged(crowded, found))
-        apart = self.work.stage(judged.where(F.col("outside") > CROWD).select("node").distinct())
-        if apart.isEmpty():
+        crowded = judged.where(F.col("outside") > CROWD)
+        if crowded.isEmpty():
             return self._joined(pairs_of_few(judged), found)
-        members = self._rare_shingles(apart)
-        found = self._joined(pairs_of_few(judged).unionByName(stars(members)), found)
-        return self._joined(self._across(members, found), found)
+        texts = self._differing(crowded)
+        by_size = texts.where("score + nearest.score >= 0 and node != nearest.node").select(F.col("nearest.node").alias("a"), F.col("node").alias("b"))
+        found = self._joined(pairs_of_few(judged).unionByName(by_size), found)
+        return self._joined(self._across(self._differences(texts), found), found)
 
 
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -106,6 +106,37 @@ def test_pairs_just_above_the_threshold_among_many_just_below(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+@pytest.mark.parametrize("known", [[], [1, 2, 3, 4, 5, 90]])
+def test_scores_of_differences_decide_a_pair(known):
+    """Similarity follows from the differences from any core."""
+    draw = random.Random(9)
+    known, counts = np.array(known, np.uint64), np.array([9, 4, 8, 10, 6, 2][: len(known)])
+    for _ in range(300):
+        a, b = (np.unique(np.array(draw.sample(range(14), draw.randint(1, 12)), np.uint64)) for _ in range(2))
+        (parts_a, score_a), (parts_b, score_b) = (near_texts.differences(x, known, counts, 10, 60) for x in (a, b))
+        shared = len(set(parts_a.tolist()) & set(parts_b.tolist()))
+        alike = 100 * len(np.intersect1d(a, b)) >= 60 * len(np.union1d(a, b))
+        assert (score_a + score_b + 2 * 160 * shared >= 0) == alike
+
+
+def test_pairs_to_confirm_grow_with_the_texts_not_with_their_square(spark, monkeypatch):
+    """Twice as many texts that share most of a passage, nearly all just below the threshold."""
+    confirmed, pairs = near_texts.NearTexts.confirmed, []
+
+    def count(search, given):
+        pairs[-1] += given.count()
+        return confirmed(search, given)
+
+    monkeypatch.setattr(near_texts.NearTexts, "confirmed", count)
+    passage = [f"p{n}" for n in range(300)]
+    for texts in (400, 800):
+        pairs.append(0)
+        rows = [(i, " ".join([*passage, *(f"both{i // 2}x{n}" for n in range(8)), *(f"own{i}x{n}" for n in range(24))])) for i in range(texts)]
+        found = near_texts.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+    assert pairs[1] < 3 * pairs[0] < 60 * 400
+
+
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL", 8)
     monkeypatch.setattr(near_vectors, "TILE", 16)
