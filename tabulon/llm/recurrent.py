@@ -26,7 +26,7 @@ WORD_ROWS, PART_ROWS, WIDTH, STATES = 1 << 14, 1 << 14, 8, 8
 #: Pull of the tables' rows towards zero.
 DECAY = 1e-6
 #: Words whose inputs a classifier remembers at once.
-MEMORY = 200_000
+MEMORY = 50_000
 
 
 def words_of(text: str) -> list[str]:
