@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import components
+from tabulon.llm.memory import give_back, tidy
 from tabulon.llm.workspace import Workspace, bounded
 
 BUCKETS = 128
@@ -155,7 +156,7 @@ def sketch(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"id {kind}, n_shingles long, set_a long, set_b long, registers binary"
-    return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInPandas(make, schema)
+    return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInPandas(tidy(make), schema)
 
 
 def _band(number: int) -> Column:
@@ -211,7 +212,9 @@ class NearTexts:
 
         @F.pandas_udf("boolean")
         def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-            return pd.Series([alike(a, b, size, percent) for a, b in zip(left, right, strict=True)], dtype=bool)
+            found = pd.Series([alike(a, b, size, percent) for a, b in zip(left, right, strict=True)], dtype=bool)
+            give_back()
+            return found
 
         def beside(table: DataFrame, end: str) -> DataFrame:
             return table.select(*(F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in table.columns))
@@ -273,7 +276,7 @@ class NearTexts:
         kind = texts.schema["node"].dataType.simpleString()
         place = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
         drawn = self.work.stage(texts.withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place"))
-        counted = drawn.select("family", "text").mapInPandas(all_shingles, f"shingle long, family {kind}").groupBy("family", "shingle").count().where("count > 1")
+        counted = drawn.select("family", "text").mapInPandas(tidy(all_shingles), f"shingle long, family {kind}").groupBy("family", "shingle").count().where("count > 1")
         # A null stands for the sample's size, so that a family without common shingles has a row as well.
         counted = counted.unionByName(drawn.groupBy("family").count().withColumn("shingle", F.lit(None).cast("long")))
         known = counted.groupBy("family").agg(F.collect_list(F.when(F.col("shingle").isNotNull(), F.struct("shingle", "count"))).alias("known"), F.max(F.when(F.col("shingle").isNull(), F.col("count"))).alias("drawn"))
@@ -291,7 +294,7 @@ class NearTexts:
                     yield pd.DataFrame({"node": [row.node], "family": [row.family], "score": [score], "parts": [parts.view(np.int64)]})
 
         compared = texts.join(known, "family").select("node", "family", "text", "known", "counts", "drawn")
-        found = self.work.stage(compared.mapInPandas(compare, f"node {kind}, family {kind}, score long, parts array<long>"))
+        found = self.work.stage(compared.mapInPandas(tidy(compare), f"node {kind}, family {kind}, score long, parts array<long>"))
         nearest = self.work.stage(found.groupBy("family").agg(F.max(F.struct("score", "node")).alias("nearest")))
         self.work.discard(texts)
         return found.join(bounded(nearest), "family")

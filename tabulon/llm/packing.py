@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.byte_pairs import byte_pairs
+from tabulon.llm.memory import tidy
 from tabulon.llm.workspace import Workspace
 
+#: Documents whose pieces are handed over at a time.
+DOCUMENTS = 1_000
 #: Pieces packed together, about; more leave a little less padding.
 GROUP_PIECES = 50_000
 
@@ -57,7 +60,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, length: int, end_id: int, key: s
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = byte_pairs(shared.value)
-        for batch in batches:
+        for batch in (b.iloc[at : at + DOCUMENTS] for b in batches for at in range(0, len(b), DOCUMENTS)):
             pieces = []
             for name, content in zip(batch[key], batch[text], strict=True):
                 ids = np.append(codec.plain(content or ""), np.uint32(end_id)).astype("<u4")
@@ -69,7 +72,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, length: int, end_id: int, key: s
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
-    return docs.select(key, text).mapInPandas(cut, schema)
+    return docs.select(key, text).mapInPandas(tidy(cut), schema)
 
 
 def pack_pieces(pieces: DataFrame, room: int, group_pieces: int = GROUP_PIECES) -> DataFrame:

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.llm.memory import give_back
 from tabulon.llm.recurrent import Classifier
 
 #: Training texts at most, toxic and clean ones.
@@ -55,6 +56,7 @@ def toxicity(docs: DataFrame, model: Classifier, text: Column) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(shared.value.predict(batch.tolist()), dtype=float)
+        give_back()
 
     return score(text)
 
