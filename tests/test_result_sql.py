@@ -7,10 +7,10 @@ import os
 import pytest
 from compare import assert_same_rows, duckdb_rows
 
-from tabulon.plans import cars, flowers, fuel, hr, landing, makes
+from tabulon.plans import cars, flowers, fuel, hr, landed_files, landing, makes
 from tabulon.plans.sql import result_queries, result_sql
 
-PLANS = (hr, fuel, flowers, cars, landing, makes)
+PLANS = (hr, fuel, flowers, cars, landing, landed_files, makes)
 NAMES = sorted(result_queries())
 
 
@@ -35,7 +35,7 @@ def test_job_matches_result_sql(spark, tables, name):
     assert_same_rows([tuple(r) for r in df.collect()], expected, rel=1e-7)
 
 
-@pytest.mark.parametrize("name", ["department_report", "staff_records", "car_features", "fuel_records", "landing_load", "pay_gap_report", "make_economy", "department_report_audit", "car_best_buys"])
+@pytest.mark.parametrize("name", ["department_report", "staff_records", "car_features", "fuel_records", "landing_load", "landing_profile", "landing_resends", "pay_gap_report", "make_economy", "department_report_audit", "car_best_buys"])
 def test_job_matches_result_sql_on_dirty_copy(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
