@@ -7,17 +7,18 @@ distance, the sum would be too large; so a similar pair is close in one block
 at least. Each block is joined by range on its own, and pairs close there are
 confirmed on the full vectors.
 
-The range join cuts a block's space at zero in some of its dimensions. A
-vector belongs to one cell, and is a guest in each later cell that its range
-reaches. Crowded cells are cut into tiles that meet in pairs. Pairs are counted
-where they are found, never written out, and a pair that is close in several
-blocks counts in the first.
+The range join cuts a block's space into cells, by intervals in each of its
+dimensions. A vector belongs to one cell, and is a guest in each later cell that
+its range reaches. Those that belong to a cell are compared with each other and
+with its guests. Crowded cells are cut into tiles that meet in pairs. Pairs are
+counted where they are found, never written out, and a pair that is close in
+several blocks counts in the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,14 @@ from tabulon.llm.components import components
 from tabulon.llm.workspace import Workspace
 
 BLOCKS = 8
-#: Vectors of a cell, guests included, that one task compares with each other.
-TILE = 2048
-#: A block is cut in more dimensions until its cells have about so many vectors.
-CELL = 4096
+#: Vectors of a cell, guests included, that are compared with as many others at once.
+TILE = 16_384
+#: A block is cut further until about so many vectors belong to each of its cells.
+CELL = 8192
+#: Pairs whose distances are held at once.
+PAIRS = 2_000_000
+#: Allowance for rounding in single precision, where pairs are only looked for.
+COARSE = 1e-4
 #: Allowance for rounding, on squared distances of unit vectors.
 SLACK = 1e-9
 
@@ -62,17 +67,27 @@ def squares(rows: np.ndarray) -> np.ndarray:
     return total
 
 
-def cells(block: np.ndarray, cuts: int, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Rows, their cells, and whether they belong there: each row's own cell,
-    then those with a higher number that lie within the budget."""
-    sides = (block[:, :cuts] >= 0).astype(np.int64)
-    weights = 1 << np.arange(cuts)
-    home = sides @ weights
-    costs = block[:, :cuts] ** 2
-    for flipped in product((0, 1), repeat=cuts):
-        other = (sides ^ np.array(flipped, np.int64)) @ weights
-        rows = np.flatnonzero((costs @ np.array(flipped, float) <= budget + SLACK) & (other > home)) if any(flipped) else np.arange(len(block))
-        yield rows, other[rows], not any(flipped)
+def cells(block: np.ndarray, cuts: int, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, cells, and whether a row belongs there: each row in its own cell, and
+    in those with a higher number that lie within the budget.
+
+    There are ``2 ** cuts`` cells. Each dimension is halved in turn, at quantiles
+    of the normal distribution that rotated coordinates come close to.
+    """
+    width = block.shape[1]
+    rows, cell, own, cost = np.arange(len(block)), np.zeros(len(block), np.int64), np.zeros(len(block), np.int64), np.zeros(len(block))
+    for axis in range(min(cuts, width)):
+        count = 1 << (cuts // width + (axis < cuts % width))
+        spread = NormalDist(0, (width * BLOCKS) ** -0.5)
+        edges = np.array([-np.inf, *(spread.inv_cdf(k / count) for k in range(1, count)), np.inf])
+        at = block[rows, axis]
+        gaps = np.maximum(np.maximum(edges[:-1] - at[:, None], at[:, None] - edges[1:]), 0)
+        costs = cost[:, None] + gaps * gaps
+        which, interval = np.nonzero(costs <= budget + SLACK)
+        own = (own * count + np.searchsorted(edges[1:-1], at, side="right"))[which]
+        rows, cell, cost = rows[which], cell[which] * count + interval, costs[which, interval]
+    kept = cell >= own
+    return rows[kept], cell[kept], (cell == own)[kept]
 
 
 def roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -89,33 +104,50 @@ def roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = after
 
 
+def close_pairs(block: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row in ``left`` and one in ``right`` that may be within the budget."""
+    size, one = squares(block)[:, None], np.ones((len(block), 1))
+    # The product of these two is the squared distance.
+    a, b = np.hstack([-2 * block, size, one]).astype(np.float32), np.hstack([block, one, size]).astype(np.float32)[right].T
+    step = max(1, PAIRS // max(len(right), 1))
+    for start in range(0, len(left), step):
+        rows = left[start : start + step]
+        near = np.flatnonzero((a[rows] @ b <= budget + COARSE).ravel())
+        if len(near):
+            yield rows[near // len(right)], right[near % len(right)]
+
+
 def linked_pairs(vectors: np.ndarray, home: np.ndarray, tile: np.ndarray, number: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one group with a cosine of ``least`` or more that are
-    close in block ``number`` and in none before."""
+    close in block ``number`` and in none before.
+
+    In a group of two tiles, only pairs across them count. One row of a pair at
+    least belongs to the cell.
+    """
     turned = rotated(vectors)
     budget = (2 - 2 * least) / BLOCKS
     width = turned.shape[1] // BLOCKS
-    block = turned[:, number * width : (number + 1) * width]
     lengths = squares(vectors)
-    both = tile.min() != tile.max()
-    left, right = (np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())) if both else (np.arange(len(vectors)),) * 2
-    size = (block * block).sum(axis=1)
-    for start in range(0, len(left), 512):
-        rows = left[start : start + 512]
-        apart = size[rows][:, None] + size[right] - 2 * block[rows] @ block[right].T
-        i, j = np.nonzero(apart <= budget + 1e-6)
-        a, b = rows[i], right[j]
-        fitting = (home[a] | home[b]) & ((a < b) | both)
-        a, b = a[fitting], b[fitting]
-        for begin in range(0, len(a), 200_000):
-            c, d = a[begin : begin + 200_000], b[begin : begin + 200_000]
-            dot = (vectors[c] * vectors[d]).sum(axis=1)
-            near = dot / np.sqrt(lengths[c] * lengths[d]) >= least
-            c, d = c[near], d[near]
-            gaps = turned[c] - turned[d]
-            close = np.stack([squares(gaps[:, k * width : (k + 1) * width]) <= budget + SLACK for k in range(BLOCKS)], axis=1)
-            first = close.argmax(axis=1) == number
-            yield c[first], d[first]
+    rows = np.arange(len(vectors))
+    low = tile == tile.min()
+    if low.all():
+        own = rows[home]
+        sides = [(own, own), (own, rows[~home])]
+    else:
+        sides = [(rows[low & home], rows[~low]), (rows[low & ~home], rows[~low & home])]
+    for left, right in sides:
+        for a, b in close_pairs(turned[:, number * width : (number + 1) * width], left, right, budget):
+            if left is right:
+                a, b = a[a < b], b[a < b]
+            for begin in range(0, len(a), 200_000):
+                c, d = a[begin : begin + 200_000], b[begin : begin + 200_000]
+                near = (vectors[c] * vectors[d]).sum(axis=1) / np.sqrt(lengths[c] * lengths[d]) >= least
+                c, d = c[near], d[near]
+                gaps = turned[c] - turned[d]
+                close = np.stack([squares(gaps[:, k * width : (k + 1) * width]) <= budget + SLACK for k in range(BLOCKS)], axis=1)
+                first = close.argmax(axis=1) == number
+                if first.any():
+                    yield c[first], d[first]
 
 
 def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -135,22 +167,28 @@ def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_i
     rows = vectors.select(F.col(key).alias("id"), F.when(usable, given).alias("vector"))
     # Equal vectors are one node that counts for all of them.
     nodes = work.stage(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("weight")))
-    cuts = int(np.clip(np.ceil(np.log2(max(nodes.count(), 1) / CELL)), 0, 8))
+    cuts = max(0, int(np.ceil(np.log2(max(nodes.count(), 1) / CELL))))
     budget = (2 - 2 * least) / BLOCKS
     node_type = vectors.schema[key].dataType.simpleString()
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, same in batch.groupby(batch["vector"].map(len)):
-                turned = rotated(np.stack(same["vector"].to_numpy()))
+                stacked = np.stack(same["vector"].to_numpy())
+                same = same.assign(vector=[row.tobytes() for row in stacked], size=size)
+                turned = rotated(stacked)
                 width = turned.shape[1] // BLOCKS
                 for number in range(BLOCKS):
-                    for at, cell, home in cells(turned[:, number * width : (number + 1) * width], min(cuts, width), budget):
-                        part = same.iloc[at]
-                        yield part.assign(size=size, block=number, cell=cell, home=home)
+                    at, cell, home = cells(turned[:, number * width : (number + 1) * width], cuts, budget)
+                    yield same.iloc[at].assign(block=number, cell=cell, home=home)
+
+    def crowd_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in placed_rows(batches):
+            yield part.groupby(["size", "block", "cell"]).size().reset_index(name="count")
 
-    placed = nodes.mapInPandas(deal, f"vector array<double>, node {node_type}, weight long, size int, block int, cell long, home boolean")
-    crowds = placed.groupBy("size", "block", "cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    placed = nodes.mapInPandas(placed_rows, f"vector binary, node {node_type}, weight long, size int, block int, cell long, home boolean")
+    sizes = nodes.mapInPandas(crowd_sizes, "size int, block int, cell long, count long")
+    crowds = sizes.groupBy("size", "block", "cell").agg(F.ceil(F.sum("count") / TILE).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     met = (
         placed.join(crowds, ["size", "block", "cell"])
@@ -166,7 +204,8 @@ def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_i
         links, label = np.zeros(len(group), np.int64), np.arange(len(group))
         first = group.iloc[0]
         if first["low"] == first["high"] or tiles.min() != tiles.max():
-            for a, b in linked_pairs(np.stack(group["vector"].to_numpy()), home, tiles, int(first["block"]), least):
+            given = np.frombuffer(b"".join(group["vector"]), np.float64).reshape(len(group), -1)
+            for a, b in linked_pairs(given, home, tiles, int(first["block"]), least):
                 np.add.at(links, a, weight[b])
                 np.add.at(links, b, weight[a])
                 label = roots(len(group), np.concatenate([a, np.arange(len(group))]), np.concatenate([b, label]))
