@@ -93,6 +93,8 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     if repeated.isEmpty():
         return kept
     repeated = bounded(repeated)
-    single = docs.join(repeated, same(repeated), "left_semi").withColumn("_digest", digest)
-    single = single.dropDuplicates([key, "_digest"]).drop("_digest")
+    # Longer than every name in ``docs``, so it replaces none of its columns.
+    mark = "_".join(["digest", *docs.columns])
+    single = docs.join(repeated, same(repeated), "left_semi").withColumn(mark, digest)
+    single = single.dropDuplicates([key, mark]).drop(mark)
     return kept.join(repeated, same(repeated), "left_anti").unionByName(single)

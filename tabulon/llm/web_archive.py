@@ -29,6 +29,8 @@ from tabulon.llm.workspace import Workspace
 LEAST_REVISIT = 100
 #: A task begins a new archive beyond this size.
 ARCHIVE_BYTES = 256 << 20
+#: About so many bytes of archives are read by one task.
+TASK_BYTES = 16 << 20
 #: Records at most so far apart are read together, up to so many bytes at once.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 
@@ -124,7 +126,8 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
     """The records that ``index`` lists, with the columns of ``RECORD``.
 
     Every full payload is checked against its digest. Without ``payloads``
-    that column is null.
+    that column is null. The records are dealt to tasks by their summed length,
+    for the index itself is far too small to tell how much there is to read.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,7 +144,8 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 yield out if payloads else out.assign(payload=None)
 
     placed = index.select("archive", "offset", "length")
-    return placed.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORD)
+    total = placed.agg(F.sum("length")).first()[0] or 0
+    return placed.repartitionByRange(1 + total // TASK_BYTES, "archive", "offset").sortWithinPartitions("archive", "offset").mapInPandas(read, RECORD)
 
 
 def joined_ranges(index: pd.DataFrame) -> Iterator[tuple[int, int, list[tuple[str, int, int]]]]:

@@ -201,6 +201,23 @@ def test_first_fit_takes_the_first_sequence_with_room():
     assert list(zip(*packing.first_fit(sizes, 50), strict=True)) == expected
 
 
+def test_dropping_copies_keeps_columns_of_any_name(spark):
+    # Rows made up for the test: one is repeated in full, one is a shorter copy.
+    rows = [(1, "a  b", "p", "k"), (1, "a  b", "p", "k"), (2, "ab", "q", "k"), (3, None, "r", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _digest string, _key string")
+    assert sorted(tuple(r) for r in exact_dedup.drop_copies(docs).collect()) == [rows[0], rows[3]]
+
+
+def test_archives_are_read_by_tasks_of_bounded_size(spark, monkeypatch):
+    pages = spark.range(200).selectExpr("id as page_id", "'http://a.example/' as url", "repeat(sha2(string(id), 256), 9) as html")
+    index, folder = web_archive.archive_pages(pages, "2026-01-01T00:00:00Z")
+    monkeypatch.setattr(web_archive, "TASK_BYTES", 20_000)
+    found = web_archive.read_records(index, folder)
+    size = sum(r.length for r in index.select("length").collect())
+    assert found.rdd.getNumPartitions() == 1 + size // 20_000 > 2
+    assert sorted((int(r.page), bytes(r.payload).decode()) for r in found.collect()) == sorted((r.page_id, r.html) for r in pages.collect())
+
+
 def test_archives_give_back_every_page(spark, scratch):
     body = "<p>same page</p>" * 10
     pages = [(1, "http://a/\r\nx", body), (2, None, body), (3, "b", None), (4, "b", "short"), (5, "b", "short"), (6, "ü", "é" * 90), (None, "c", body)]
