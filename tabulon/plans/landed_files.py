@@ -3,6 +3,7 @@ which files were likely sent twice."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tabulon.operators.staging import fit_input
 from tabulon.plans import hr
 from tabulon.plans.landing import DATA_SETS
 from tabulon.session import shared_folder
-from tabulon.sources.landed import LINE_KEY, clean_lines, read_table
+from tabulon.sources.landed import LINE_KEY, clean_lines, dealt_out, read_table, without_copies
 
 # Header lines of the delimited files, which also name their fields.
 HEADERS = {
@@ -24,6 +25,9 @@ HEADERS = {
 FIELDS = {**{name: tuple(header.split(",")) for name, header in HEADERS.items()}, "staff": hr.STAFF_FIELDS}
 
 FILE = ["data_set", "file_name"]
+# Two numbers of 60 bits that tell a record's text, and those that a file's marks are nearest to.
+TEXT = ["text", "text_more"]
+MARKS_NEAR = [at << 58 for at in range(4)]
 
 
 def _lines(spark: SparkSession, tables_dir: str, data_set: str) -> DataFrame:
@@ -84,7 +88,7 @@ def record_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def texts(name: str) -> DataFrame:
         read = DATA_SETS[name].read(clean_lines(_lines(spark, tables_dir, name)))
-        records = read.where("is_record and not header").select(*LINE_KEY, "line").distinct()
+        records = without_copies(read.where("is_record and not header").select(*LINE_KEY, "line"))
         return records.select(F.lit(name).alias("data_set"), "file_name", "line")
 
     return reduce(DataFrame.unionByName, [texts(name) for name in DATA_SETS])
@@ -97,10 +101,12 @@ def _kept(df: DataFrame) -> DataFrame:
 
 def _holding_all(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those ``pairs`` whose ``original`` holds each text of ``file_name`` as often or more."""
-    wanted = pairs.join(texts, FILE)
-    held = texts.select("data_set", F.col("file_name").alias("original"), "line", F.col("n").alias("held"))
-    met = wanted.join(held, ["data_set", "original", "line"]).where("held >= n")
-    return met.groupBy(*FILE, "original", "original_records", "texts").agg(F.count("*").alias("met")).where("met = texts").drop("met", "texts")
+    pair, place = [*FILE, "original", "original_records"], ["data_set", "original", *TEXT]
+    wanted = dealt_out(texts.join(pairs, FILE), *place).groupBy(*pair, *TEXT).agg(F.count("*").alias("n"))
+    held = texts.withColumnRenamed("file_name", "original").join(pairs, ["data_set", "original"], "left_semi")
+    held = dealt_out(held, *place).groupBy(*place).agg(F.count("*").alias("held"))
+    enough = F.coalesce(F.col("held") >= F.col("n"), F.lit(False))
+    return wanted.join(held, place, "left").groupBy(*pair).agg(F.min(enough).alias("whole")).where("whole").drop("whole")
 
 
 def repeated_files(records: DataFrame) -> DataFrame:
@@ -113,38 +119,51 @@ def repeated_files(records: DataFrame) -> DataFrame:
     of several the one with most records, then the first name) and ``records``.
     No original is itself listed.
 
-    Files with equal records are told by a digest that adds up over their
-    texts, and only the first of them is looked at further. The largest file
-    that holds a text is found for each text. A file that is itself the largest
-    for one of its texts repeats none, which settles most files without any
-    comparison. Of the others, each is compared with the largest file that
-    holds its rarest text; if that lacks something, with all that hold it.
+    A text is told by 120 bits of its SHA-256, and files with equal records by
+    the sums of these; only the first of them is looked at further. A few texts
+    of each file are its marks. Whatever repeats a file holds all its marks, so
+    only larger files that do are compared with it text by text: first the
+    largest, and if that lacks something, the others. So the records of most
+    files are never dealt out again, and the small tables in between are written,
+    as Spark then knows that they are small enough to send to every task.
     """
-    counts = records.groupBy(*FILE, "line").agg(F.count("*").alias("n"))
-    with fit_input(counts, "resends") as texts:
-        digest = F.sha2(F.concat_ws(":", "n", "line"), 256)
-        parts = [F.sum(F.conv(F.substring(digest, at, 15), 16, 10).cast("decimal(19,0)")).alias(f"digest{at}") for at in (1, 16, 31)]
-        files = _kept(texts.groupBy(*FILE).agg(F.sum("n").alias("records"), F.count("*").alias("texts"), *parts))
-        alike = ["data_set", "records", "texts", *[c for c in files.columns if c.startswith("digest")]]
-        classes = files.groupBy(*alike).agg(F.min("file_name").alias("first"))
-        firsts = classes.select("data_set", F.col("first").alias("file_name"), "records", "texts")
-
-        held = texts.join(firsts, FILE)
-        largest = F.min(F.struct((-F.col("records")).alias("less"), F.col("file_name").alias("original"))).alias("largest")
-        holders = held.groupBy("data_set", "line").agg(F.count("*").alias("files"), largest)
-        rarest = F.min(F.struct("files", "line", "n", "largest")).alias("rarest")
-        found = held.join(holders, ["data_set", "line"]).groupBy(*FILE, "records", "texts").agg(F.max("largest.less").alias("less"), rarest)
-        unsettled = _kept(found.where("-less > records").select(*FILE, "records", "texts", "rarest"))
-
-        likely = unsettled.select(*FILE, "texts", F.col("rarest.largest.original").alias("original"), (-F.col("rarest.largest.less")).alias("original_records"))
-        sure = _kept(_holding_all(likely, texts))
-        open_files = unsettled.join(sure, FILE, "left_anti").select(*FILE, "records", "texts", F.col("rarest.line").alias("line"), F.col("rarest.n").alias("least"))
-        others = held.select("data_set", "line", F.col("file_name").alias("original"), F.col("records").alias("original_records"), "n")
-        possible = open_files.join(others, ["data_set", "line"]).where("n >= least and original_records > records")
-        more = _holding_all(possible.select(*FILE, "texts", "original", "original_records"), texts)
+    with ExitStack() as stack:
+
+        def staged(df: DataFrame, name: str) -> DataFrame:
+            return stack.enter_context(fit_input(df, f"resends-{name}", cached=False))
+
+        digest = F.sha2("line", 256)
+        numbers = [F.conv(F.substring(digest, at, 15), 16, 10).cast("long").alias(name) for name, at in zip(TEXT, (1, 16), strict=True)]
+        texts = staged(records.select(*FILE, *numbers), "texts")
+        sums = [F.sum(F.col(name).cast("decimal(19,0)")).alias(f"sum_{name}") for name in TEXT]
+        marks = F.array_distinct(F.array(*[F.min(F.col(TEXT[0]).bitwiseXOR(near)).bitwiseXOR(near) for near in map(F.lit, MARKS_NEAR)]))
+        files = staged(texts.groupBy(*FILE).agg(F.count("*").alias("records"), *sums, marks.alias("marks")), "files")
+        alike = [c for c in files.columns if c != "file_name"]
+        firsts = staged(files.groupBy(*alike).agg(F.min("file_name").alias("file_name")), "firsts")
+
+        mark = ["data_set", TEXT[0]]
+        marked = firsts.select(*FILE, "records", F.explode("marks").alias(TEXT[0]))
+        found = texts.join(marked.select(*mark), mark, "left_semi").select(*FILE, TEXT[0]).distinct()
+        sizes = firsts.select("data_set", F.col("file_name").alias("original"), F.col("records").alias("original_records"))
+        holders = staged(found.withColumnRenamed("file_name", "original").join(sizes, ["data_set", "original"]), "holders")
+
+        rarest = F.min(F.struct("holders", TEXT[0])).alias("rarest")
+        rare = marked.join(holders.groupBy(*mark).agg(F.count("*").alias("holders")), mark).groupBy(*FILE, "records").agg(rarest)
+        larger = rare.select(*FILE, "records", f"rarest.{TEXT[0]}").join(holders, mark).where("original_records > records")
+        pairs = larger.select(*FILE, "original", "original_records").join(firsts.select(*FILE, "marks"), FILE)
+        met = pairs.withColumn(TEXT[0], F.explode("marks")).join(holders.drop("original_records"), ["data_set", "original", TEXT[0]])
+        met = met.groupBy(*pairs.columns).agg(F.count("*").alias("met")).where("met = size(marks)")
+        possible = staged(met.drop("marks", "met"), "possible")
+
         best = F.min(F.struct((-F.col("original_records")).alias("less"), F.col("original"))).alias("best")
+        best_of = [*FILE, "best.original", (-F.col("best.less")).alias("original_records")]
+        likely = staged(possible.groupBy(*FILE).agg(best).select(*best_of), "likely")
+        sure = staged(_holding_all(likely, texts), "sure")
+        others = possible.join(sure, FILE, "left_anti").join(likely, [*FILE, "original"], "left_anti")
+        more = _holding_all(staged(others, "others"), texts)
         within = sure.unionByName(more).groupBy(*FILE).agg(best).select("data_set", F.col("file_name").alias("first"), F.col("best.original").alias("within"))
 
+        classes = firsts.withColumnRenamed("file_name", "first")
         listed = files.join(classes, alike).join(within, ["data_set", "first"], "left").withColumn("original", F.coalesce("within", "first"))
         return _kept(listed.where("original != file_name").select(*FILE, "original", "records"))
 

@@ -38,3 +38,19 @@ def test_repeated_files_equal_all_pairs(spark):
 
 def test_no_records_repeat_nothing(spark):
     assert landed_files.repeated_files(spark.createDataFrame([], "data_set string, file_name string, line string")).isEmpty()
+
+
+def test_only_files_that_may_hold_all_are_compared(spark, monkeypatch):
+    compared = []
+
+    def counted(pairs, texts, holding_all=landed_files._holding_all):
+        compared.extend((r.file_name, r.original) for r in pairs.collect())
+        return holding_all(pairs, texts)
+
+    monkeypatch.setattr(landed_files, "_holding_all", counted)
+    # Record texts made up for the test. Each of the first file's also stands in a larger file, but none holds them all.
+    files = {"a": range(40), "b": range(-60, 20), "c": range(20, 100), "d": range(20, 60)}
+    rows = [("a", name, f"text {n}") for name, texts in files.items() for n in texts]
+    found = landed_files.repeated_files(spark.createDataFrame(rows, "data_set string, file_name string, line string")).collect()
+    assert [tuple(r) for r in found] == [("a", "d", "c", 40)]
+    assert compared == [("d", "c")]
