@@ -32,7 +32,7 @@ from tabulon.operators.relational import count_rows
 from tabulon.operators.sampling import assign_parts, part_column
 from tabulon.operators.stats import target_correlations
 from tabulon.sources.json_records import Parsed
-from tabulon.sources.landed import LINE_KEY, clean_lines, drop_lines_containing, read_table
+from tabulon.sources.landed import LINE_KEY, clean_lines, drop_lines_containing, read_table, without_copies
 
 HEADER_TOKEN = "CYLINDERS"
 LABEL = "mpg"
@@ -77,7 +77,7 @@ def parse_fuel(lines: DataFrame) -> Parsed:
     carries five doubles instead of free-text vehicle names.
     """
     parsed = parse_fuel_lines(lines)
-    return Parsed(parsed.records.distinct(), parsed.rejects.distinct())
+    return Parsed(without_copies(parsed.records), without_copies(parsed.rejects))
 
 
 def fuel_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.cleaning import Field
 from tabulon.plans import cars, fuel
-from tabulon.sources.landed import LINE_KEY, read_table
+from tabulon.sources.landed import LINE_KEY, read_table, without_copies
 
 
 def _trimmed(text: Column) -> Column:
@@ -33,7 +33,7 @@ def make_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     listed = cars.parse_cars(read_table(spark, f"{tables_dir.rstrip('/')}/car_lines.parquet"), (CAR_MAKE,)).records
     tested = fuel.parse_fuel_lines(read_table(spark, f"{tables_dir.rstrip('/')}/fuel_lines.parquet"), (TESTED_MAKE,)).records
-    tested = tested.select(*LINE_KEY, "make", "mpg").distinct()
+    tested = without_copies(tested.select(*LINE_KEY, "make", "mpg"))
     both = listed.select("make", F.col("mpg").alias("listed"), F.lit(None).cast("double").alias("tested")).unionByName(
         tested.select("make", F.lit(None).cast("double").alias("listed"), F.col("mpg").alias("tested"))
     )

@@ -7,10 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from tabulon.plans import hr
+from tabulon.plans import cars, fuel, hr
 from tabulon.sources.files import scan_csv_header, scan_json_lines, scan_text_lines
 from tabulon.sources.json_records import parse_json_strings
-from tabulon.sources.landed import distinct_lines, drop_header_lines
+from tabulon.sources.landed import distinct_lines, drop_header_lines, without_copies
 
 
 def _write(path: str, text: str) -> str:
@@ -69,3 +69,11 @@ def test_landed_lines_round_trip_through_text_files(spark, tables, scratch):
         back.select(F.lit(one_file).alias("file_name"), F.monotonically_increasing_id().cast("int").alias("line_no"), "line")
     )
     assert parsed.records.count() + parsed.rejects.count() == len(stripped)
+
+
+def test_copies_are_dropped_by_all_shuffle_partitions(spark, tables):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = [fuel.fuel_records(spark, tables), cars.car_features(spark, tables)]
+    assert [df.rdd.getNumPartitions() for df in records] == [tasks, tasks]
+    twice = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x")], "file_name string, line_no int, line string")
+    assert sorted(map(tuple, without_copies(twice).collect())) == [("a", 1, "x"), ("a", 2, "x")]
