landing_load: a first load no longer shuffles all lines to skip loaded files

Symptom: landing_load wrote 262 MB of shuffle for 0.06 GB of line tables, and sent most lines through two shuffles.
Evidence: before anything is loaded, the list of loaded files was an empty table of unknown size. Spark planned a sort-merge join with it, and shuffled every line by file name before it saw that the list is empty.
Fix: the empty table is now known to be empty when the query is planned, so the join and its shuffle are gone. Later loads join with the written list as before.
Effect: at 1 GB of input CPU 652 -> 638 s, shuffle 3.15 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2509 -> 2302 s, shuffle 18.96 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 5.29 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 623 -> 628 s, shuffle 3.15 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -51,7 +51,8 @@ class Publication:
         columns = T.StructType.fromDDL(schema)
         paths = [f"{self.folder}/{table}/run={run}" for run in self.finished()]
         if not paths:
-            return self.spark.createDataFrame([], columns)
+            # With the limit, Spark plans with an empty table, not one of unknown size: joins with it shuffle nothing.
+            return self.spark.createDataFrame([], columns).limit(0)
         return self.spark.read.schema(columns).option("basePath", f"{self.folder}/{table}").parquet(*paths).select(*columns.names)
 
     def begin(self) -> Run:

@@ -88,3 +88,10 @@ def test_of_two_runs_at_once_one_publishes(spark, scratch):
     assert published.read("t", "id bigint").count() == 3
     published.begin().discard()
     assert published.read("t", "id bigint").count() == 3
+
+
+def test_before_the_first_run_there_is_nothing_to_join_with(spark, scratch):
+    published = Publication(spark, f"{scratch}/out")
+    new = spark.range(5).join(published.read("t", "id bigint"), "id", "left_anti")
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert new.count() == 5
