op2_near_vectors: fewer copies of each vector are sent out to be compared

Symptom: five times the vectors cost op2_near_vectors 6.8 times the CPU seconds and 7.8 times the shuffle.
Evidence: on 51,282 vectors, 368 of 430 MB shuffled were 1,020,212 copies of vectors, for eight blocks and the cells that each vector's range reaches. Comparing them took 23 of 41 seconds in tasks.
Fix: the number of blocks is now the one that gives the fewest copies for the number of cells; few cells need two blocks, not eight. Guests are shared out among the cells, and tiled apart from the cell's own vectors, so guests no longer meet each other. Links and groups stay exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 273 -> 212 s, shuffle 0.91 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 243 -> 71 MB; at 6 GB of input CPU 5063 -> 1512 s, shuffle 24.47 -> 7.68 GB, spill 60.47 -> 0.00 GB, read 1.42 -> 1.72 GB, longest task 116 -> 27 s, peak JVM execution memory of a task 1443 -> 470 MB; with hot keys, at 0.6 GB of input CPU 458 -> 236 s, shuffle 0.55 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 210 -> 71 MB.

@@ -8,16 +8,21 @@ at least. Each block is joined by range on its own, and pairs close there are
 confirmed on the full vectors.
 
 The range join cuts a block's space into cells, by intervals in each of its
-dimensions. A vector belongs to one cell, and is a guest in each later cell that
-its range reaches. Those that belong to a cell are compared with each other and
-with its guests. Crowded cells are cut into tiles that meet in pairs. Pairs are
-counted where they are found, never written out, and a pair that is close in
-several blocks counts in the first.
+dimensions. A vector belongs to one cell, and is a guest in others that its range
+reaches, of two cells in one only. Those that belong to a cell are compared with
+each other and with its guests. Crowded cells are cut into tiles that meet in
+pairs. Pairs are counted where they are found, never written out, and a pair that
+is close in several blocks counts in the first.
+
+Every block has its own copy of each vector, and more for guests. Many blocks
+have short ranges and so fewer guests, which pays only once there are many cells.
+So the number of blocks follows from that of the cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from statistics import NormalDist
 
 import numpy as np
@@ -28,8 +33,9 @@ from pyspark.sql import functions as F
 from tabulon.llm.components import components
 from tabulon.llm.workspace import Workspace
 
-BLOCKS = 8
-#: Vectors of a cell, guests included, that are compared with as many others at once.
+#: Numbers of blocks to choose from, powers of two.
+BLOCKS = (2, 4, 8)
+#: Vectors or guests of a cell that are compared with as many others at once.
 TILE = 16_384
 #: A block is cut further until about so many vectors belong to each of its cells.
 CELL = 8192
@@ -45,9 +51,9 @@ def rotated(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors after fixed random signs and a Hadamard transform.
 
     Sums are taken in one fixed order, so a vector's result does not depend on
-    those beside it. The width becomes a power of two, ``BLOCKS`` at least.
+    those beside it. The width becomes a power of two that all ``BLOCKS`` divide.
     """
-    width = max(BLOCKS, 1 << (vectors.shape[1] - 1).bit_length())
+    width = max(*BLOCKS, 1 << (vectors.shape[1] - 1).bit_length())
     signs = np.where(np.random.default_rng(7).random(vectors.shape[1]) < 0.5, -1.0, 1.0)
     out = np.zeros((len(vectors), width))
     out[:, : vectors.shape[1]] = vectors * signs / np.sqrt(squares(vectors))[:, None]
@@ -67,29 +73,48 @@ def squares(rows: np.ndarray) -> np.ndarray:
     return total
 
 
-def cells(block: np.ndarray, cuts: int, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split(turned: np.ndarray, blocks: int) -> list[np.ndarray]:
+    """The blocks of rotated vectors."""
+    return np.split(turned, blocks, axis=1)
+
+
+def cells(block: np.ndarray, cuts: int, budget: float, spread: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, cells, and whether a row belongs there: each row in its own cell, and
-    in those with a higher number that lie within the budget.
+    as a guest in those of the next half, counted in a ring, within the budget.
 
     There are ``2 ** cuts`` cells. Each dimension is halved in turn, at quantiles
-    of the normal distribution that rotated coordinates come close to.
+    of the normal distribution with deviation ``spread`` that rotated coordinates
+    come close to. The ring shares guests out, so no cell has those of all others.
     """
     width = block.shape[1]
     rows, cell, own, cost = np.arange(len(block)), np.zeros(len(block), np.int64), np.zeros(len(block), np.int64), np.zeros(len(block))
     for axis in range(min(cuts, width)):
         count = 1 << (cuts // width + (axis < cuts % width))
-        spread = NormalDist(0, (width * BLOCKS) ** -0.5)
-        edges = np.array([-np.inf, *(spread.inv_cdf(k / count) for k in range(1, count)), np.inf])
+        normal = NormalDist(0, spread)
+        edges = np.array([-np.inf, *(normal.inv_cdf(k / count) for k in range(1, count)), np.inf])
         at = block[rows, axis]
         gaps = np.maximum(np.maximum(edges[:-1] - at[:, None], at[:, None] - edges[1:]), 0)
         costs = cost[:, None] + gaps * gaps
         which, interval = np.nonzero(costs <= budget + SLACK)
         own = (own * count + np.searchsorted(edges[1:-1], at, side="right"))[which]
         rows, cell, cost = rows[which], cell[which] * count + interval, costs[which, interval]
-    kept = cell >= own
+    ahead, half = (cell - own) % (1 << cuts), (1 << cuts) / 2
+    kept = (ahead < half) | ((ahead == half) & (cell > own))
     return rows[kept], cell[kept], (cell == own)[kept]
 
 
+@cache
+def block_count(width: int, cuts: int, least: float) -> int:
+    """The number of blocks with the fewest copies of rotated vectors of ``width``.
+
+    They are counted on normal coordinates, which those of any vectors come close to.
+    """
+    spread = width**-0.5
+    drawn = np.random.default_rng(7).normal(0, spread, (500, width))
+    copies = {n: sum(len(cells(block, cuts, (2 - 2 * least) / n, spread)[0]) for block in split(drawn, n)) for n in BLOCKS}
+    return min(BLOCKS, key=copies.__getitem__)
+
+
 def roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest row that each of ``count`` rows reaches by the given pairs."""
     label = np.arange(count)
@@ -117,37 +142,31 @@ def close_pairs(block: np.ndarray, left: np.ndarray, right: np.ndarray, budget:
             yield rows[near // len(right)], right[near % len(right)]
 
 
-def linked_pairs(vectors: np.ndarray, home: np.ndarray, tile: np.ndarray, number: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_pairs(vectors: np.ndarray, tile: np.ndarray, number: int, cuts: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one group with a cosine of ``least`` or more that are
     close in block ``number`` and in none before.
 
-    In a group of two tiles, only pairs across them count. One row of a pair at
-    least belongs to the cell.
+    In a group of two tiles, only pairs across them count. ``cuts`` are those of
+    the cells.
     """
     turned = rotated(vectors)
-    budget = (2 - 2 * least) / BLOCKS
-    width = turned.shape[1] // BLOCKS
+    blocks = block_count(turned.shape[1], cuts, least)
+    budget = (2 - 2 * least) / blocks
     lengths = squares(vectors)
     rows = np.arange(len(vectors))
     low = tile == tile.min()
-    if low.all():
-        own = rows[home]
-        sides = [(own, own), (own, rows[~home])]
-    else:
-        sides = [(rows[low & home], rows[~low]), (rows[low & ~home], rows[~low & home])]
-    for left, right in sides:
-        for a, b in close_pairs(turned[:, number * width : (number + 1) * width], left, right, budget):
-            if left is right:
-                a, b = a[a < b], b[a < b]
-            for begin in range(0, len(a), 200_000):
-                c, d = a[begin : begin + 200_000], b[begin : begin + 200_000]
-                near = (vectors[c] * vectors[d]).sum(axis=1) / np.sqrt(lengths[c] * lengths[d]) >= least
-                c, d = c[near], d[near]
-                gaps = turned[c] - turned[d]
-                close = np.stack([squares(gaps[:, k * width : (k + 1) * width]) <= budget + SLACK for k in range(BLOCKS)], axis=1)
-                first = close.argmax(axis=1) == number
-                if first.any():
-                    yield c[first], d[first]
+    left, right = (rows, rows) if low.all() else (rows[low], rows[~low])
+    for a, b in close_pairs(split(turned, blocks)[number], left, right, budget):
+        if left is right:
+            a, b = a[a < b], b[a < b]
+        for begin in range(0, len(a), 200_000):
+            c, d = a[begin : begin + 200_000], b[begin : begin + 200_000]
+            near = (vectors[c] * vectors[d]).sum(axis=1) / np.sqrt(lengths[c] * lengths[d]) >= least
+            c, d = c[near], d[near]
+            close = np.stack([squares(gaps) <= budget + SLACK for gaps in split(turned[c] - turned[d], blocks)], axis=1)
+            first = close.argmax(axis=1) == number
+            if first.any():
+                yield c[first], d[first]
 
 
 def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -168,7 +187,6 @@ def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_i
     # Equal vectors are one node that counts for all of them.
     nodes = work.stage(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("weight")))
     cuts = max(0, int(np.ceil(np.log2(max(nodes.count(), 1) / CELL))))
-    budget = (2 - 2 * least) / BLOCKS
     node_type = vectors.schema[key].dataType.simpleString()
 
     def placed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,35 +195,40 @@ def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_i
                 stacked = np.stack(same["vector"].to_numpy())
                 same = same.assign(vector=[row.tobytes() for row in stacked], size=size)
                 turned = rotated(stacked)
-                width = turned.shape[1] // BLOCKS
-                for number in range(BLOCKS):
-                    at, cell, home = cells(turned[:, number * width : (number + 1) * width], cuts, budget)
+                width = turned.shape[1]
+                blocks = block_count(width, cuts, least)
+                for number, block in enumerate(split(turned, blocks)):
+                    at, cell, home = cells(block, cuts, (2 - 2 * least) / blocks, width**-0.5)
                     yield same.iloc[at].assign(block=number, cell=cell, home=home)
 
     def crowd_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in placed_rows(batches):
-            yield part.groupby(["size", "block", "cell"]).size().reset_index(name="count")
+            yield part.groupby(["size", "block", "cell", "home"]).size().reset_index(name="count")
 
     placed = nodes.mapInPandas(placed_rows, f"vector binary, node {node_type}, weight long, size int, block int, cell long, home boolean")
-    sizes = nodes.mapInPandas(crowd_sizes, "size int, block int, cell long, count long")
-    crowds = sizes.groupBy("size", "block", "cell").agg(F.ceil(F.sum("count") / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    sizes = nodes.mapInPandas(crowd_sizes, "size int, block int, cell long, home boolean, count long")
+    # Guests have tiles of their own, after those of the cell's vectors, and meet only these.
+    tiles = [F.ceil(F.coalesce(F.sum(F.when(whose, F.col("count"))), F.lit(0)) / TILE).cast("int") for whose in (F.col("home"), ~F.col("home"))]
+    crowds = sizes.groupBy("size", "block", "cell").agg(tiles[0].alias("tiles"), tiles[1].alias("guest_tiles")).where("tiles > 0")
+    place = F.xxhash64("node")
+    tile = F.when(F.col("home"), F.pmod(place, "tiles")).otherwise(F.col("tiles") + F.pmod(place, "guest_tiles")).cast("int")
+    meets = F.col("tiles") + F.when(F.col("home"), F.col("guest_tiles")).otherwise(0)
     met = (
         placed.join(crowds, ["size", "block", "cell"])
         .withColumn("tile", tile)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
         .withColumn("low", F.least("tile", "other"))
         .withColumn("high", F.greatest("tile", "other"))
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         node, weight = group["node"].to_numpy(), group["weight"].to_numpy()
-        home, tiles = group["home"].to_numpy(), group["tile"].to_numpy()
+        tiles = group["tile"].to_numpy()
         links, label = np.zeros(len(group), np.int64), np.arange(len(group))
         first = group.iloc[0]
         if first["low"] == first["high"] or tiles.min() != tiles.max():
             given = np.frombuffer(b"".join(group["vector"]), np.float64).reshape(len(group), -1)
-            for a, b in linked_pairs(given, home, tiles, int(first["block"]), least):
+            for a, b in linked_pairs(given, tiles, int(first["block"]), cuts, least):
                 np.add.at(links, a, weight[b])
                 np.add.at(links, b, weight[a])
                 label = roots(len(group), np.concatenate([a, np.arange(len(group))]), np.concatenate([b, label]))
@@ -213,7 +236,7 @@ def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_i
         return pd.DataFrame({"node": node[found], "links": links[found], "reached": node[label[found]]})
 
     keys = ["size", "block", "cell", "low", "high"]
-    fields = ["vector", "node", "weight", "home", "tile"]
+    fields = ["vector", "node", "weight", "tile"]
     partial = met.select(*keys, *fields).groupBy(*keys).applyInPandas(compare, f"node {node_type}, links long, reached {node_type}")
     partial = work.stage(partial)
     groups = components(partial.select(F.col("node").alias("a"), F.col("reached").alias("b")), work)

@@ -155,6 +155,29 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
 
 
+def test_cells_bring_near_vectors_together_once_and_share_out_guests():
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(1200, 64))
+    vectors[600:] = vectors[:600] + draw.normal(size=(600, 64)) * 0.2
+    turned = near_vectors.rotated(vectors)
+    for cuts, blocks in ((0, 2), (1, 2), (4, 2), (4, 8), (6, 4)):
+        budget = 0.1 / blocks
+        for block in near_vectors.split(turned, blocks):
+            rows, cell, home = near_vectors.cells(block, cuts, budget, 64**-0.5)
+            assert sorted(rows[home]) == list(range(len(block)))
+            own = dict(zip(rows[home], cell[home], strict=True))
+            found = set(zip(rows, cell, strict=True))
+            near = np.flatnonzero(((block[:600] - block[600:]) ** 2).sum(axis=1) <= budget)
+            assert len(near) and all(own[a] == own[a + 600] or ((a, own[a + 600]) in found) != ((a + 600, own[a]) in found) for a in near)
+            if cuts == 4:
+                assert np.bincount(cell).max() < 0.7 * len(block)
+
+
+def test_few_cells_have_few_blocks():
+    assert near_vectors.block_count(64, 0, 0.95) == near_vectors.block_count(64, 3, 0.95) == 2
+    assert near_vectors.block_count(64, 10, 0.95) == 8
+
+
 def test_byte_pairs_equal_the_plain_codec_for_every_leaf(texts, ranks):
     codec = byte_pairs.BytePairs(ranks)
     for _, text in texts:
