@@ -6,7 +6,7 @@ from __future__ import annotations
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.parsing import decimal_number, field, split_fields
@@ -100,13 +100,18 @@ def _kept(df: DataFrame) -> DataFrame:
 
 
 def _holding_all(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those ``pairs`` whose ``original`` holds each text of ``file_name`` as often or more."""
+    """Those ``pairs`` whose ``original`` holds each text of ``file_name`` as often or more.
+
+    An original is compared like a file of its own, so one reading of ``texts``
+    counts what files want and what originals hold.
+    """
     pair, place = [*FILE, "original", "original_records"], ["data_set", "original", *TEXT]
-    wanted = dealt_out(texts.join(pairs, FILE), *place).groupBy(*pair, *TEXT).agg(F.count("*").alias("n"))
-    held = texts.withColumnRenamed("file_name", "original").join(pairs, ["data_set", "original"], "left_semi")
-    held = dealt_out(held, *place).groupBy(*place).agg(F.count("*").alias("held"))
-    enough = F.coalesce(F.col("held") >= F.col("n"), F.lit(False))
-    return wanted.join(held, place, "left").groupBy(*pair).agg(F.min(enough).alias("whole")).where("whole").drop("whole")
+    originals = pairs.select("data_set", F.col("original").alias("file_name"), "original", "original_records").distinct()
+    counts = dealt_out(texts.join(pairs.select(*pair).unionByName(originals), FILE), *place).groupBy(*pair, *TEXT).agg(F.count("*").alias("n"))
+    held = F.max(F.when(F.col("file_name") == F.col("original"), F.col("n"))).over(Window.partitionBy(*place))
+    enough = F.coalesce(held >= F.col("n"), F.lit(False))
+    wanted = counts.withColumn("enough", enough).where("file_name != original")
+    return wanted.groupBy(*pair).agg(F.min("enough").alias("whole")).where("whole").drop("whole")
 
 
 def repeated_files(records: DataFrame) -> DataFrame:

@@ -54,3 +54,15 @@ def test_only_files_that_may_hold_all_are_compared(spark, monkeypatch):
     found = landed_files.repeated_files(spark.createDataFrame(rows, "data_set string, file_name string, line string")).collect()
     assert [tuple(r) for r in found] == [("a", "d", "c", 40)]
     assert compared == [("d", "c")]
+
+
+def test_texts_are_read_once_to_compare_files(spark, scratch):
+    # Record texts made up for the test, as the numbers that tell them. "a" and "c" lack the second 2 of "b".
+    files = {"a": [1, 2, 3, 3, 4], "b": [2, 2], "c": [1, 2, 3], "d": [3, 3, 4], "e": [1, 9]}
+    rows = [("x", name, n, -n) for name, numbers in files.items() for n in numbers]
+    spark.createDataFrame(rows, "data_set string, file_name string, text long, text_more long").write.parquet(f"{scratch}/texts")
+    pairs = [("x", "b", "a", 5), ("x", "c", "a", 5), ("x", "d", "a", 5), ("x", "e", "a", 5), ("x", "b", "c", 3)]
+    pairs = spark.createDataFrame(pairs, "data_set string, file_name string, original string, original_records long")
+    whole = landed_files._holding_all(pairs, spark.read.parquet(f"{scratch}/texts"))
+    assert whole._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    assert sorted(map(tuple, whole.collect())) == [("x", "c", "a", 5), ("x", "d", "a", 5)]
