op2_near_vectors: full vectors are sent only where they have a close one

Symptom: shuffle of op2_near_vectors grew as the vectors to the power 1.33.
Evidence: on 51,282 vectors, 144 of 206 MB shuffled were full vectors, copied to all cells that their range reaches, but of 399,159 copies at most 12,172 have a close one there.
Fix: the copies now hold only a block's coordinates, in single precision. Rows with a close one in their cell are found with these, and full vectors follow only to there. Links are confirmed on them as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 273 -> 212 s, shuffle 0.91 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 243 -> 71 MB; at 6 GB of input CPU 5063 -> 1512 s, shuffle 24.47 -> 7.68 GB, spill 60.47 -> 0.00 GB, read 1.42 -> 1.72 GB, longest task 116 -> 27 s, peak JVM execution memory of a task 1443 -> 470 MB; with hot keys, at 0.6 GB of input CPU 458 -> 236 s, shuffle 0.55 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 210 -> 71 MB.

@@ -16,7 +16,8 @@ is close in several blocks counts in the first.
 
 Every block has its own copy of each vector, and more for guests. Many blocks
 have short ranges and so fewer guests, which pays only once there are many cells.
-So the number of blocks follows from that of the cells.
+So the number of blocks follows from that of the cells. These copies hold only the
+block's coordinates. Full vectors follow just to where they have a close one.
 """
 
 from __future__ import annotations
@@ -47,13 +48,18 @@ COARSE = 1e-4
 SLACK = 1e-9
 
 
+def turned_width(size: int) -> int:
+    """The width of rotated vectors: a power of two that all ``BLOCKS`` divide."""
+    return max(*BLOCKS, 1 << (size - 1).bit_length())
+
+
 def rotated(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors after fixed random signs and a Hadamard transform.
 
     Sums are taken in one fixed order, so a vector's result does not depend on
-    those beside it. The width becomes a power of two that all ``BLOCKS`` divide.
+    those beside it.
     """
-    width = max(*BLOCKS, 1 << (vectors.shape[1] - 1).bit_length())
+    width = turned_width(vectors.shape[1])
     signs = np.where(np.random.default_rng(7).random(vectors.shape[1]) < 0.5, -1.0, 1.0)
     out = np.zeros((len(vectors), width))
     out[:, : vectors.shape[1]] = vectors * signs / np.sqrt(squares(vectors))[:, None]
@@ -129,36 +135,33 @@ def roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = after
 
 
-def close_pairs(block: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a row in ``left`` and one in ``right`` that may be within the budget."""
+def close_pairs(block: np.ndarray, tile: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one group that may be within the budget. In a group of two
+    tiles, only pairs across them count."""
+    rows, low = np.arange(len(block)), tile == tile.min()
+    left, right = (rows, rows) if low.all() else (rows[low], rows[~low])
     size, one = squares(block)[:, None], np.ones((len(block), 1))
     # The product of these two is the squared distance.
     a, b = np.hstack([-2 * block, size, one]).astype(np.float32), np.hstack([block, one, size]).astype(np.float32)[right].T
     step = max(1, PAIRS // max(len(right), 1))
     for start in range(0, len(left), step):
-        rows = left[start : start + step]
-        near = np.flatnonzero((a[rows] @ b <= budget + COARSE).ravel())
-        if len(near):
-            yield rows[near // len(right)], right[near % len(right)]
+        some = left[start : start + step]
+        near = np.flatnonzero((a[some] @ b <= budget + COARSE).ravel())
+        c, d = some[near // len(right)], right[near % len(right)]
+        if left is right:
+            c, d = c[c < d], d[c < d]
+        if len(c):
+            yield c, d
 
 
 def linked_pairs(vectors: np.ndarray, tile: np.ndarray, number: int, cuts: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one group with a cosine of ``least`` or more that are
-    close in block ``number`` and in none before.
-
-    In a group of two tiles, only pairs across them count. ``cuts`` are those of
-    the cells.
-    """
+    close in block ``number`` and in none before. ``cuts`` are those of the cells."""
     turned = rotated(vectors)
     blocks = block_count(turned.shape[1], cuts, least)
     budget = (2 - 2 * least) / blocks
     lengths = squares(vectors)
-    rows = np.arange(len(vectors))
-    low = tile == tile.min()
-    left, right = (rows, rows) if low.all() else (rows[low], rows[~low])
-    for a, b in close_pairs(split(turned, blocks)[number], left, right, budget):
-        if left is right:
-            a, b = a[a < b], b[a < b]
+    for a, b in close_pairs(split(turned, blocks)[number], tile, budget):
         for begin in range(0, len(a), 200_000):
             c, d = a[begin : begin + 200_000], b[begin : begin + 200_000]
             near = (vectors[c] * vectors[d]).sum(axis=1) / np.sqrt(lengths[c] * lengths[d]) >= least
@@ -185,32 +188,33 @@ def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_i
     usable &= F.exists(given, lambda x: x != 0) & F.col(key).isNotNull()
     rows = vectors.select(F.col(key).alias("id"), F.when(usable, given).alias("vector"))
     # Equal vectors are one node that counts for all of them.
-    nodes = work.stage(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("weight")))
+    nodes = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("weight"))
+    nodes = work.stage(nodes.withColumn("row", F.monotonically_increasing_id()))
     cuts = max(0, int(np.ceil(np.log2(max(nodes.count(), 1) / CELL))))
     node_type = vectors.schema[key].dataType.simpleString()
 
     def placed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, same in batch.groupby(batch["vector"].map(len)):
-                stacked = np.stack(same["vector"].to_numpy())
-                same = same.assign(vector=[row.tobytes() for row in stacked], size=size)
-                turned = rotated(stacked)
+                turned = rotated(np.stack(same["vector"].to_numpy()))
                 width = turned.shape[1]
                 blocks = block_count(width, cuts, least)
                 for number, block in enumerate(split(turned, blocks)):
                     at, cell, home = cells(block, cuts, (2 - 2 * least) / blocks, width**-0.5)
-                    yield same.iloc[at].assign(block=number, cell=cell, home=home)
+                    part = pd.Series([one.tobytes() for one in block.astype(np.float32)], dtype=object)
+                    yield pd.DataFrame({"row": same["row"].to_numpy()[at], "part": part.to_numpy()[at], "size": size, "block": number, "cell": cell, "home": home})
 
     def crowd_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in placed_rows(batches):
             yield part.groupby(["size", "block", "cell", "home"]).size().reset_index(name="count")
 
-    placed = nodes.mapInPandas(placed_rows, f"vector binary, node {node_type}, weight long, size int, block int, cell long, home boolean")
-    sizes = nodes.mapInPandas(crowd_sizes, "size int, block int, cell long, home boolean, count long")
+    numbered = nodes.select("row", "vector")
+    placed = numbered.mapInPandas(placed_rows, "row long, part binary, size int, block int, cell long, home boolean")
+    sizes = numbered.mapInPandas(crowd_sizes, "size int, block int, cell long, home boolean, count long")
     # Guests have tiles of their own, after those of the cell's vectors, and meet only these.
     tiles = [F.ceil(F.coalesce(F.sum(F.when(whose, F.col("count"))), F.lit(0)) / TILE).cast("int") for whose in (F.col("home"), ~F.col("home"))]
     crowds = sizes.groupBy("size", "block", "cell").agg(tiles[0].alias("tiles"), tiles[1].alias("guest_tiles")).where("tiles > 0")
-    place = F.xxhash64("node")
+    place = F.xxhash64("row")
     tile = F.when(F.col("home"), F.pmod(place, "tiles")).otherwise(F.col("tiles") + F.pmod(place, "guest_tiles")).cast("int")
     meets = F.col("tiles") + F.when(F.col("home"), F.col("guest_tiles")).otherwise(0)
     met = (
@@ -221,23 +225,30 @@ def find_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_i
         .withColumn("high", F.greatest("tile", "other"))
     )
 
+    keys = ["size", "block", "cell", "low", "high"]
+
+    def with_close_ones(group: pd.DataFrame) -> pd.DataFrame:
+        first, tiles, close = group.iloc[0], group["tile"].to_numpy(), np.zeros(len(group), bool)
+        if first["low"] == first["high"] or tiles.min() != tiles.max():
+            parts = np.frombuffer(b"".join(group["part"]), np.float32).reshape(len(group), -1)
+            budget = (2 - 2 * least) / block_count(turned_width(int(first["size"])), cuts, least)
+            for a, b in close_pairs(parts, tiles, budget):
+                close[a] = close[b] = True
+        return group.loc[close, [*keys, "row", "tile"]]
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         node, weight = group["node"].to_numpy(), group["weight"].to_numpy()
-        tiles = group["tile"].to_numpy()
         links, label = np.zeros(len(group), np.int64), np.arange(len(group))
-        first = group.iloc[0]
-        if first["low"] == first["high"] or tiles.min() != tiles.max():
-            given = np.frombuffer(b"".join(group["vector"]), np.float64).reshape(len(group), -1)
-            for a, b in linked_pairs(given, tiles, int(first["block"]), cuts, least):
-                np.add.at(links, a, weight[b])
-                np.add.at(links, b, weight[a])
-                label = roots(len(group), np.concatenate([a, np.arange(len(group))]), np.concatenate([b, label]))
+        for a, b in linked_pairs(np.stack(group["vector"].to_numpy()), group["tile"].to_numpy(), int(group["block"].iloc[0]), cuts, least):
+            np.add.at(links, a, weight[b])
+            np.add.at(links, b, weight[a])
+            label = roots(len(group), np.concatenate([a, np.arange(len(group))]), np.concatenate([b, label]))
         found = links > 0
         return pd.DataFrame({"node": node[found], "links": links[found], "reached": node[label[found]]})
 
-    keys = ["size", "block", "cell", "low", "high"]
-    fields = ["vector", "node", "weight", "tile"]
-    partial = met.select(*keys, *fields).groupBy(*keys).applyInPandas(compare, f"node {node_type}, links long, reached {node_type}")
+    close = met.select(*keys, "part", "row", "tile").groupBy(*keys)
+    close = work.stage(close.applyInPandas(with_close_ones, "size int, block int, cell long, low int, high int, row long, tile int"))
+    partial = close.join(nodes, "row").groupBy(*keys).applyInPandas(compare, f"node {node_type}, links long, reached {node_type}")
     partial = work.stage(partial)
     groups = components(partial.select(F.col("node").alias("a"), F.col("reached").alias("b")), work)
     links = partial.groupBy("node").agg(F.sum("links").alias("links"))

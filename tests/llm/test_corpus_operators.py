@@ -173,6 +173,23 @@ def test_cells_bring_near_vectors_together_once_and_share_out_guests():
                 assert np.bincount(cell).max() < 0.7 * len(block)
 
 
+def test_full_vectors_are_sent_only_where_they_have_a_close_one(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL", 16)
+    staged = []
+
+    def stage(work, df, write=near_vectors.Workspace.stage):
+        staged.append(write(work, df))
+        return staged[-1]
+
+    monkeypatch.setattr(near_vectors.Workspace, "stage", stage)
+    vectors = np.random.default_rng(4).normal(size=(80, 64))
+    vectors[7] = vectors[60] * 1.5 + 0.01
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = near_vectors.find_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.component_id) for r in found if r.n_links) == [(7, 7), (60, 7)]
+    assert next(df for df in staged if "tile" in df.columns).select("row").distinct().count() == 2
+
+
 def test_few_cells_have_few_blocks():
     assert near_vectors.block_count(64, 0, 0.95) == near_vectors.block_count(64, 3, 0.95) == 2
     assert near_vectors.block_count(64, 10, 0.95) == 8
